@@ -42,6 +42,11 @@ def small_dir():
     return sf_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tiny_dir():
+    return sf_dir("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     return sf_dir("odd")
