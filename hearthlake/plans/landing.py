@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
 from hearthlake.functions import json_values as J
-from hearthlake.session import new_run_folder
+from hearthlake.session import new_run_folder, ship_package
 from hearthlake.sources.lake import read_if_exists, write_partitions
 from hearthlake.sources.tables import LANDING_LINES, read_table
 
@@ -30,6 +30,7 @@ DAY = "load_date"
 
 def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``__p`` = (status, keys, kinds) for every line."""
+    ship_package(lines.sparkSession)
     return lines.withColumn("__p", J.classify_lines(F.col(line_col)))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.functions import json_values as J
 from hearthlake.functions import text as T
-from hearthlake.session import new_run_folder
+from hearthlake.session import new_run_folder, ship_package
 from hearthlake.sources.lake import write_ndjson_days, write_partitions
 from hearthlake.sources.tables import API_RESPONSES, read_table
 
@@ -49,6 +49,7 @@ IMAGE_MEMBERS = [
 
 def read_responses(responses: DataFrame) -> DataFrame:
     """Responses with ``__b`` = the screened and flattened body."""
+    ship_package(responses.sparkSession)
     return responses.withColumn("__b", J.read_bodies(F.col("status"), F.col("body")))
 
 

@@ -62,21 +62,28 @@ def stage_properties(snapshots: DataFrame, snapshot_date=None) -> DataFrame:
     return snapshots.withColumn("snapshot_date", value)
 
 
-def property_base(staged: DataFrame) -> DataFrame:
-    """One current row per (listing id, CRM id, path), nulls equal.
+BASE_KEYS = ["prop_key", "prop_crm_id", "path"]
+BASE_ORDER = ["ingested_at", "load_date", "prop_extras_modified_on", "page_display_address", "prop_status"]
+BASE_PAYLOAD = sorted(
+    {src for _, src in BASE_RENAMES + BASE_TAIL + BASE_NUMBERS}
+    | {"prop_extras_created_on", "prop_listing_history_agent"}
+    | set(BASE_ORDER)
+)
+
+
+def base_candidates(staged: DataFrame) -> DataFrame:
+    """The current raw row per (listing id, CRM id, path), nulls equal.
 
     The current row has the greatest ``ingested_at`` (text), then load date,
-    modification time, display address and status (nulls least); town and
-    postcode are parsed from the display address.
+    modification time, display address and status (nulls least). Applying
+    this again to a union of its own outputs gives the same answer, so
+    results for separate batches can be merged.
     """
-    keys = ["prop_key", "prop_crm_id", "path"]
-    order = ["ingested_at", "load_date", "prop_extras_modified_on", "page_display_address", "prop_status"]
-    payload = sorted(
-        {src for _, src in BASE_RENAMES + BASE_TAIL + BASE_NUMBERS}
-        | {"prop_extras_created_on", "prop_listing_history_agent"}
-        | set(order)
-    )
-    latest = top_per_key(staged, keys, order, payload)
+    return top_per_key(staged, BASE_KEYS, BASE_ORDER, BASE_PAYLOAD)
+
+
+def base_from_candidates(latest: DataFrame) -> DataFrame:
+    """Base model columns, with town and postcode parsed from the address."""
     addr = F.col("page_display_address")
     return latest.select(
         *[F.col(src).alias(name) for name, src in BASE_RENAMES],
@@ -89,20 +96,27 @@ def property_base(staged: DataFrame) -> DataFrame:
     )
 
 
-def price_history(staged: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
-    """Type-2 history of price and status.
+def property_base(staged: DataFrame) -> DataFrame:
+    """One current row per (listing id, CRM id, path) with renamed attributes
+    and town and postcode parsed from the display address."""
+    return base_from_candidates(base_candidates(staged))
 
-    The first sighting of each distinct (listing, price, status) is a version
-    starting on its ``date_col``; it ends the day before the listing's next
-    version starts. A return to an earlier state is no new version.
-    """
-    firsts = first_per_state(
+
+def version_candidates(staged: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
+    """The first sighting of each distinct (listing, price, status), nulls
+    equal: least ``date_col``, then load time, then qualifier (nulls first).
+    Re-applying it to a union of its outputs merges separate batches."""
+    return first_per_state(
         staged,
         entity="prop_key",
         state=["prop_price", "prop_status"],
         order=[date_col, "ingested_at", "prop_price_qualifier"],
         carried=[],
     )
+
+
+def history_from_candidates(firsts: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
+    """Versions closed the day before the listing's next version starts."""
     versions = firsts.select(
         F.col("prop_key").alias("property_id"),
         F.col("prop_price").cast("bigint").alias("price"),
@@ -114,6 +128,16 @@ def price_history(staged: DataFrame, date_col: str = "snapshot_date") -> DataFra
     return closed.select(*HISTORY_COLUMNS)
 
 
+def price_history(staged: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
+    """Type-2 history of price and status.
+
+    The first sighting of each distinct (listing, price, status) is a version
+    starting on its ``date_col``; it ends the day before the listing's next
+    version starts. A return to an earlier state is no new version.
+    """
+    return history_from_candidates(version_candidates(staged, date_col), date_col)
+
+
 def price_history_consecutive(staged: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
     """Price and status history with a new version at every change between
     consecutive sightings, so A, B, A gives three versions."""

@@ -92,5 +92,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Jobs that run Python on executors (vectorised UDFs, ``mapInPandas``)
+    refer to functions of this package. On a cluster the package is normally
+    installed on every executor; when the shared root is a plain file path
+    (local runs) the package is zipped there once per application and added
+    with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = shared_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        _SHIPPED.add(app)
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = local_path(f"{root}/_pyfiles/{app}")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "hearthlake.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for dirpath, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

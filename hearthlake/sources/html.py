@@ -99,6 +99,9 @@ def extract_links(
     html_col: str = "html",
 ) -> DataFrame:
     """One row per qualifying anchor: (page_id, pos, link)."""
+    from hearthlake.session import ship_package
+
+    ship_package(pages.sparkSession)
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

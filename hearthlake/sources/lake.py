@@ -84,12 +84,25 @@ def _pointer(root: str) -> str:
     return f"{root.rstrip('/')}/_current"
 
 
-def current_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Location of the snapshot readers should use, or None if none is published."""
+def _read_pointer(spark: SparkSession, root: str) -> dict | None:
+    import json
+
     ptr = _pointer(root)
     if not path_exists(spark, ptr):
         return None
-    return spark.read.text(ptr).first()[0]
+    return json.loads(spark.read.text(ptr).first()[0])
+
+
+def current_snapshot(spark: SparkSession, root: str) -> str | None:
+    """Location of the snapshot readers should use, or None if none is published."""
+    p = _read_pointer(spark, root)
+    return None if p is None else p["location"]
+
+
+def current_tag(spark: SparkSession, root: str):
+    """The tag (for example a stream epoch) stored with the current snapshot."""
+    p = _read_pointer(spark, root)
+    return None if p is None else p.get("tag")
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
@@ -97,12 +110,17 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if loc is None else spark.read.parquet(loc)
 
 
-def publish_snapshot(spark: SparkSession, df: DataFrame, root: str, sort_by: Sequence[str] = ()) -> str:
+def publish_snapshot(
+    spark: SparkSession, df: DataFrame, root: str, sort_by: Sequence[str] = (), tag=None
+) -> str:
     """Write ``df`` to a new snapshot folder under ``root`` and point readers
     at it. Earlier snapshots stay in place, so a reader that already resolved
     the old location keeps a consistent view."""
+    import json
+
     loc = f"{root.rstrip('/')}/snapshots/{uuid.uuid4().hex}"
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     out.write.mode("errorifexists").parquet(loc)
-    spark.createDataFrame([(loc,)], "value string").coalesce(1).write.mode("overwrite").text(_pointer(root))
+    pointer = json.dumps({"location": loc, "tag": tag})
+    spark.createDataFrame([(pointer,)], "value string").coalesce(1).write.mode("overwrite").text(_pointer(root))
     return loc
