@@ -15,7 +15,7 @@ id count only in the very first batch. The six tables are
 
 Because a listing's kept rows all sit in one batch, every table computed over
 all kept rows at once equals the union of the per-batch appends; the batch
-job in :mod:`hearthlake.sources.lake` relies on that to write all pending
+job in :mod:`hearthlake.plans.jobs` relies on that to write all pending
 batches with one job per table.
 """
 
@@ -71,6 +71,17 @@ ENERGY_FIELD = "prop_extras_extras_field_"
 
 TABLE_ORDER = ["rooms", "images", "agents", "locations", "energy", "properties"]
 
+# Columns the silver tables read, with their types; a batch that lacks one
+# (a field absent from every record) gets it as nulls.
+REQUIRED_COLUMNS = [
+    (KEY, "string"), (BATCH, "string"), ("load_date", "date"), ("path", "string"),
+    ("prop_latitude", "double"), ("prop_longitude", "double"), ("prop_accomadation_summary", "string"),
+    ("prop_crm_negotiator_id_id", "string"), ("prop_crm_negotiator_id_name", "string"),
+    ("prop_crm_negotiator_id_email", "string"), ("prop_extras_created_on", "string"),
+    *[(src, "string") for _, src in LOCATION_COLUMNS if src.startswith("prop_address_")],
+    *[(ENERGY_FIELD + f, "string") for f in ("p_ber_rating", "p_ber_number", "p_epi", "rating_value")],
+]
+
 
 def first_batch_rows(rows: DataFrame, seen_ids: DataFrame | None = None) -> DataFrame:
     """Rows that belong to their listing's first batch.
@@ -126,6 +137,13 @@ def _children(kept: DataFrame, family: str, fields, index_name: str) -> DataFram
     slots = slot_columns(kept.columns, family)
     wanted = {f for _, f, _ in fields}
     slots = {n: {f: c for f, c in cols.items() if f in wanted} for n, cols in slots.items()}
+    slots = {n: cols for n, cols in slots.items() if cols}
+    if not slots:
+        empty = kept.limit(0).select(
+            F.col(KEY), F.col(BATCH), F.lit(None).cast("bigint").alias(index_name),
+            *[F.lit(None).cast(t).alias(o) for o, _, t in fields],
+        )
+        return empty.withColumnRenamed(KEY, "property_id")
     aggs = [F.min(c).alias(c) for cols in slots.values() for c in cols.values()]
     grouped = kept.groupBy(KEY).agg(F.min(BATCH).alias(BATCH), *aggs)
     rows = explode_slots(grouped, [KEY, BATCH], slots, fields, index_name)
