@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.session import shared_root
+from hearthlake.session import materialize
 
 
 def star_edges(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
@@ -32,19 +32,19 @@ def star_edges(memberships: DataFrame, node: str = "node", group: str = "group")
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", max_rounds: int = 64) -> DataFrame:
     """(node, component) where component is the least node of its component."""
-    spark = nodes.sparkSession
-    shared_root(spark)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).distinct().checkpoint()
+    ).distinct()
+    both = materialize(both)
+    labels = materialize(nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).distinct())
     for _ in range(max_rounds):
         sent = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         least = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
         hop = least.select(F.col("node").alias("__l"), F.col("label").alias("__ll"))
         jumped = least.join(hop, least["label"] == hop["__l"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("__ll"), F.col("label"))).alias("label")
-        ).checkpoint()
+        )
+        jumped = materialize(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "__old"), "node").where(
             F.col("label") != F.col("__old")
         ).limit(1).count()

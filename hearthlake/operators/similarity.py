@@ -2,40 +2,66 @@
 
 Texts with the same shingle set are first collapsed to one entry, so copied
 text costs one signature. Each distinct set gets a MinHash signature of
-``bands * rows`` values computed with Spark's hash function inside
-higher-order functions (no Python). Sets whose signatures agree on a whole
+``bands * rows`` values computed with Spark's hash function as compiled
+column expressions (no Python). Sets whose signatures agree on a whole
 band become candidates; candidates are kept only if their exact Jaccard
 similarity, computed from the shingle arrays, reaches the threshold. With
-20 bands of 5 rows a pair at similarity 0.8 is a candidate with probability
-1 - (1 - 0.8**5)**20, about 0.9996.
+10 bands of 5 rows a pair at similarity 0.8 is a candidate with probability
+1 - (1 - 0.8**5)**10, about 0.98, and a pair at 0.5 with about 0.27; more
+bands raise recall at the cost of more candidates to verify.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlake.functions.text import WS_CLASS
+from hearthlake.session import materialize
 
 
-def word_shingles(text: Column, k: int = 5) -> Column:
-    """Distinct runs of ``k`` consecutive words (lower-cased, split at white
-    space); a text of fewer than ``k`` words is one shingle."""
-    words = F.filter(F.split(F.lower(text), rf"(?U){WS_CLASS}+"), lambda w: w != "")
-    n = F.size(words)
-    runs = F.transform(
-        F.sequence(F.lit(0), F.greatest(n - k, F.lit(0))),
-        lambda i: F.array_join(F.slice(words, i + 1, k), " "),
+def word_shingles(docs: DataFrame, id_col: str, text_col: str, k: int = 5) -> DataFrame:
+    """(id, sh): the sorted distinct runs of ``k`` consecutive words of each
+    text (lower-cased, split at white space); a text of fewer than ``k``
+    words is one shingle.
+
+    Words become rows with their position and each run is read with ``lead``
+    over a window of one text, so the work is compiled expressions; the
+    per-text set is bounded by the text's own length.
+    """
+    words = docs.select(
+        F.col(id_col).alias("__id"),
+        F.posexplode(F.filter(F.split(F.lower(text_col), rf"(?U){WS_CLASS}+"), lambda w: w != "")).alias(
+            "__pos", "__w"
+        ),
+    )
+    w = Window.partitionBy("__id").orderBy("__pos")
+    nxt = [F.lead("__w", i).over(w) for i in range(1, k)]
+    runs = words.select(
+        "__id", "__pos", F.concat_ws(" ", "__w", *nxt).alias("__run"), nxt[-1].isNotNull().alias("__full"),
+    )
+    full = runs.where("__full").select("__id", F.col("__run").alias("__sh"))
+    short = runs.where("__pos = 0").select("__id", F.col("__run").alias("__short"))
+    sets = full.groupBy("__id").agg(F.array_sort(F.collect_set("__sh")).alias("sh"))
+    out = short.join(sets, "__id", "left").select(
+        F.col("__id").alias(id_col), F.coalesce(F.col("sh"), F.array(F.col("__short"))).alias("sh")
     )
-    return F.array_sort(F.array_distinct(runs))
+    empty = docs.join(out.select(id_col), id_col, "left_anti").select(id_col, F.array(F.lit("")).alias("sh"))
+    return out.unionByName(empty)
 
 
-def minhash(shingles: Column, num_hashes: int) -> Column:
-    """``num_hashes`` minimum hash values of a shingle set."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-        lambda i: F.array_min(F.transform(shingles, lambda s: F.hash(s, i))),
-    )
+def minhash_signatures(sets: DataFrame, id_col: str, shingles_col: str, num_hashes: int) -> DataFrame:
+    """(id, sig): ``num_hashes`` minimum hash values per shingle set.
+
+    Shingles are exploded to rows and hashed with ``num_hashes`` seeds as
+    plain columns, then reduced by ``min`` per set; both steps are compiled
+    expressions (whole-stage code generation), and the reduction is a
+    partial aggregation.
+    """
+    rows = sets.select(id_col, F.explode(shingles_col).alias("__s"))
+    hashed = rows.select(id_col, *[F.hash("__s", F.lit(i)).alias(f"__h{i}") for i in range(num_hashes)])
+    mins = hashed.groupBy(id_col).agg(*[F.min(f"__h{i}").alias(f"__h{i}") for i in range(num_hashes)])
+    return mins.select(id_col, F.array(*[F.col(f"__h{i}") for i in range(num_hashes)]).alias("sig"))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -48,16 +74,20 @@ def similar_pairs(
     text_col: str,
     threshold: float = 0.8,
     k: int = 5,
-    bands: int = 20,
+    bands: int = 10,
     rows: int = 5,
 ) -> DataFrame:
     """Pairs (id_a < id_b) of documents whose shingle sets have Jaccard
-    similarity of at least ``threshold``, with the exact similarity."""
-    sets = docs.select(F.col(id_col).alias("id"), word_shingles(F.col(text_col), k).alias("sh"))
-    sets = sets.withColumn("set_id", F.sha2(F.to_json("sh"), 256))
+    similarity of at least ``threshold``, with the exact similarity.
+
+    The shingle sets are checkpointed to the shared checkpoint folder
+    because the candidate and scoring steps read them several times.
+    """
+    sets = word_shingles(docs, id_col, text_col, k).withColumnRenamed(id_col, "id")
+    sets = materialize(sets.withColumn("set_id", F.sha2(F.to_json("sh"), 256)))
     members = sets.select("set_id", "id")
-    distinct = sets.select("set_id", "sh").dropDuplicates(["set_id"])
-    sig = distinct.select("set_id", minhash(F.col("sh"), bands * rows).alias("sig"))
+    distinct = materialize(sets.select("set_id", "sh").dropDuplicates(["set_id"]))
+    sig = minhash_signatures(distinct, "set_id", "sh", bands * rows)
     buckets = sig.select(
         "set_id",
         F.posexplode(

@@ -77,7 +77,9 @@ def build_silver_incremental(spark: SparkSession, raw: DataFrame, silver_root: s
         for name in SV.TABLE_ORDER:
             table = SV.BUILDERS[name](kept)
             table = table.withColumn(BATCH_ID, F.col(SV.BATCH_COLUMN[name]))
-            write_partitions(table, silver_table_path(silver_root, name), [BATCH_ID], SORT_KEYS[name])
+            write_partitions(
+                table, silver_table_path(silver_root, name), [BATCH_ID], SORT_KEYS[name], cluster=True
+            )
             counts.append(
                 table.groupBy(BATCH_ID).agg(F.count(F.lit(1)).alias("rows_appended"))
                 .select(F.col(BATCH_ID).alias("ingested_at"), F.lit(name).alias("table_name"), "rows_appended")

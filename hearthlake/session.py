@@ -75,6 +75,23 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it read back.
+
+    The input is persisted while it is written, so the checkpoint computes
+    it once; the result no longer depends on its lineage, so a lost executor
+    re-reads files instead of recomputing earlier stages.
+    """
+    from pyspark import StorageLevel
+
+    shared_root(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that plain file APIs can use the path."""
     if path.startswith("file://"):

@@ -23,12 +23,19 @@ def write_partitions(
     partition_by: Sequence[str],
     sort_by: Sequence[str] = (),
     fmt: str = "parquet",
+    cluster: bool = False,
 ) -> None:
     """Replace the partitions of ``path`` that ``df`` holds rows for.
 
-    Rows are sorted within each write task (no extra shuffle), so every file
-    is ordered by ``sort_by``.
+    Rows are sorted within each write task, so every file is ordered by
+    ``sort_by``. With ``cluster`` the rows are first range-partitioned on
+    the partition and sort columns: each task then holds a contiguous key
+    range, so a write spanning many partitions makes a few files per
+    partition instead of one per task and partition, and a large partition
+    is still split over several tasks.
     """
+    if cluster:
+        df = df.repartitionByRange(*partition_by, *sort_by)
     out = df.sortWithinPartitions(*partition_by, *sort_by) if sort_by else df
     (
         out.write.mode("overwrite")
