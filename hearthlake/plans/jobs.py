@@ -147,7 +147,9 @@ def build_warehouse(
     for name, df in models.items():
         df.createOrReplaceTempView(name)
 
-    mart = W.postcode_avg_price(W.history_with_postcode(history, base))
+    mart = W.postcode_avg_price(
+        W.history_with_postcode(history, W.postcode_base(W.postcode_candidates(staged)))
+    )
     location = f"{warehouse_root.rstrip('/')}/{mart_table}/{uuid.uuid4().hex}"
     mart.write.mode("overwrite").parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {mart_table}")

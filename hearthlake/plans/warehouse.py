@@ -102,6 +102,24 @@ def property_base(staged: DataFrame) -> DataFrame:
     return base_from_candidates(base_candidates(staged))
 
 
+def postcode_candidates(staged: DataFrame) -> DataFrame:
+    """The current row per (listing id, CRM id, path) carrying only the
+    ordering columns, which include the display address. It picks the same
+    rows as :func:`base_candidates` for everything the postcode mart reads,
+    with a much narrower scan and aggregation buffer."""
+    return top_per_key(staged, BASE_KEYS, BASE_ORDER, BASE_ORDER)
+
+
+def postcode_base(latest: DataFrame) -> DataFrame:
+    """(prop_id, crm_id, path, postcode) from current-row candidates."""
+    return latest.select(
+        F.col("prop_key").alias("prop_id"),
+        F.col("prop_crm_id").alias("crm_id"),
+        "path",
+        T.postcode_from_address("page_display_address").alias("postcode"),
+    )
+
+
 def version_candidates(staged: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
     """The first sighting of each distinct (listing, price, status), nulls
     equal: least ``date_col``, then load time, then qualifier (nulls first).
@@ -283,7 +301,9 @@ def history_with_postcode_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 def postcode_avg_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship mart: mean asking price per postcode over all price versions."""
-    return postcode_avg_price(history_with_postcode_table(spark, data_dir))
+    staged = _staged(spark, data_dir)
+    base = postcode_base(postcode_candidates(staged))
+    return postcode_avg_price(history_with_postcode(price_history(staged), base))
 
 
 AS_OF_DAY = "2025-04-01"

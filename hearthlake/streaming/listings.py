@@ -53,17 +53,17 @@ def mart_processor(state_root: str):
         state = EpochTables(spark, state_root)
         staged = W.stage_properties(df)
         versions = W.version_candidates(staged)
-        base = W.base_candidates(staged)
+        base = W.postcode_candidates(staged)
         old_v = state.latest_before("versions", epoch)
         old_b = state.latest_before("base", epoch)
         if old_v is not None:
             versions = W.version_candidates(old_v.unionByName(versions))
         if old_b is not None:
-            base = W.base_candidates(old_b.unionByName(base))
+            base = W.postcode_candidates(old_b.unionByName(base))
         versions = state.write("versions", epoch, versions)
         base = state.write("base", epoch, base)
         mart = W.postcode_avg_price(
-            W.history_with_postcode(W.history_from_candidates(versions), W.base_from_candidates(base))
+            W.history_with_postcode(W.history_from_candidates(versions), W.postcode_base(base))
         )
         state.write("mart", epoch, mart)
 
