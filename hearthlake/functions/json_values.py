@@ -82,16 +82,12 @@ def flatten(value) -> dict:
 
 
 def leaf_text(v) -> str | None:
-    """A leaf as text: strings as they are, integral numbers as digits."""
+    """A leaf as text: strings as they are, other scalars as JSON text."""
     if v is None:
         return None
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, float) and v.is_integer():
-        return str(int(v))
-    if isinstance(v, (int, float)):
-        return json.dumps(v)
-    return v
+    if isinstance(v, str):
+        return v
+    return json.dumps(v)
 
 
 def json_type(v) -> str:

@@ -131,21 +131,29 @@ def payload_address_line(read: DataFrame) -> DataFrame:
     return _objects(read).select("response_id", line.alias("address_line"))
 
 
-def _elements(read: DataFrame, array_name: str, members: list[tuple[str, str]], index_name: str) -> DataFrame:
+def _elements(
+    read: DataFrame, array_name: str, members: list[tuple[str, str]], index_name: str,
+    integral_as_digits: bool = False,
+) -> DataFrame:
     """One row per (response, element) of ``DATA.<array_name>`` that has a
-    non-null listed member; members are pivoted to columns as text."""
+    non-null listed member; members are pivoted to columns as text (other
+    scalars as JSON text, or integral numbers as plain digits)."""
     names = "|".join(re.escape(m) for _, m in members)
     pattern = rf"^{re.escape(DATA)}\.{re.escape(array_name)}\.([0-9]+)\.({names})$"
     obj = _objects(read).select(
         "response_id",
         _member(f"{DATA}._id").alias("property_id"),
-        F.inline(F.arrays_zip(F.col("__b.paths").alias("p"), F.col("__b.texts").alias("t"))),
+        F.inline(F.arrays_zip(
+            F.col("__b.paths").alias("p"), F.col("__b.texts").alias("t"), F.col("__b.types").alias("k")
+        )),
     )
     leaves = obj.where(F.col("p").rlike(pattern)).select(
         "response_id", "property_id",
         F.regexp_extract("p", pattern, 1).cast("bigint").alias(index_name),
         F.regexp_extract("p", pattern, 2).alias("member"),
-        "t",
+        F.when((F.col("k") == "number") & F.col("t").rlike(r"^-?[0-9]+\.0+$"),
+               F.regexp_replace("t", r"\.0+$", "")).otherwise(F.col("t")).alias("t")
+        if integral_as_digits else F.col("t"),
     )
     aggs = [F.max(F.when(F.col("member") == m, F.col("t"))).alias(out) for out, m in members]
     rows = leaves.groupBy("response_id", "property_id", index_name).agg(*aggs)
@@ -164,7 +172,7 @@ def payload_rooms(read: DataFrame) -> DataFrame:
 
 def payload_images(read: DataFrame) -> DataFrame:
     """One row per image element with the nine listed members."""
-    r = _elements(read, "images", IMAGE_MEMBERS, "image_index")
+    r = _elements(read, "images", IMAGE_MEMBERS, "image_index", integral_as_digits=True)
     return r.select("response_id", "property_id", "image_index", *[o for o, _ in IMAGE_MEMBERS])
 
 

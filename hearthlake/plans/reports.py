@@ -4,7 +4,8 @@ Each report is one or two aggregations. They group by the report's own key
 with Spark's partial (map-side) aggregation, so a listing or agent that
 appears in a large share of rows is pre-reduced in every input partition;
 windows are only used over already-aggregated rows whose count per key is
-bounded (emails per agent, ids per address).
+bounded (emails per agent); where a group can be large (ids sharing one
+address) the group size is an aggregation joined back instead.
 """
 
 from __future__ import annotations
@@ -130,8 +131,8 @@ def duplicate_address_listings(rows: DataFrame) -> DataFrame:
     per_id = d.groupBy(
         T.address_key("page_display_address").alias("address_key"), F.col(KEY).alias("property_id")
     ).agg(F.min("load_date").alias("first_seen"))
-    ids = F.count(F.lit(1)).over(Window.partitionBy("address_key"))
-    return per_id.withColumn("__ids", ids).where("__ids >= 2").drop("__ids")
+    shared = per_id.groupBy("address_key").agg(F.count(F.lit(1)).alias("__ids")).where("__ids >= 2")
+    return per_id.join(shared.select("address_key"), "address_key", "left_semi")
 
 
 def days_to_sale_agreed(rows: DataFrame) -> DataFrame:

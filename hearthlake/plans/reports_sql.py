@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact listing reports."""
+"""SQL (DuckDB dialect) stating what the exact listing reports return."""
 
 LISTING_LIFESPANS = """
 select prop_key as property_id, min(load_date) as first_seen, max(load_date) as last_seen,
@@ -108,7 +108,7 @@ select prop_key as property_id, min(load_date) as first_seen,
 from listing_snapshots where prop_key is not null group by prop_key
 """
 
-# Exact counts used to judge the approximate reports.
+# Exact counts used to check the approximate reports.
 EXACT_DISTINCT_LISTINGS_PER_DAY = """
 select load_date, count(distinct prop_key) as listings from listing_snapshots group by 1
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each silver table holds.
+"""SQL (DuckDB dialect) stating what each silver table holds.
 
 Tests run these over the input tables registered as views and compare the
 rows with the Spark builders. Slot unions are spelled out by a loop over the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each warehouse model returns.
+"""SQL (DuckDB dialect) stating what each warehouse model returns.
 
 Each constant is a complete query over the input tables registered as views
 under their own names. Tests run them in DuckDB and compare the rows with the

@@ -97,11 +97,13 @@ def _objects(d):
 def _text(v):
     if v is None:
         return None
-    if isinstance(v, bool):
-        return "true" if v else "false"
+    return v if isinstance(v, str) else json.dumps(v)
+
+
+def _digits(v):
     if isinstance(v, float) and v.is_integer():
         return str(int(v))
-    return v if isinstance(v, str) else json.dumps(v)
+    return _text(v)
 
 
 def _data(v):
@@ -128,6 +130,7 @@ def test_rooms_and_images(spark, scale):
         for i, e in enumerate(data.get("images") or []):
             if isinstance(e, dict):
                 vals = [_text(e.get(m)) for _, m in P.IMAGE_MEMBERS]
+                vals[3] = _digits(e.get("order"))
                 if any(x is not None for x in vals):
                     images.append((rid, pid, i, *vals))
     assert sorted(tuple(r) for r in P.payload_rooms_table(spark, d).collect()) == sorted(rooms, key=lambda r: r[:3])
@@ -194,6 +197,13 @@ def test_flatten_edge_cases(spark):
     assert flat[4] == {"a.b": (2, "number")}
     assert flat[5] == {"x": (2, "number")}
     assert flat[9] == {"": (None, "null")}
+    images = spark.createDataFrame(
+        [(20, "u", 200, ts, '{"result": {"pageContext": {"propertyData": {"_id": "x", '
+                           '"images": [{"order": 3.0, "caption": 7.5}, {"mimeType": "a"}, {"order": 2}]}}}}')],
+        df.schema,
+    )
+    got = sorted((r.image_index, r.image_order, r.caption) for r in P.payload_images(P.read_responses(images)).collect())
+    assert got == [(0, "3", "7.5"), (2, "2", None)]
     root = tempfile.mkdtemp(prefix="landing-test-")
     P.land_listing_payloads(spark, df, root)
     landed = spark.read.text(f"{root}/records").collect()
