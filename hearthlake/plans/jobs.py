@@ -52,11 +52,17 @@ def read_silver(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     return read_partitioned(spark, silver_table_path(root, table), [BATCH_ID])
 
 
-def build_silver_incremental(spark: SparkSession, raw: DataFrame, silver_root: str) -> DataFrame:
+def build_silver_incremental(
+    spark: SparkSession, raw: DataFrame, silver_root: str, cluster: bool = False
+) -> DataFrame:
     """Append the new listings of every batch in ``raw`` to the silver tables
     under ``silver_root`` and return (ingested_at, table_name, rows_appended)
     for each batch and table that received rows.
 
+    ``cluster`` range-partitions each table by batch before writing; use it
+    for a backfill of many large batches, where it keeps a few files per
+    batch. A daily run holds one batch and does not need it.
+
     The report has one row per batch and table, so it is bounded by the
     number of batches and is returned as a small local table.
     """
@@ -78,7 +84,7 @@ def build_silver_incremental(spark: SparkSession, raw: DataFrame, silver_root: s
             table = SV.BUILDERS[name](kept)
             table = table.withColumn(BATCH_ID, F.col(SV.BATCH_COLUMN[name]))
             write_partitions(
-                table, silver_table_path(silver_root, name), [BATCH_ID], SORT_KEYS[name], cluster=True
+                table, silver_table_path(silver_root, name), [BATCH_ID], SORT_KEYS[name], cluster=cluster
             )
             counts.append(
                 table.groupBy(BATCH_ID).agg(F.count(F.lit(1)).alias("rows_appended"))
