@@ -174,6 +174,50 @@ def top_agents(rows: DataFrame, k: int = 10) -> DataFrame:
     return counts.orderBy(F.desc("est_sightings"), F.asc("agent_id")).limit(k)
 
 
+INACTIVE_STATUSES = ["sold", "sale agreed"]
+
+
+def stale_listings(rows: DataFrame, stale_days: int = 30) -> DataFrame:
+    """Listings still on the market (latest status, trimmed and lower-cased,
+    neither sold nor sale agreed) whose last sighting is more than
+    ``stale_days`` days before the newest load date of the table: likely
+    withdrawn without a status change."""
+    keyed = _keyed(rows)
+    latest = top_per_key(keyed, [KEY], ["ingested_at", "load_date", "prop_status"], ["prop_status"])
+    last_seen = keyed.groupBy(KEY).agg(F.max("load_date").alias("last_seen"))
+    newest = rows.select(F.max("load_date")).scalar()
+    d = latest.join(last_seen, KEY).select(
+        F.col(KEY).alias("property_id"),
+        T.status_key("prop_status").alias("status"),
+        "last_seen",
+        F.datediff(newest, F.col("last_seen")).alias("days_unseen"),
+    )
+    active = F.col("status").isNull() | ~F.col("status").isin(*INACTIVE_STATUSES)
+    return d.where(active & (F.col("days_unseen") > stale_days))
+
+
+def price_cuts_by_month(rows: DataFrame) -> DataFrame:
+    """Per month: listings seen, listings with a price cut or a price rise
+    between consecutive versions that month, and the share cut."""
+    from hearthlake.plans.warehouse import listing_price_changes, price_history_consecutive, stage_properties
+
+    changes = listing_price_changes(price_history_consecutive(stage_properties(rows)))
+    moves = changes.groupBy(F.trunc("changed_on", "month").alias("month_start")).agg(
+        F.countDistinct(F.when(F.col("new_price") < F.col("old_price"), F.col("property_id"))).alias("listings_cut"),
+        F.countDistinct(F.when(F.col("new_price") > F.col("old_price"), F.col("property_id"))).alias("listings_raised"),
+    )
+    seen = _keyed(rows).groupBy(F.trunc("load_date", "month").alias("month_start")).agg(
+        F.countDistinct(KEY).alias("listings_seen")
+    )
+    out = seen.join(moves, "month_start", "left").select(
+        "month_start",
+        "listings_seen",
+        F.coalesce("listings_cut", F.lit(0)).cast("bigint").alias("listings_cut"),
+        F.coalesce("listings_raised", F.lit(0)).cast("bigint").alias("listings_raised"),
+    )
+    return out.withColumn("cut_share", F.col("listings_cut") / F.col("listings_seen"))
+
+
 # ------------------------------------------------------- table entry points
 
 def _table(fn):
@@ -197,3 +241,5 @@ days_to_sale_agreed_table = _table(days_to_sale_agreed)
 approx_distinct_listings_per_day_table = _table(approx_distinct_listings_per_day)
 approx_price_quantiles_by_postcode_table = _table(approx_price_quantiles_by_postcode)
 approx_top_agents_table = _table(top_agents)
+stale_listings_table = _table(stale_listings)
+price_cuts_by_month_table = _table(price_cuts_by_month)

@@ -108,6 +108,22 @@ select prop_key as property_id, min(load_date) as first_seen,
 from listing_snapshots where prop_key is not null group by prop_key
 """
 
+STALE_LISTINGS = f"""
+with latest as (
+  select * from listing_snapshots where prop_key is not null
+  qualify row_number() over (partition by prop_key
+    order by ingested_at desc, load_date desc, prop_status desc nulls last) = 1
+),
+seen as (select prop_key, max(load_date) as last_seen from listing_snapshots
+         where prop_key is not null group by 1),
+newest as (select max(load_date) as d from listing_snapshots)
+select l.prop_key as property_id, {_STATUS} as status, s.last_seen,
+       cast(date_diff('day', s.last_seen, (select d from newest)) as integer) as days_unseen
+from latest l join seen s using (prop_key)
+where ({_STATUS} is null or {_STATUS} not in ('sold', 'sale agreed'))
+  and date_diff('day', s.last_seen, (select d from newest)) > 30
+"""
+
 # Exact counts used to check the approximate reports.
 EXACT_DISTINCT_LISTINGS_PER_DAY = """
 select load_date, count(distinct prop_key) as listings from listing_snapshots group by 1

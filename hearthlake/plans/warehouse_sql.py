@@ -170,3 +170,29 @@ from base
 where address is null or len(string_split(address, ',')) < 3 or postcode = ''
 """
 )
+
+PRICE_CUTS_BY_MONTH = (
+    "with " + CONSECUTIVE_CTE
+    + """,
+pairs as (
+  select property_id, valid_from, price,
+         lag(price) over (partition by property_id order by seq) as old_price
+  from consecutive
+),
+moves as (
+  select date_trunc('month', valid_from)::date as month_start,
+         count(distinct property_id) filter (where price < old_price) as listings_cut,
+         count(distinct property_id) filter (where price > old_price) as listings_raised
+  from pairs where old_price is not null and price is not null and old_price <> price
+  group by 1
+),
+seen as (
+  select date_trunc('month', load_date)::date as month_start, count(distinct prop_key) as listings_seen
+  from listing_snapshots where prop_key is not null group by 1
+)
+select s.month_start, s.listings_seen, coalesce(m.listings_cut, 0) as listings_cut,
+       coalesce(m.listings_raised, 0) as listings_raised,
+       coalesce(m.listings_cut, 0)::double / s.listings_seen as cut_share
+from seen s left join moves m using (month_start)
+"""
+)

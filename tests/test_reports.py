@@ -10,6 +10,7 @@ from conftest import assert_same_rows, duckdb_rows, sf_dir
 
 from hearthlake.plans import reports as R
 from hearthlake.plans import reports_sql as S
+from hearthlake.plans import warehouse_sql as WS
 
 CASES = [
     (R.listing_lifespans_table, S.LISTING_LIFESPANS),
@@ -21,6 +22,8 @@ CASES = [
     (R.energy_index_by_rating_table, S.ENERGY_INDEX_BY_RATING),
     (R.duplicate_address_listings_table, S.DUPLICATE_ADDRESS_LISTINGS),
     (R.days_to_sale_agreed_table, S.DAYS_TO_SALE_AGREED),
+    (R.stale_listings_table, S.STALE_LISTINGS),
+    (R.price_cuts_by_month_table, WS.PRICE_CUTS_BY_MONTH),
 ]
 
 
