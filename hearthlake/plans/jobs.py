@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -78,23 +79,23 @@ def build_silver_incremental(
         )
         kept = SV.first_batch_rows(raw, seen)
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def write(name: str) -> list:
+        table = SV.BUILDERS[name](kept).withColumn(BATCH_ID, F.col(SV.BATCH_COLUMN[name]))
+        write_partitions(
+            table, silver_table_path(silver_root, name), [BATCH_ID], SORT_KEYS[name], cluster=cluster
+        )
+        counts = table.groupBy(BATCH_ID).agg(F.count(F.lit(1)).alias("n")).collect()
+        return [(r[0], name, r[1]) for r in counts if r[1] > 0]
+
     try:
-        counts = []
-        for name in SV.TABLE_ORDER:
-            table = SV.BUILDERS[name](kept)
-            table = table.withColumn(BATCH_ID, F.col(SV.BATCH_COLUMN[name]))
-            write_partitions(
-                table, silver_table_path(silver_root, name), [BATCH_ID], SORT_KEYS[name], cluster=cluster
-            )
-            counts.append(
-                table.groupBy(BATCH_ID).agg(F.count(F.lit(1)).alias("rows_appended"))
-                .select(F.col(BATCH_ID).alias("ingested_at"), F.lit(name).alias("table_name"), "rows_appended")
-            )
-        report = counts[0]
-        for c in counts[1:]:
-            report = report.unionByName(c)
-        report = report.where("rows_appended > 0")
-        rows = report.collect()
+        children = [n for n in SV.TABLE_ORDER if n != "properties"]
+        # The child tables are independent jobs over the same cached rows and
+        # run concurrently; properties, which marks a batch as loaded, is
+        # written only after all of them succeeded.
+        with ThreadPoolExecutor(max_workers=len(children)) as pool:
+            rows = [r for part in pool.map(write, children) for r in part]
+        rows += write("properties")
     finally:
         kept.unpersist()
     return spark.createDataFrame(rows, "ingested_at string, table_name string, rows_appended bigint")
