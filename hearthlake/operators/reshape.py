@@ -89,3 +89,14 @@ def unpivot_slots(
                 )
     long = df.select(*keep, F.inline(F.array(*structs)))
     return long.where(F.col(value_name).isNotNull())
+
+
+def null_columns(df: DataFrame) -> list[str]:
+    """Columns that are null on every row, found with one aggregation."""
+    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(df.columns)]).first()
+    return [c for i, c in enumerate(df.columns) if counts[f"c{i}"] == 0]
+
+
+def drop_null_columns(df: DataFrame) -> DataFrame:
+    """``df`` without the columns that are null on every row."""
+    return df.drop(*null_columns(df))

@@ -127,11 +127,17 @@ def build_warehouse(
     silver_root: str,
     warehouse_root: str,
     mart_table: str = MART_TABLE,
+    run_date=None,
 ) -> tuple[DataFrame, dict[str, list]]:
     """Publish the warehouse models and rebuild the mart.
 
+    Staged properties carry ``snapshot_date`` = their load date; the staged
+    room view carries the run's date (``run_date``, default today in UTC).
     Returns the mart table and the rows of each data test (empty lists pass).
     """
+    import datetime as dt
+
+    run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     staged = W.stage_properties(raw)
     staged.createOrReplaceTempView("stg_property_flat")
     silver = {}
@@ -140,6 +146,8 @@ def build_warehouse(
         if df is None:
             raise FileNotFoundError(f"silver table {table} is missing under {silver_root}")
         silver[table] = df
+        if view == "stg_room_items":
+            df = df.withColumn("snapshot_date", F.lit(run_date).cast("date"))
         df.createOrReplaceTempView(view)
 
     base = W.property_base(staged)

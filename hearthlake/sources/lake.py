@@ -85,6 +85,19 @@ def write_ndjson_days(df: DataFrame, path: str, record_col: str, day_col: str) -
     write_partitions(df.select(F.col(record_col).alias("value"), day_col), path, [day_col], fmt="text")
 
 
+def read_ndjson_days(spark: SparkSession, path: str, day_col: str = "load_date") -> DataFrame:
+    """Landing lines from NDJSON day folders (``<day_col>=YYYY-MM-DD``): one
+    row per line with ``line_id`` (unique, increasing within each file),
+    the day and the raw ``line``. Strict parsing is left to the landing job,
+    so a bad line refuses its day instead of failing the read."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col(day_col).cast("date").alias(day_col),
+        F.col("value").alias("line"),
+    )
+
+
 # ------------------------------------------------------ versioned snapshots
 
 def _pointer(root: str) -> str:

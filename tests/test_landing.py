@@ -202,3 +202,23 @@ def test_types_and_conflicts(spark):
     assert rep[2][0] == "conflict"  # q was text, now a number
     assert rep[3][0] == "conflict"
     assert rep[4][0] == "empty"
+
+
+def test_landed_records_load_as_landing_lines(spark, tiny_dir):
+    """Records landed from payloads read back as landing lines and load."""
+    from hearthlake.plans import payloads as P
+    from hearthlake.sources.lake import read_ndjson_days
+
+    root = tempfile.mkdtemp(prefix="landed-")
+    P.land_listing_payloads(spark, P.read_table(spark, tiny_dir, "api_responses"), root)
+    lines = read_ndjson_days(spark, f"{root}/records", "fetch_date").withColumnRenamed("fetch_date", "load_date")
+    report = L.ingest_raw_batches(spark, lines, f"{root}/raw").collect()
+    assert report and all(r.status == "loaded" for r in report)
+    assert sum(r.rows_loaded for r in report) == spark.read.text(f"{root}/records").count()
+
+
+def test_drop_null_columns(spark):
+    from hearthlake.operators.reshape import drop_null_columns
+
+    df = spark.createDataFrame([(1, None, "a"), (2, None, None)], "a int, b string, c string")
+    assert drop_null_columns(df).columns == ["a", "c"]
