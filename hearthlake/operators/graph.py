@@ -5,9 +5,9 @@ Nodes sharing a value are linked to the least node of that value's group
 one per pair. Components are then found by min-label propagation with
 pointer jumping: each round every node takes the least label among itself
 and its neighbours, then the label of its label. Rounds are joins plus
-partial aggregations; each round's labels are checkpointed to the shared
-checkpoint folder so that lineage stays short and a lost executor only
-recomputes the current round.
+partial aggregations; each round's labels are written to the shared folder
+so that lineage stays short and a lost executor only recomputes the current
+round.
 """
 
 from __future__ import annotations
@@ -31,24 +31,34 @@ def star_edges(memberships: DataFrame, node: str = "node", group: str = "group")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", max_rounds: int = 64) -> DataFrame:
-    """(node, component) where component is the least node of its component."""
+    """(node, component) where component is the least node of its component.
+
+    Each round is one written table: the least label among a node and its
+    neighbours (the node's own label kept alongside as the old value), then
+    the label of that label; a flag records whether the label dropped, so
+    convergence is checked by reading the round's own output.
+    """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct()
     both = materialize(both)
     labels = materialize(nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).distinct())
     for _ in range(max_rounds):
-        sent = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        least = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
+        own = labels.select("node", "label", F.col("label").alias("__own"))
+        sent = both.join(labels, both["src"] == labels["node"]).select(
+            F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("__own")
+        )
+        least = own.unionByName(sent).groupBy("node").agg(
+            F.min("label").alias("label"), F.min("__own").alias("__old")
+        )
         hop = least.select(F.col("node").alias("__l"), F.col("label").alias("__ll"))
         jumped = least.join(hop, least["label"] == hop["__l"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("__ll"), F.col("label"))).alias("label")
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("__ll"), F.col("label"))).alias("label"),
+            "__old",
         )
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "__old"), "node").where(
-            F.col("label") != F.col("__old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        jumped = materialize(jumped.withColumn("__changed", F.col("label") < F.col("__old")).drop("__old"))
+        labels = jumped.select("node", "label")
+        if jumped.where("__changed").limit(1).count() == 0:
             return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -76,20 +76,19 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and return it read back.
-
-    The input is persisted while it is written, so the checkpoint computes
-    it once; the result no longer depends on its lineage, so a lost executor
-    re-reads files instead of recomputing earlier stages.
+    """Write ``df`` as a Parquet table in the shared folder and return it
+    read back.
+
+    The result no longer depends on its lineage, so a lost executor re-reads
+    files instead of recomputing earlier stages. Writing goes through
+    adaptive execution, which coalesces small shuffle partitions, and the
+    read splits by file size, so iterative jobs do not carry hundreds of
+    empty partitions from round to round.
     """
-    from pyspark import StorageLevel
-
-    shared_root(df.sparkSession)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = new_run_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_path(path: str) -> str:
