@@ -128,12 +128,13 @@ def build_warehouse(
     warehouse_root: str,
     mart_table: str = MART_TABLE,
     run_date=None,
-) -> tuple[DataFrame, dict[str, list]]:
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Publish the warehouse models and rebuild the mart.
 
     Staged properties carry ``snapshot_date`` = their load date; the staged
     room view carries the run's date (``run_date``, default today in UTC).
-    Returns the mart table and the rows of each data test (empty lists pass).
+    Returns the mart table and each data test's offending rows, written in
+    full under ``warehouse_root/checks`` (an empty table is a pass).
     """
     import datetime as dt
 
@@ -178,10 +179,13 @@ def build_warehouse(
     }
     results = {}
     for name, df in checks.items():
-        rows = df.limit(1000).collect()
-        results[name] = rows
-        if rows:
-            log.warning("data test %s failed with %d sample rows", name, len(rows))
+        path = f"{warehouse_root.rstrip('/')}/checks/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        found = spark.read.parquet(path)
+        results[name] = found
+        failures = found.count()
+        if failures:
+            log.warning("data test %s failed: %d rows in %s", name, failures, path)
     return spark.table(mart_table), results
 
 

@@ -92,7 +92,7 @@ def test_warehouse_mart_equals_flagship_and_is_stable(spark, tiny_dir):
     mart, checks = jobs.build_warehouse(spark, raw, f"{root}/silver", f"{root}/marts", "test_mart")
     want = sorted(W.postcode_avg_price_table(spark, tiny_dir).collect(), key=str)
     assert sorted(mart.collect(), key=str) == want
-    assert [r.missing_column for r in checks["check_base_columns"]] == ["property_id"]
+    assert [r.missing_column for r in checks["check_base_columns"].collect()] == ["property_id"]
     for view in ["stg_property_flat", "stg_room_items", "int_property_base", "int_room_items",
                  "int_agent_dim", "int_location_dim", "int_property_snapshot"]:
         assert spark.catalog.tableExists(view)
