@@ -80,7 +80,7 @@ def similar_pairs(
     """Pairs (id_a < id_b) of documents whose shingle sets have Jaccard
     similarity of at least ``threshold``, with the exact similarity.
 
-    The shingle sets are checkpointed to the shared checkpoint folder
+    The shingle sets are written as tables in the shared folder
     because the candidate and scoring steps read them several times.
     """
     sets = word_shingles(docs, id_col, text_col, k).withColumnRenamed(id_col, "id")
