@@ -6,9 +6,9 @@ text costs one signature. Each distinct set gets a MinHash signature of
 column expressions (no Python). Sets whose signatures agree on a whole
 band become candidates; candidates are kept only if their exact Jaccard
 similarity, computed from the shingle arrays, reaches the threshold. With
-10 bands of 5 rows a pair at similarity 0.8 is a candidate with probability
-1 - (1 - 0.8**5)**10, about 0.98, and a pair at 0.5 with about 0.27; more
-bands raise recall at the cost of more candidates to verify.
+15 bands of 4 rows a pair at similarity 0.8 is a candidate with probability
+1 - (1 - 0.8**4)**15, about 0.9996, a pair at 0.5 with about 0.62 and one at
+0.3 with about 0.11; false candidates only cost an exact check.
 """
 
 from __future__ import annotations
@@ -74,8 +74,8 @@ def similar_pairs(
     text_col: str,
     threshold: float = 0.8,
     k: int = 5,
-    bands: int = 10,
-    rows: int = 5,
+    bands: int = 15,
+    rows: int = 4,
 ) -> DataFrame:
     """Pairs (id_a < id_b) of documents whose shingle sets have Jaccard
     similarity of at least ``threshold``, with the exact similarity.

@@ -55,8 +55,9 @@ def _shingles(text):
     return {" ".join(words[i:i + 5]) for i in range(len(words) - 4)}
 
 
-def test_similar_descriptions_recall_and_precision(spark):
-    d = sf_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_similar_descriptions_recall_and_precision(spark, scale):
+    d = sf_dir(scale)
     rows = duckdb_rows(
         """select prop_key, prop_description from listing_snapshots where prop_key is not null
            qualify row_number() over (partition by prop_key order by ingested_at desc,
