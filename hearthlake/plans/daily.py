@@ -23,7 +23,7 @@ from hearthlake.functions.names import snake_name
 from hearthlake.plans import collect, jobs, landing, payloads
 from hearthlake.plans import silver as SV
 from hearthlake.session import new_run_folder
-from hearthlake.sources.lake import read_if_exists
+from hearthlake.sources.lake import read_evolving
 from hearthlake.sources.tables import API_RESPONSES, INDEX_PAGES, LANDING_LINES, read_table
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ def daily_run(
         return loaded, ", ".join(f"{k}={v}" for k, v in sorted(counts.items()))
 
     def do_silver():
-        raw = read_if_exists(spark, f"{lake_root}/raw/listings")
+        raw = read_evolving(spark, f"{lake_root}/raw/listings")
         if raw is None:
             return 0, "no raw table"
         rows = raw_as_listing_rows(raw, run_ts)

@@ -22,7 +22,7 @@ from pyspark.sql import types as Ty
 
 from hearthlake.functions import json_values as J
 from hearthlake.session import new_run_folder, ship_package
-from hearthlake.sources.lake import read_if_exists, write_partitions
+from hearthlake.sources.lake import read_evolving, write_partitions
 from hearthlake.sources.tables import LANDING_LINES, read_table
 
 DAY = "load_date"
@@ -197,7 +197,7 @@ def ingest_raw_batches(spark: SparkSession, lines: DataFrame, raw_path: str) ->
         day_keys = kinds.select(
             DAY, "key", spark_type_of(F.col("k")).alias("t"), (F.size(coarse) > 1).alias("mixed")
         ).collect()
-        existing = read_if_exists(spark, raw_path)
+        existing = read_evolving(spark, raw_path)
         report, loaded, types = plan_days(
             [(r[0], r[1], r[2]) for r in stats],
             [tuple(r) for r in day_keys],
@@ -208,6 +208,9 @@ def ingest_raw_batches(spark: SparkSession, lines: DataFrame, raw_path: str) ->
                 [Ty.StructField(n, SPARK_TYPES[t], True) for n, t in sorted(types.items())]
             )
             days = spark.createDataFrame([(d,) for d in loaded], f"{DAY} date")
+            stored = _stored_types(existing.schema if existing is not None else None)
+            if any(stored.get(n) not in (None, t) for n, t in types.items()):
+                _widen_stored_days(spark, existing, days, types, raw_path)
             rows = c.where(F.col("__p.status") == "ok").join(F.broadcast(days), DAY, "left_semi")
             parsed = rows.select(F.from_json("line", schema).alias("__r"), DAY)
             table = parsed.select(*[F.col("__r")[f.name].alias(f.name) for f in schema.fields], DAY)
@@ -217,6 +220,25 @@ def ingest_raw_batches(spark: SparkSession, lines: DataFrame, raw_path: str) ->
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def _widen_stored_days(spark: SparkSession, existing: DataFrame, days: DataFrame, types: dict, raw_path: str):
+    """Rewrite already stored days whose columns were widened (bigint to
+    double) so that every file of the raw table has one type per column.
+
+    Happens only when a new day widens a column; the rows are first copied
+    to the shared folder because a table cannot be overwritten while it is
+    read.
+    """
+    from hearthlake.session import materialize
+
+    keep = existing.join(F.broadcast(days), DAY, "left_anti")
+    cast = keep.select(
+        *[F.col(f"`{f.name}`").cast(SPARK_TYPES[types.get(f.name, "string")]).alias(f.name)
+          for f in existing.schema.fields if f.name != DAY],
+        DAY,
+    )
+    write_partitions(materialize(cast), raw_path, [DAY])
+
+
 # ------------------------------------------------------- table entry points
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,14 @@ def read_if_exists(spark: SparkSession, path: str, schema=None, fmt: str = "parq
     return reader.load(path)
 
 
+def read_evolving(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table whose schema grows over time (new columns in later
+    partitions), read with every file's columns merged; None if absent."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
 def read_partitioned(
     spark: SparkSession, path: str, partition_cols: Sequence[str], fmt: str = "parquet"
 ) -> DataFrame | None:

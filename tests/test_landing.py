@@ -166,7 +166,7 @@ def test_ingest_raw_batches(spark, scale):
     got = {r.load_date: (r.status, r.lines, r.rows_loaded, list(r.dropped_columns), list(r.string_columns))
            for r in L.ingest_raw_batches(spark, lines, raw).collect()}
     assert got == want
-    table = spark.read.parquet(raw)
+    table = spark.read.option("mergeSchema", "true").parquet(raw)
     loaded = {day: v[2] for day, v in want.items() if v[0] == "loaded"}
     counts = {r.load_date: r["count"] for r in table.groupBy("load_date").count().collect()}
     assert counts == loaded
@@ -222,3 +222,25 @@ def test_drop_null_columns(spark):
 
     df = spark.createDataFrame([(1, None, "a"), (2, None, None)], "a int, b string, c string")
     assert drop_null_columns(df).columns == ["a", "c"]
+
+
+def test_widening_rewrites_stored_days(spark):
+    # Made-up days: an integer column that a later run widens to double.
+    raw = tempfile.mkdtemp(prefix="raw-test-") + "/listings"
+    first = spark.createDataFrame([(1, dt.date(2025, 1, 1), '{"p": 1, "s": "a"}')], "line_id bigint, load_date date, line string")
+    second = spark.createDataFrame([(2, dt.date(2025, 1, 2), '{"p": 2.5}')], "line_id bigint, load_date date, line string")
+    assert [r.status for r in L.ingest_raw_batches(spark, first, raw).collect()] == ["loaded"]
+    assert [r.status for r in L.ingest_raw_batches(spark, second, raw).collect()] == ["loaded"]
+    table = spark.read.option("mergeSchema", "true").parquet(raw)
+    assert dict(table.dtypes)["p"] == "double"
+    assert sorted((r.load_date.day, r.p, r.s) for r in table.collect()) == [(1, 1.0, "a"), (2, 2.5, None)]
+
+
+def test_new_keys_become_columns_across_runs(spark):
+    # Made-up days: the second run brings a key the first never had.
+    raw = tempfile.mkdtemp(prefix="raw-test-") + "/listings"
+    schema = "line_id bigint, load_date date, line string"
+    L.ingest_raw_batches(spark, spark.createDataFrame([(1, dt.date(2025, 1, 1), '{"a": 1}')], schema), raw)
+    L.ingest_raw_batches(spark, spark.createDataFrame([(2, dt.date(2025, 1, 2), '{"a": 2, "b": true}')], schema), raw)
+    table = spark.read.option("mergeSchema", "true").parquet(raw)
+    assert sorted((r.load_date.day, r.a, r.b) for r in table.collect()) == [(1, 1, None), (2, 2, True)]
