@@ -73,14 +73,15 @@ def read_partitioned(
     """Read a partitioned table keeping its partition values as text.
 
     Partition values such as load timestamps would otherwise be inferred as
-    numbers or timestamps; the file schema is read first and the partition
+    numbers or timestamps; the file schema is read first (merged over all
+    files, as later partitions may carry more columns) and the partition
     columns are declared as strings.
     """
     if not path_exists(spark, path):
         return None
     from pyspark.sql.types import StringType, StructField, StructType
 
-    inferred = spark.read.format(fmt).load(path).schema
+    inferred = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
     fields = [
         StructField(f.name, StringType(), True) if f.name in partition_cols else f for f in inferred.fields
     ]
