@@ -27,7 +27,7 @@ from hearthlake.operators.latest import top_per_key
 from hearthlake.plans import silver as SV
 from hearthlake.plans import warehouse as W
 from hearthlake.session import new_run_folder
-from hearthlake.sources.lake import read_partitioned, write_partitions
+from hearthlake.sources.lake import read_if_exists, read_partitioned, write_partitions
 from hearthlake.sources.tables import listing_snapshots
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,9 @@ def build_silver_incremental(
     number of batches and is returned as a small local table.
     """
     pending = raw.select(F.col(SV.BATCH).alias(BATCH_ID)).distinct()
-    props = read_silver(spark, silver_root, "properties")
+    props = read_if_exists(
+        spark, silver_table_path(silver_root, "properties"), schema=f"id string, {BATCH_ID} string"
+    )
     if props is None:
         kept = SV.first_batch_rows(raw)
     else:
