@@ -23,17 +23,43 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster reading on the order of 100 TB. Scans split
+# files into 256 MB tasks; shuffles start wide (20,000 partitions, enough
+# that even an unreduced shuffle of several TB stays near 256 MB per task)
+# and adaptive execution coalesces them to the advisory size; a partition
+# five times the median and above 512 MB counts as skewed and is split;
+# broadcasts stay below 64 MB of measured size.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "32",
+}
+
+
 def build_session(
     app_name: str = "hearthlake",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    profile: str = "local",
 ) -> SparkSession:
-    """Create (or reuse) a session with the package defaults."""
+    """Create (or reuse) a session with the package defaults.
+
+    ``profile="cluster"`` adds :data:`CLUSTER_CONF`; settings given in
+    ``extra_conf`` or ``shuffle_partitions`` win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if profile == "cluster":
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
