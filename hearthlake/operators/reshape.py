@@ -26,10 +26,6 @@ def slot_columns(columns: Sequence[str], family: str) -> dict[int, dict[str, str
     return dict(sorted(slots.items()))
 
 
-def slot_fields(slots: dict[int, dict[str, str]]) -> list[str]:
-    return sorted({f for fields in slots.values() for f in fields})
-
-
 def explode_slots(
     df: DataFrame,
     keep: Sequence[str],

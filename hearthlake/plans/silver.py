@@ -220,10 +220,6 @@ BATCH_COLUMN = {
 }
 
 
-def silver_tables(kept: DataFrame) -> dict[str, DataFrame]:
-    return {name: build(kept) for name, build in BUILDERS.items()}
-
-
 # ----------------------------------------------------------- derived views
 
 def room_sizes(silver_rooms: DataFrame) -> DataFrame:
