@@ -17,11 +17,11 @@ def one(spark, expr, value, typ="string"):
 
 def test_full_address(spark):
     df = spark.createDataFrame(
-        [("4", "Elm Road", "Northside", "Dublin"), (None, "Elm Road", "Northside", "Dublin")],
+        [("4", "Elm Road", "Northside", "Brannock"), (None, "Elm Road", "Northside", "Brannock")],
         "a string, b string, c string, d string",
     )
     got = [r.x for r in df.select(T.full_address("a", "b", "c", "d").alias("x")).collect()]
-    assert got == ["4 Elm Road, Northside, Dublin", None]
+    assert got == ["4 Elm Road, Northside, Brannock", None]
 
 
 @pytest.mark.parametrize(
@@ -62,7 +62,7 @@ def test_number_from_text(spark, text, expected):
 @pytest.mark.parametrize(
     "addr,town,postcode",
     [
-        ("4 Elm Road, Northside, Dublin 9, D09 X000", "Northside", "D09 X000"),
+        ("4 Elm Road, Northside, Brannock 9, D09 X000", "Northside", "D09 X000"),
         ("4 Elm Road, Northside", "Northside", "Northside"),
         ("Elm House", "", "Elm House"),
         ("a, b,", "b", ""),
@@ -116,4 +116,4 @@ def test_link_to_json_url_replaces_every_occurrence(spark):
 
 
 def test_address_key(spark):
-    assert one(spark, T.address_key, " 4  Elm   Road,, NORTHSIDE ,Dublin ") == "4 elm road, northside, dublin"
+    assert one(spark, T.address_key, " 4  Elm   Road,, NORTHSIDE ,Brannock ") == "4 elm road, northside, brannock"
