@@ -218,6 +218,24 @@ def price_cuts_by_month(rows: DataFrame) -> DataFrame:
     return out.withColumn("cut_share", F.col("listings_cut") / F.col("listings_seen"))
 
 
+def time_on_market_by_town(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per town of each listing's latest sighting: listings that reached
+    'sale agreed', and the mean, least, greatest and approximate median of
+    their days from first sighting to sale agreed."""
+    latest = top_per_key(
+        _keyed(rows), [KEY], ["ingested_at", "load_date", "prop_status"], ["page_display_address"]
+    ).select(F.col(KEY).alias("property_id"), T.town_from_address("page_display_address").alias("town"))
+    agreed = days_to_sale_agreed(rows).where(F.col("days_to_agreed").isNotNull())
+    d = agreed.join(latest, "property_id")
+    return d.groupBy("town").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("days_to_agreed").alias("avg_days"),
+        F.min("days_to_agreed").alias("min_days"),
+        F.max("days_to_agreed").alias("max_days"),
+        F.percentile_approx("days_to_agreed", 0.5, accuracy).alias("median_days"),
+    )
+
+
 # ------------------------------------------------------- table entry points
 
 def _table(fn):
@@ -243,3 +261,4 @@ approx_price_quantiles_by_postcode_table = _table(approx_price_quantiles_by_post
 approx_top_agents_table = _table(top_agents)
 stale_listings_table = _table(stale_listings)
 price_cuts_by_month_table = _table(price_cuts_by_month)
+time_on_market_by_town_table = _table(time_on_market_by_town)

@@ -124,6 +124,29 @@ where ({_STATUS} is null or {_STATUS} not in ('sold', 'sale agreed'))
   and date_diff('day', s.last_seen, (select d from newest)) > 30
 """
 
+# Days to sale agreed per town of the latest sighting; the median is checked
+# by rank in tests, so it is not part of this statement.
+TIME_ON_MARKET_BY_TOWN = f"""
+with latest as (
+  select * from listing_snapshots where prop_key is not null
+  qualify row_number() over (partition by prop_key
+    order by ingested_at desc, load_date desc, prop_status desc nulls last) = 1
+),
+agreed as (
+  select prop_key,
+         date_diff('day', min(load_date),
+                   min(load_date) filter (where {_STATUS} = 'sale agreed')) as days
+  from listing_snapshots where prop_key is not null group by prop_key
+)
+select case when l.page_display_address is null then null
+            else trim(coalesce(string_split(l.page_display_address, ',')[2], '')) end as town,
+       count(*) as listings, avg(a.days) as avg_days, min(a.days) as min_days,
+       max(a.days) as max_days, list(a.days) as all_days
+from agreed a join latest l using (prop_key)
+where a.days is not null
+group by 1
+"""
+
 # Exact counts used to check the approximate reports.
 EXACT_DISTINCT_LISTINGS_PER_DAY = """
 select load_date, count(distinct prop_key) as listings from listing_snapshots group by 1

@@ -75,3 +75,18 @@ def test_top_agents_error_bounds(spark, small_dir):
     for agent, n in exact.items():
         if n > tenth + 0.002 * total:
             assert agent in returned
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_time_on_market_by_town(spark, scale):
+    d = sf_dir(scale)
+    want = {r[0]: r[1:] for r in duckdb_rows(S.TIME_ON_MARKET_BY_TOWN, d)}
+    got = {r.town: r for r in R.time_on_market_by_town_table(spark, d).collect()}
+    assert got.keys() == want.keys()
+    for town, (n, avg, lo, hi, days) in want.items():
+        r = got[town]
+        assert (r.listings, r.min_days, r.max_days) == (n, lo, hi)
+        assert abs(r.avg_days - avg) < 1e-9
+        below = sum(1 for x in days if x < r.median_days)
+        at_most = sum(1 for x in days if x <= r.median_days)
+        assert below - 0.01 * n <= 0.5 * n <= at_most + 0.01 * n
