@@ -28,7 +28,9 @@ DEFAULT_CONF = {
 # that even an unreduced shuffle of several TB stays near 256 MB per task)
 # and adaptive execution coalesces them to the advisory size; a partition
 # five times the median and above 512 MB counts as skewed and is split;
-# broadcasts stay below 64 MB of measured size.
+# broadcasts stay below 64 MB of measured size; Arrow batches for the JSON
+# and HTML helpers hold at most 2,000 rows, since a payload or page can be
+# hundreds of kilobytes.
 CLUSTER_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.shuffle.partitions": "20000",
@@ -39,6 +41,7 @@ CLUSTER_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "32",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 
