@@ -87,3 +87,32 @@ def test_upsert_is_idempotent_and_keeps_unmatched(spark, target_rows, source_row
     ids = [r.id for r in once.collect()]
     assert len(ids) == len(set(ids))
     assert {k for k, _ in target_rows} <= set(ids)
+
+
+JVM_ONLY = [
+    "property_base_table", "price_history_table", "price_history_consecutive_table",
+    "history_with_postcode_table", "listings_as_of_table", "listing_price_changes_table",
+    "address_parse_report_table",
+]
+
+
+def _jvm_only_builders():
+    from hearthlake.plans import reports, silver
+
+    out = [getattr(W, name) for name in JVM_ONLY]
+    out += [
+        silver.silver_properties_table, silver.silver_rooms_table, silver.silver_images_table,
+        silver.silver_agents_table, silver.silver_locations_table, silver.silver_energy_table,
+        silver.room_sizes_table, silver.changed_listing_rows_table, silver.slot_fields_long_table,
+        reports.listing_lifespans_table, reports.daily_listing_counts_table,
+        reports.current_status_by_town_table, reports.duplicate_address_listings_table,
+        reports.energy_index_by_rating_table, reports.stale_listings_table,
+    ]
+    return out
+
+
+def test_listing_jobs_stay_in_the_jvm(spark, small_dir):
+    for build in _jvm_only_builders():
+        plan = _explain(build(spark, small_dir))
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, build.__name__
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, build.__name__
