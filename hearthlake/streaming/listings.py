@@ -9,8 +9,8 @@ restarts are exact.
 
     silver        seen ids = the silver properties table itself
     postcode mart state = per-listing version and base candidates, which
-                  merge by re-aggregation; the mart is rebuilt from state,
-                  so its cost follows the number of listings, not of rows
+                  merge by re-aggregation, and per-postcode sums, updated
+                  from the listings each micro-batch touches
     price events  state = last price per listing and the load-date high mark
     new listings  state = append-only set of seen listing ids
 """
@@ -44,32 +44,78 @@ def silver_report(spark, state_root: str) -> DataFrame | None:
     return EpochTables(spark, state_root).all("silver_report")
 
 
+def _contributions(versions: DataFrame, base: DataFrame) -> DataFrame:
+    """(postcode, total, priced, rows): what a set of listings adds to the
+    mart. Every version counts once per base row of its listing; versions
+    without a base row (null id included) fall in the null postcode."""
+    v = versions.select(F.col(KEY).alias("__k"), F.col("prop_price").cast("bigint").alias("__p"))
+    b = W.postcode_base(base).select(F.col("prop_id").alias("__k"), "postcode")
+    joined = v.join(b, "__k", "left")
+    return joined.groupBy("postcode").agg(
+        F.sum("__p").alias("total"), F.count("__p").alias("priced"), F.count(F.lit(1)).alias("rows")
+    )
+
+
+def _touching(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose listing id is in ``keys`` (null equal to null)."""
+    return df.join(keys, df[KEY].eqNullSafe(keys["__touched"]), "left_semi")
+
+
 def mart_processor(state_root: str):
     """Keep the postcode price mart equal to the batch mart over all rows
-    received so far, republishing it after every micro-batch."""
+    received so far, republishing it after every micro-batch.
+
+    Per-listing version and base candidates are merged into state; the
+    per-postcode sums are updated by removing what the listings touched by
+    this micro-batch contributed before and adding what they contribute
+    now, so the mart itself never needs a pass over all listings.
+    """
 
     def process(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
         state = EpochTables(spark, state_root)
         staged = W.stage_properties(df)
+        touched = touched_keys(staged)
         versions = W.version_candidates(staged)
         base = W.postcode_candidates(staged)
         old_v = state.latest_before("versions", epoch)
         old_b = state.latest_before("base", epoch)
+        old_sums = state.latest_before("sums", epoch)
+        parts = []
         if old_v is not None:
             versions = W.version_candidates(old_v.unionByName(versions))
-        if old_b is not None:
             base = W.postcode_candidates(old_b.unionByName(base))
+            before = _contributions(_touching(old_v, touched), _touching(old_b, touched))
+            parts.append(before.select(
+                "postcode", (-F.col("total")).alias("total"), (-F.col("priced")).alias("priced"),
+                (-F.col("rows")).alias("rows"),
+            ))
         versions = state.write("versions", epoch, versions)
         base = state.write("base", epoch, base)
-        mart = W.postcode_avg_price(
-            W.history_with_postcode(W.history_from_candidates(versions), W.postcode_base(base))
+        parts.append(_contributions(_touching(versions, touched), _touching(base, touched)))
+        if old_sums is not None:
+            parts.append(old_sums)
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p)
+        sums = merged.groupBy("postcode").agg(
+            F.sum("total").alias("total"), F.sum("priced").alias("priced"), F.sum("rows").alias("rows")
+        ).where("rows > 0")
+        sums = state.write("sums", epoch, sums)
+        mart = sums.select(
+            "postcode",
+            F.when(F.col("priced") > 0, F.col("total").cast("double") / F.col("priced")).alias("average_price"),
         )
         state.write("mart", epoch, mart)
 
     return process
 
 
+def touched_keys(staged: DataFrame) -> DataFrame:
+    """The distinct listing ids (null included) of a micro-batch."""
+    return staged.select(F.col(KEY).alias("__touched")).distinct()
+
+
 def current_mart(spark, state_root: str) -> DataFrame | None:
     return EpochTables(spark, state_root).latest("mart")
 
