@@ -56,3 +56,21 @@ def test_daily_run_stops_at_failed_stage(spark, tiny_dir):
         read_table(spark, tiny_dir, "landing_lines"), lake,
     ).collect()
     assert [(r.stage, r.status) for r in report] == [("collect", "ok"), ("land", "failed")]
+
+
+def test_every_landing_key_names_a_listing_column(small_dir):
+    import json
+
+    from conftest import duckdb_rows
+
+    keys = set()
+    for (line,) in duckdb_rows("select line from landing_lines", small_dir):
+        try:
+            value = json.loads(line)
+        except ValueError:
+            continue
+        if isinstance(value, dict):
+            keys |= set(value)
+    columns = {r[0] for r in duckdb_rows("describe listing_snapshots", small_dir)}
+    assert keys
+    assert {k: snake_name(k) for k in keys if snake_name(k) not in columns} == {}
