@@ -125,6 +125,45 @@ def classify_lines(lines: pd.Series) -> pd.DataFrame:
 
 # --------------------------------------------------------------- payloads
 
+SCREEN_SCHEMA = StructType([
+    StructField("reason", StringType()),
+    StructField("root", StringType()),
+])
+
+
+def has_leaf(value) -> bool:
+    """True if flattening ``value`` gives at least one leaf (stops early)."""
+    if isinstance(value, dict):
+        return any(has_leaf(v) for v in value.values())
+    if isinstance(value, list):
+        return any(has_leaf(v) for v in value)
+    return True
+
+
+def screen_body(status, body) -> tuple[str | None, str | None]:
+    """(reason, root) as :func:`read_body` gives them, without flattening."""
+    if status != 200:
+        return "status", None
+    if body is None or body.strip() == "":
+        return "no_body", None
+    try:
+        value = parse_strict(body)
+    except ValueError:
+        return "bad_json", None
+    root = "object" if isinstance(value, dict) else "array" if isinstance(value, list) else "scalar"
+    return (None if has_leaf(value) else "no_leaves"), root
+
+
+def _clean(s, b):
+    return (None if pd.isna(s) else int(s)), (None if b is None or (isinstance(b, float) and pd.isna(b)) else b)
+
+
+@F.pandas_udf(SCREEN_SCHEMA)
+def screen_bodies(status: pd.Series, body: pd.Series) -> pd.DataFrame:
+    rows = [screen_body(*_clean(s, b)) for s, b in zip(status, body)]
+    return pd.DataFrame(rows, columns=["reason", "root"])
+
+
 BODY_SCHEMA = StructType([
     StructField("reason", StringType()),
     StructField("root", StringType()),
@@ -170,8 +209,5 @@ def read_body(status, body):
 
 @F.pandas_udf(BODY_SCHEMA)
 def read_bodies(status: pd.Series, body: pd.Series) -> pd.DataFrame:
-    rows = [
-        read_body(None if pd.isna(s) else int(s), None if b is None or (isinstance(b, float) and pd.isna(b)) else b)
-        for s, b in zip(status, body)
-    ]
+    rows = [read_body(*_clean(s, b)) for s, b in zip(status, body)]
     return pd.DataFrame(rows, columns=[f.name for f in BODY_SCHEMA.fields])

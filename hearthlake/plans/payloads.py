@@ -53,6 +53,13 @@ def read_responses(responses: DataFrame) -> DataFrame:
     return responses.withColumn("__b", J.read_bodies(F.col("status"), F.col("body")))
 
 
+def screen_responses(responses: DataFrame) -> DataFrame:
+    """Responses with ``__b`` = (reason, root) only: enough to list refusals
+    without building the flattened arrays."""
+    ship_package(responses.sparkSession)
+    return responses.withColumn("__b", J.screen_bodies(F.col("status"), F.col("body")))
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
@@ -211,7 +218,7 @@ def land_listing_payloads_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def rejected_responses_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejected_responses(_read(spark, data_dir))
+    return rejected_responses(screen_responses(read_table(spark, data_dir, API_RESPONSES)))
 
 
 def flatten_payloads_table(spark: SparkSession, data_dir: str) -> DataFrame:

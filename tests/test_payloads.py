@@ -209,3 +209,12 @@ def test_flatten_edge_cases(spark):
     landed = spark.read.text(f"{root}/records").collect()
     assert {r.fetch_date for r in landed} == {dt.date(2025, 1, 1)}
     assert len(landed) == 6
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_screening_agrees_with_full_reading(spark, scale):
+    d = sf_dir(scale)
+    responses = P.read_table(spark, d, "api_responses")
+    full = sorted(tuple(r) for r in P.rejected_responses(P.read_responses(responses)).collect())
+    quick = sorted(tuple(r) for r in P.rejected_responses(P.screen_responses(responses)).collect())
+    assert full == quick
