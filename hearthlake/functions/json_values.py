@@ -175,39 +175,64 @@ BODY_SCHEMA = StructType([
 ])
 
 
-def read_body(status, body):
+def read_body(status, body, fields: tuple[str, ...] | None = None):
     """Screen one response and flatten its body.
 
     ``reason`` is the first refusal that applies ('status', 'no_body',
     'bad_json', 'no_leaves') or None when accepted; ``root`` is the kind of
     the top-level value ('object', 'array' or 'scalar') when it parses.
+    ``fields`` limits which of the remaining outputs are built.
     """
+    names = [f.name for f in BODY_SCHEMA.fields]
+    wanted = set(names if fields is None else fields)
+    empty = tuple(None for _ in names)
     if status != 200:
-        return ("status", None, None, None, None, None, None)
+        return ("status",) + empty[1:]
     if body is None or body.strip() == "":
-        return ("no_body", None, None, None, None, None, None)
+        return ("no_body",) + empty[1:]
     try:
         value = parse_strict(body)
     except ValueError:
-        return ("bad_json", None, None, None, None, None, None)
+        return ("bad_json",) + empty[1:]
     root = "object" if isinstance(value, dict) else "array" if isinstance(value, list) else "scalar"
     flat = flatten(value)
-    paths = list(flat.keys())
     leaves = list(flat.values())
-    reason = None if flat else "no_leaves"
-    record = json.dumps(flat, ensure_ascii=False) if flat else None
-    return (
-        reason,
-        root,
-        record,
-        paths,
-        [json.dumps(v, ensure_ascii=False) for v in leaves],
-        [json_type(v) for v in leaves],
-        [leaf_text(v) for v in leaves],
-    )
-
-
-@F.pandas_udf(BODY_SCHEMA)
-def read_bodies(status: pd.Series, body: pd.Series) -> pd.DataFrame:
-    rows = [read_body(*_clean(s, b)) for s, b in zip(status, body)]
-    return pd.DataFrame(rows, columns=[f.name for f in BODY_SCHEMA.fields])
+    out = {
+        "reason": None if flat else "no_leaves",
+        "root": root,
+        "record": (json.dumps(flat, ensure_ascii=False) if flat else None) if "record" in wanted else None,
+        "paths": list(flat.keys()) if "paths" in wanted else None,
+        "values_json": [json.dumps(v, ensure_ascii=False) for v in leaves] if "values_json" in wanted else None,
+        "types": [json_type(v) for v in leaves] if "types" in wanted else None,
+        "texts": [leaf_text(v) for v in leaves] if "texts" in wanted else None,
+    }
+    return tuple(out[n] for n in names)
+
+
+_READERS: dict = {}
+
+
+def body_reader(fields: tuple[str, ...] | None = None):
+    """A vectorised UDF (status, body) -> struct of ``fields`` (all by
+    default); only the requested outputs are built and shipped."""
+    key = tuple(f.name for f in BODY_SCHEMA.fields) if fields is None else tuple(fields)
+    if key not in _READERS:
+        schema = StructType([f for f in BODY_SCHEMA.fields if f.name in key])
+        order = [f.name for f in schema.fields]
+
+        @F.pandas_udf(schema)
+        def read(status: pd.Series, body: pd.Series) -> pd.DataFrame:
+            names = [f.name for f in BODY_SCHEMA.fields]
+            rows = []
+            for s, b in zip(status, body):
+                full = dict(zip(names, read_body(*_clean(s, b), key)))
+                rows.append(tuple(full[n] for n in order))
+            return pd.DataFrame(rows, columns=order)
+
+        _READERS[key] = read
+    return _READERS[key]
+
+
+def read_bodies(status, body):
+    """Every output of :func:`read_body` for a status and a body column."""
+    return body_reader()(status, body)

@@ -47,10 +47,18 @@ IMAGE_MEMBERS = [
 ]
 
 
-def read_responses(responses: DataFrame) -> DataFrame:
-    """Responses with ``__b`` = the screened and flattened body."""
+def read_responses(responses: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Responses with ``__b`` = the screened and flattened body; ``fields``
+    limits the outputs built (reason and root are always there)."""
     ship_package(responses.sparkSession)
-    return responses.withColumn("__b", J.read_bodies(F.col("status"), F.col("body")))
+    if fields is not None:
+        fields = tuple(dict.fromkeys(("reason", "root", *fields)))
+    return responses.withColumn("__b", J.body_reader(fields)(F.col("status"), F.col("body")))
+
+
+# Outputs each kind of query reads.
+LEAF_TEXTS = ("paths", "texts", "types")
+LEAF_VALUES = ("paths", "values_json", "types")
 
 
 def screen_responses(responses: DataFrame) -> DataFrame:
@@ -188,7 +196,7 @@ def land_listing_payloads(spark: SparkSession, responses: DataFrame, landing_roo
     one folder per fetch date (a rerun replaces that date) and return the
     landed lines. Refused responses are written beside them, also per fetch
     date, with their reason."""
-    read = read_responses(responses).persist()
+    read = read_responses(responses, ("record",)).persist()
     try:
         records = landing_records(read)
         write_ndjson_days(records, f"{landing_root}/records", "record", "fetch_date")
@@ -204,8 +212,8 @@ def land_listing_payloads(spark: SparkSession, responses: DataFrame, landing_roo
 
 # ------------------------------------------------------- table entry points
 
-def _read(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_responses(read_table(spark, data_dir, API_RESPONSES))
+def _read(spark: SparkSession, data_dir: str, fields: tuple[str, ...] | None = None) -> DataFrame:
+    return read_responses(read_table(spark, data_dir, API_RESPONSES), fields)
 
 
 def land_listing_payloads_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +222,7 @@ def land_listing_payloads_table(spark: SparkSession, data_dir: str) -> DataFrame
     root = new_run_folder(spark, "landing")
     responses = read_table(spark, data_dir, API_RESPONSES)
     land_listing_payloads(spark, responses, root)
-    return landing_records(read_responses(responses))
+    return landing_records(read_responses(responses, ("record",)))
 
 
 def rejected_responses_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,20 +230,20 @@ def rejected_responses_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_payloads_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten_payloads(_read(spark, data_dir))
+    return flatten_payloads(_read(spark, data_dir, LEAF_VALUES))
 
 
 def payload_address_columns_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payload_address_columns(_read(spark, data_dir))
+    return payload_address_columns(_read(spark, data_dir, LEAF_TEXTS))
 
 
 def payload_address_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payload_address_line(_read(spark, data_dir))
+    return payload_address_line(_read(spark, data_dir, LEAF_TEXTS))
 
 
 def payload_rooms_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payload_rooms(_read(spark, data_dir))
+    return payload_rooms(_read(spark, data_dir, LEAF_TEXTS))
 
 
 def payload_images_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payload_images(_read(spark, data_dir))
+    return payload_images(_read(spark, data_dir, LEAF_TEXTS))
