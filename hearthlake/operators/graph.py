@@ -30,35 +30,36 @@ def star_edges(memberships: DataFrame, node: str = "node", group: str = "group")
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """(node, component) where component is the least node of its component.
 
-    Each round is one written table: the least label among a node and its
-    neighbours (the node's own label kept alongside as the old value), then
-    the label of that label; a flag records whether the label dropped, so
-    convergence is checked by reading the round's own output.
+    Every node carries a label, at first itself. In each round the label at
+    one end of an edge is sent to the node at the other end and to the node
+    which that end's label names, so that whole chains are hooked onto each
+    other at once; then each label is replaced by the label of its label.
+    The number of rounds grows with the logarithm of the longest chain. The
+    loop ends with the first round that changes nothing.
     """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct()
     both = materialize(both)
     labels = materialize(nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).distinct())
-    for _ in range(max_rounds):
-        own = labels.select("node", "label", F.col("label").alias("__own"))
-        sent = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("__own")
+    while True:
+        near = labels.select(F.col("node").alias("src"), F.col("label").alias("__sent"))
+        far = labels.select(F.col("node").alias("dst"), F.col("label").alias("__root"))
+        sent = both.join(near, "src").groupBy("dst").agg(F.min("__sent").alias("__sent")).join(far, "dst").select(
+            F.explode(F.array("dst", "__root")).alias("node"), F.col("__sent").alias("label"),
+            F.lit(None).cast(labels.schema["label"].dataType).alias("__own"),
         )
-        least = own.unionByName(sent).groupBy("node").agg(
+        own = labels.select("node", "label", F.col("label").alias("__own"))
+        least = materialize(own.unionByName(sent).groupBy("node").agg(
             F.min("label").alias("label"), F.min("__own").alias("__old")
-        )
+        ))
         hop = least.select(F.col("node").alias("__l"), F.col("label").alias("__ll"))
-        jumped = least.join(hop, least["label"] == hop["__l"], "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("__ll"), F.col("label"))).alias("label"),
-            "__old",
-        )
-        jumped = materialize(jumped.withColumn("__changed", F.col("label") < F.col("__old")).drop("__old"))
+        jumped = materialize(least.join(hop, least["label"] == hop["__l"], "left").select(
+            "node", F.least("label", F.coalesce("__ll", "label")).alias("label"), "__old",
+        ))
         labels = jumped.select("node", "label")
-        if jumped.where("__changed").limit(1).count() == 0:
+        if jumped.where("label < __old").limit(1).count() == 0:
             return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
