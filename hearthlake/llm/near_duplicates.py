@@ -116,15 +116,14 @@ def least_matches(threshold: float, tolerance: float = TOLERANCE) -> tuple[int,
     return tuple(out)
 
 
-def _buckets_to_pairs(members: DataFrame) -> DataFrame:
+def _buckets_to_pairs(texts: DataFrame) -> DataFrame:
     """Candidate pairs (a, b), a < b, of texts that share a band."""
     pairs = None
-    rows = members.select("text_id", "bands", F.posexplode("bands").alias("band", "bucket"))
+    rows = texts.select("text_id", F.posexplode("bands").alias("band", "bucket"))
     for deal in range(DEALS + 1):
-        rows = materialize(rows)
-        sizes = materialize(rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("text_id").alias("first")).where("size > 1"))
-        shared = rows.join(sizes, "bucket")
-        small = materialize(shared.where(F.col("size") <= SMALL_BUCKET).select("bucket", "text_id"))
+        sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("text_id").alias("first"))
+        shared = materialize(rows.join(materialize(sizes.where("size > 1")), "bucket"))
+        small = shared.where(F.col("size") <= SMALL_BUCKET).select("bucket", "text_id")
         large = shared.where(F.col("size") > SMALL_BUCKET)
         both = small.alias("x").join(small.alias("y"), "bucket").where("x.text_id < y.text_id").select(
             F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")
@@ -133,7 +132,9 @@ def _buckets_to_pairs(members: DataFrame) -> DataFrame:
         found = both.unionByName(stars)
         pairs = found if pairs is None else pairs.unionByName(found)
         following = F.element_at("bands", (F.pmod(F.col("band") + deal + 1, F.lit(BANDS)) + 1).cast("int"))
-        rows = large.select("text_id", "bands", "band", F.xxhash64("bucket", following).alias("bucket"))
+        rows = materialize(
+            large.join(texts.select("text_id", "bands"), "text_id").select("text_id", "band", F.xxhash64("bucket", following).alias("bucket"))
+        )
     return pairs.distinct()
 
 
@@ -171,7 +172,8 @@ def similar_texts(texts: DataFrame, contents: DataFrame, threshold: float) -> Da
         .where(may_reach("ma", "mb")).select("a", "b")
     )
     needed = kept.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    words = materialize(contents.join(needed, "text_id").select("text_id", sets("text").alias("set")))
+    # The ids grow with the corpus, so they are never broadcast to its texts.
+    words = materialize(contents.join(needed.hint("merge"), "text_id").select("text_id", sets("text").alias("set")))
     side = lambda name: words.select(F.col("text_id").alias(name), F.col("set").alias(f"s{name}"))
     return kept.join(side("b"), "b").join(side("a"), "a").where(jaccard("sa", "sb") >= threshold).select("a", "b").distinct()
 
