@@ -31,6 +31,8 @@ _NAMES = ("passw", "secret", "token", "api")
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 # Log-likelihood ratio per character above which a string counts as random.
 THRESHOLD = 0.5
+# Weight of the plain character shares beside the counted pairs.
+BACKOFF = 20.0
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -52,10 +54,13 @@ class RandomStrings:
 
     def __init__(self, pairs: dict[tuple[bool, str], int]):
         n = len(ALPHABET) + 1
-        counts = np.ones((2, n, n))
+        counts = np.zeros((2, n, n))
         for (secret, pair), seen in pairs.items():
             counts[int(secret), ALPHABET.find(pair[0]) + 1, ALPHABET.find(pair[1]) + 1] += seen
-        logs = np.log(counts / counts.sum(axis=2, keepdims=True))
+        # A character seldom seen after another one is judged by its share in all places.
+        share = counts.sum(axis=1, keepdims=True) + 0.5
+        share /= share.sum(axis=2, keepdims=True)
+        logs = np.log((counts + BACKOFF * share) / (counts.sum(axis=2, keepdims=True) + BACKOFF))
         self.ratio = logs[1] - logs[0]
         self.code = np.zeros(128, np.int64)
         self.code[[ord(c) for c in ALPHABET]] = np.arange(1, n)
