@@ -8,7 +8,7 @@ import statistics
 from collections import defaultdict
 
 import pytest
-from conftest import duckdb_rows, sf_dir
+from table_helpers import duckdb_rows, sf_dir
 
 from hearthlake.plans import analytics as A
 
@@ -95,3 +95,17 @@ def test_price_model_beats_postcode_median(spark, scale):
     base_err = statistics.median(abs(b - r.price) / r.price for b, r in zip(base, test))
     model_err = statistics.median(abs(preds[r.property_id] - r.price) / r.price for r in test)
     assert model_err <= 0.9 * base_err, (model_err, base_err)
+
+
+def test_components_of_long_chains(spark):
+    import random
+
+    from hearthlake.operators.graph import connected_components
+
+    # One chain in random order, one with its least node at the far end.
+    order = random.Random(3).sample(range(300), 300)
+    edges = list(zip(order, order[1:])) + [(i, i + 1) for i in range(1001, 1300)] + [(1300, 1000)]
+    nodes = spark.createDataFrame([(n,) for n in [*range(300), *range(1000, 1301), 5000]], "node int")
+    got = connected_components(nodes, spark.createDataFrame(edges, "src int, dst int"))
+    want = {n: 0 for n in range(300)} | {n: 1000 for n in range(1000, 1301)} | {5000: 5000}
+    assert {r.node: r.component for r in got.collect()} == want

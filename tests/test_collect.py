@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import duckdb_rows, sf_dir
+from table_helpers import duckdb_rows, sf_dir
 
 from hearthlake.plans import collect as C
 from hearthlake.sources.html import links_in_page
@@ -31,6 +31,11 @@ def test_nesting_scripts_and_entities():
     ]
 
 
+def test_an_impossible_href_is_passed_over():
+    html = '<div class="property-card"><div class="property-name"><a href="http://[x/">x</a><a href="/ok/">y</a></div></div>'
+    assert links_in_page(html, BASE) == ["https://www.homefinder.example/ok/"]
+
+
 def test_class_must_be_inside_card():
     html = '<div class="property-name property-card"><a href="/x/">x</a></div>'
     assert links_in_page(html, BASE) == []

@@ -61,7 +61,7 @@ def test_daily_run_stops_at_failed_stage(spark, tiny_dir):
 def test_every_landing_key_names_a_listing_column(small_dir):
     import json
 
-    from conftest import duckdb_rows
+    from table_helpers import duckdb_rows
 
     keys = set()
     for (line,) in duckdb_rows("select line from landing_lines", small_dir):

@@ -80,9 +80,25 @@ def test_rerun_of_loaded_batches_appends_nothing_new(spark, tiny_dir):
     raw = listing_snapshots(spark, tiny_dir)
     root = _fresh()
     first = sorted(tuple(r) for r in jobs.build_silver_incremental(spark, raw, root).collect())
+    before = {name: _table_rows(spark, root, name) for name in SV.TABLE_ORDER}
     again = sorted(tuple(r) for r in jobs.build_silver_incremental(spark, raw, root).collect())
     assert first == again
-    assert _table_rows(spark, root, "properties") == _table_rows(spark, root, "properties")
+    assert before == {name: _table_rows(spark, root, name) for name in SV.TABLE_ORDER}
+
+
+def test_rows_without_id_survive_a_rerun_of_the_first_batch(spark, tiny_dir):
+    raw = listing_snapshots(spark, tiny_dir)
+    first, second = sorted(r[0] for r in raw.select("ingested_at").distinct().collect())[:2]
+    # One row of each batch loses its id.
+    least = raw.groupBy("ingested_at").agg(F.min(SV.KEY).alias("__least"))
+    raw = raw.join(least, "ingested_at").withColumn(
+        SV.KEY, F.when(F.col(SV.KEY) != F.col("__least"), F.col(SV.KEY))
+    ).drop("__least")
+    root = _fresh()
+    for batch in (first, first, second, first, second):
+        jobs.build_silver_incremental(spark, raw.where(F.col("ingested_at") == batch), root)
+        nameless = jobs.read_silver(spark, root, "properties").where("id is null")
+        assert {r[0] for r in nameless.select(jobs.BATCH_ID).collect()} == {first}
 
 
 def test_warehouse_mart_equals_flagship_and_is_stable(spark, tiny_dir):

@@ -8,7 +8,7 @@ import tempfile
 from collections import defaultdict
 
 import pytest
-from conftest import duckdb_rows, sf_dir
+from table_helpers import duckdb_rows, sf_dir
 
 from hearthlake.plans import landing as L
 

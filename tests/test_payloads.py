@@ -8,8 +8,9 @@ import re
 import tempfile
 
 import pytest
-from conftest import duckdb_rows, sf_dir
+from table_helpers import duckdb_rows, sf_dir
 
+from hearthlake.functions import json_values as J
 from hearthlake.plans import payloads as P
 
 
@@ -218,3 +219,19 @@ def test_screening_agrees_with_full_reading(spark, scale):
     full = sorted(tuple(r) for r in P.rejected_responses(P.read_responses(responses)).collect())
     quick = sorted(tuple(r) for r in P.rejected_responses(P.screen_responses(responses)).collect())
     assert full == quick
+
+
+def test_single_bad_records_do_not_stop_a_batch(spark):
+    # Made-up bodies that no table or parser takes as they are.
+    bodies = {
+        1: '{"a": 1}', 2: '{"a":' * 200_000 + "1" + "}" * 200_000, 3: r'{"a": "\ud83d x", "\ud83d": 2}', 4: '{"a": 1e400}',
+        5: "[" * 500 + "7" + "]" * 500,
+    }
+    rows = spark.createDataFrame([(i, 200, b) for i, b in bodies.items()], "id int, status int, body string")
+    read = J.body_reader()
+    got = {r.id: r.p for r in rows.select("id", read("status", "body").alias("p")).collect()}
+    assert got[1].record == '{"a": 1}'
+    assert got[2].reason == "bad_json"
+    assert got[3].texts == ["? x", "2"] and json.loads(got[3].record) == {"a": "\ud83d x", "\ud83d": 2}
+    assert got[4].texts == ["1e400"] and json.loads(got[4].record) == {"a": "1e400"}
+    assert got[5].texts == ["7"]

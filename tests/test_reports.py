@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 
 import pytest
-from conftest import assert_same_rows, duckdb_rows, sf_dir
+from table_helpers import assert_same_rows, duckdb_rows, sf_dir
 
 from hearthlake.plans import reports as R
 from hearthlake.plans import reports_sql as S

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, sf_dir
+from table_helpers import assert_same_rows, sf_dir
 
 from hearthlake.plans import silver as SV
 from hearthlake.plans import silver_sql as S

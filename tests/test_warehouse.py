@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same_rows
+from table_helpers import assert_same_rows
 
 from hearthlake.plans import warehouse as W
 from hearthlake.plans import warehouse_sql as S
@@ -27,7 +27,7 @@ CASES = [
 @pytest.mark.parametrize("build,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_model_matches_sql(spark, build, sql, scale):
-    from conftest import sf_dir
+    from table_helpers import sf_dir
 
     d = sf_dir(scale)
     df = build(spark, d)
