@@ -13,6 +13,7 @@ writes — is done with Spark's own operators.
 from __future__ import annotations
 
 import json
+import math
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -28,13 +29,23 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
+def _number(text: str) -> float | str:
+    """A number beyond the range of doubles stays as its text."""
+    value = float(text)
+    return value if math.isfinite(value) else text
+
+
+_DECODER = json.JSONDecoder(parse_constant=_reject_constant, parse_float=_number)
 
 
 def parse_strict(text: str):
     """Parse ``text`` as exactly one JSON value (surrounding JSON white space
-    allowed); raises ValueError otherwise. NaN and Infinity are rejected."""
-    value, end = _DECODER.raw_decode(text, _skip_ws(text, 0))
+    allowed); raises ValueError otherwise. NaN and Infinity are rejected, and
+    so is a value nested deeper than the parser can follow."""
+    try:
+        value, end = _DECODER.raw_decode(text, _skip_ws(text, 0))
+    except RecursionError as exc:
+        raise ValueError("nested too deeply") from exc
     if _skip_ws(text, end) != len(text):
         raise ValueError("extra data after the JSON value")
     return value
@@ -52,7 +63,8 @@ def kind_of(value) -> str:
     if isinstance(value, bool):
         return BOOLEAN
     if isinstance(value, int):
-        return INTEGER
+        # An integer that no 64-bit column holds is stored as a double.
+        return INTEGER if -(2**63) <= value < 2**63 else FRACTION
     if isinstance(value, float):
         return FRACTION
     if isinstance(value, str):
@@ -66,27 +78,35 @@ def flatten(value) -> dict:
     scalar has path ``""``; a later leaf on the same path replaces an
     earlier one."""
     out: dict = {}
-
-    def walk(v, prefix):
-        if isinstance(v, dict):
-            for k, child in v.items():
-                walk(child, k if prefix is None else f"{prefix}.{k}")
-        elif isinstance(v, list):
-            for i, child in enumerate(v):
-                walk(child, str(i) if prefix is None else f"{prefix}.{i}")
+    todo = [(None, value)]
+    while todo:
+        prefix, v = todo.pop()
+        if isinstance(v, (dict, list)):
+            members = v.items() if isinstance(v, dict) else enumerate(v)
+            todo += reversed([(str(k) if prefix is None else f"{prefix}.{k}", child) for k, child in members])
         else:
             out["" if prefix is None else prefix] = v
-
-    walk(value, None)
     return out
 
 
+def storable(text: str) -> str:
+    """``text`` with a question mark for each half of a surrogate pair that
+    stands alone, which no table can store."""
+    return text.encode("utf-8", "replace").decode("utf-8")
+
+
+def to_json(value) -> str:
+    """JSON text; lone surrogates, which no table can store, are escaped."""
+    text = json.dumps(value, ensure_ascii=False)
+    return text if text.isascii() or storable(text) == text else json.dumps(value)
+
+
 def leaf_text(v) -> str | None:
     """A leaf as text: strings as they are, other scalars as JSON text."""
     if v is None:
         return None
     if isinstance(v, str):
-        return v
+        return storable(v)
     return json.dumps(v)
 
 
@@ -114,7 +134,7 @@ def classify_line(line: str | None) -> tuple[str, list | None, list | None]:
         return "bad", None, None
     if not isinstance(value, dict):
         return "bad", None, None
-    return "ok", list(value.keys()), [kind_of(v) for v in value.values()]
+    return "ok", [storable(k) for k in value], [kind_of(v) for v in value.values()]
 
 
 @F.pandas_udf(LINE_SCHEMA)
@@ -133,11 +153,13 @@ SCREEN_SCHEMA = StructType([
 
 def has_leaf(value) -> bool:
     """True if flattening ``value`` gives at least one leaf (stops early)."""
-    if isinstance(value, dict):
-        return any(has_leaf(v) for v in value.values())
-    if isinstance(value, list):
-        return any(has_leaf(v) for v in value)
-    return True
+    todo = [value]
+    while todo:
+        v = todo.pop()
+        if not isinstance(v, (dict, list)):
+            return True
+        todo += v.values() if isinstance(v, dict) else v
+    return False
 
 
 def screen_body(status, body) -> tuple[str | None, str | None]:
@@ -200,9 +222,9 @@ def read_body(status, body, fields: tuple[str, ...] | None = None):
     out = {
         "reason": None if flat else "no_leaves",
         "root": root,
-        "record": (json.dumps(flat, ensure_ascii=False) if flat else None) if "record" in wanted else None,
-        "paths": list(flat.keys()) if "paths" in wanted else None,
-        "values_json": [json.dumps(v, ensure_ascii=False) for v in leaves] if "values_json" in wanted else None,
+        "record": (to_json(flat) if flat else None) if "record" in wanted else None,
+        "paths": [storable(k) for k in flat] if "paths" in wanted else None,
+        "values_json": [to_json(v) for v in leaves] if "values_json" in wanted else None,
         "types": [json_type(v) for v in leaves] if "types" in wanted else None,
         "texts": [leaf_text(v) for v in leaves] if "texts" in wanted else None,
     }
@@ -231,8 +253,3 @@ def body_reader(fields: tuple[str, ...] | None = None):
 
         _READERS[key] = read
     return _READERS[key]
-
-
-def read_bodies(status, body):
-    """Every output of :func:`read_body` for a status and a body column."""
-    return body_reader()(status, body)

@@ -91,7 +91,8 @@ def asking_price_model(rows: DataFrame, reg: float = 0.01) -> DataFrame:
     from pyspark.ml.regression import LinearRegression
 
     data = model_rows(rows).withColumn("label", F.log("price"))
-    train = data.where(~F.col("is_test"))
+    # A price of 0 means that none was given.
+    train = data.where(~F.col("is_test") & (F.col("price") > 0))
     test = data.where(F.col("is_test"))
     filled = [f"{c}_filled" for c in NUMERIC_FEATURES]
     indexed = [f"{c}_idx" for c in CATEGORICAL_FEATURES]

@@ -23,7 +23,7 @@ from hearthlake.functions.names import snake_name
 from hearthlake.plans import collect, jobs, landing, payloads
 from hearthlake.plans import silver as SV
 from hearthlake.session import new_run_folder
-from hearthlake.sources.lake import read_evolving
+from hearthlake.sources.lake import read_evolving, read_if_exists
 from hearthlake.sources.tables import API_RESPONSES, INDEX_PAGES, LANDING_LINES, read_table
 
 log = logging.getLogger(__name__)
@@ -44,6 +44,23 @@ def raw_as_listing_rows(raw: DataFrame, ingested_at: str) -> DataFrame:
     return out
 
 
+RUN_SCHEMA = "run_ts string, finished boolean"
+
+
+def _note_run(spark: SparkSession, lake_root: str, run_ts: str, finished: bool) -> None:
+    note = spark.createDataFrame([(run_ts, finished)], RUN_SCHEMA)
+    note.coalesce(1).write.mode("append").parquet(f"{lake_root}/runs")
+
+
+def _unfinished_run(spark: SparkSession, lake_root: str) -> str | None:
+    """Load time of the earliest run that began but did not end."""
+    notes = read_if_exists(spark, f"{lake_root}/runs", schema=RUN_SCHEMA)
+    if notes is None:
+        return None
+    runs = notes.groupBy("run_ts").agg(F.max("finished").alias("finished"))
+    return runs.where("not finished").agg(F.min("run_ts")).first()[0]
+
+
 def daily_run(
     spark: SparkSession,
     pages: DataFrame,
@@ -52,8 +69,13 @@ def daily_run(
     lake_root: str,
     run_ts: str | None = None,
 ) -> DataFrame:
-    """Run the four stages; returns one report row per stage attempted."""
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).isoformat()
+    """Run the four stages; returns one report row per stage attempted.
+
+    A run that stopped before its end is taken up again under its own load
+    time, so that what it wrote already is replaced and not doubled.
+    """
+    run_ts = run_ts or _unfinished_run(spark, lake_root) or dt.datetime.now(dt.timezone.utc).isoformat()
+    _note_run(spark, lake_root, run_ts, finished=False)
     report: list[tuple] = []
 
     def stage(name, fn):
@@ -61,7 +83,7 @@ def daily_run(
             rows, detail = fn()
         except Exception as exc:
             log.exception("stage %s failed", name)
-            report.append((name, "failed", 0, f"{type(exc).__name__}: {exc}"[:500]))
+            report.append((name, "failed", 0, f"{type(exc).__name__}: {exc}"))
             return False
         report.append((name, "ok", rows, detail))
         return True
@@ -92,6 +114,8 @@ def daily_run(
     for name, fn in [("collect", do_collect), ("land", do_land), ("load_raw", do_load), ("silver", do_silver)]:
         if not stage(name, fn):
             break
+    else:
+        _note_run(spark, lake_root, run_ts, finished=True)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

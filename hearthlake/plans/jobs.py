@@ -79,7 +79,7 @@ def build_silver_incremental(
             .select(F.col("id").alias(SV.KEY))
             .distinct()
         )
-        kept = SV.first_batch_rows(raw, seen)
+        kept = SV.first_batch_rows(raw, seen, props.agg(F.min(BATCH_ID)).first()[0])
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
 
     def write(name: str) -> list:

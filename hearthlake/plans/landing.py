@@ -26,6 +26,8 @@ from hearthlake.sources.lake import read_evolving, write_partitions
 from hearthlake.sources.tables import LANDING_LINES, read_table
 
 DAY = "load_date"
+# White space of any kind around a line's object.
+OUTER_BLANKS = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
 def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -212,7 +214,7 @@ def ingest_raw_batches(spark: SparkSession, lines: DataFrame, raw_path: str) ->
             if any(stored.get(n) not in (None, t) for n, t in types.items()):
                 _widen_stored_days(spark, existing, days, types, raw_path)
             rows = c.where(F.col("__p.status") == "ok").join(F.broadcast(days), DAY, "left_semi")
-            parsed = rows.select(F.from_json("line", schema).alias("__r"), DAY)
+            parsed = rows.select(F.from_json(F.regexp_replace("line", OUTER_BLANKS, ""), schema).alias("__r"), DAY)
             table = parsed.select(*[F.col("__r")[f.name].alias(f.name) for f in schema.fields], DAY)
             write_partitions(table, raw_path, [DAY])
     finally:

@@ -83,12 +83,15 @@ REQUIRED_COLUMNS = [
 ]
 
 
-def first_batch_rows(rows: DataFrame, seen_ids: DataFrame | None = None) -> DataFrame:
+def first_batch_rows(
+    rows: DataFrame, seen_ids: DataFrame | None = None, stored_since: str | None = None
+) -> DataFrame:
     """Rows that belong to their listing's first batch.
 
-    Without ``seen_ids`` (a first load) rows with a null listing id are kept
-    only from the earliest batch. With ``seen_ids`` (ids already loaded by
-    other batches) those ids are removed first and null ids are never kept.
+    ``seen_ids`` are ids that other batches have loaded already; their rows
+    are removed first. Rows with a null listing id are kept only from the
+    earliest batch of all: the least one in ``rows``, unless
+    ``stored_since``, the earliest batch stored so far, lies before it.
 
     The first batch per id is a partial aggregation, and the rows are matched
     to it by a semi join on (id, batch), so a listing that is seen very often
@@ -99,10 +102,10 @@ def first_batch_rows(rows: DataFrame, seen_ids: DataFrame | None = None) -> Data
         keyed = keyed.join(seen_ids.select(F.col(KEY)), KEY, "left_anti")
     firsts = keyed.groupBy(KEY).agg(F.min(BATCH).alias(BATCH))
     kept = keyed.join(firsts, [KEY, BATCH], "left_semi")
-    if seen_ids is not None:
-        return kept
-    first_batch = rows.select(F.min(BATCH)).scalar()
-    nulls = rows.where(F.col(KEY).isNull() & (F.col(BATCH) == first_batch))
+    earliest = rows.select(F.min(BATCH)).scalar()
+    nulls = rows.where(F.col(KEY).isNull() & (F.col(BATCH) == earliest))
+    if stored_since is not None:
+        nulls = nulls.where(F.col(BATCH) <= stored_since)
     return kept.unionByName(nulls)
 
 

@@ -71,7 +71,10 @@ class _LinkFinder(HTMLParser):
         if tag == "a" and self._qualifies():
             href = first.get("href")
             if href:
-                self.links.append(urljoin(self.base_url, href))
+                try:
+                    self.links.append(urljoin(self.base_url, href))
+                except ValueError:  # not a URL, such as http://[x/
+                    pass
         if tag not in VOID:
             self.stack.append((tag, set((first.get("class") or "").split())))
 
