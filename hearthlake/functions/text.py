@@ -126,8 +126,11 @@ def surrogate_key(*cols: Column | str) -> Column:
 
 def calendar_date(c: Column | str) -> Column:
     """The calendar date written at the start of a timestamp text, its offset
-    ignored. Text that is not such a date fails the job (ANSI cast)."""
-    return _col(c).cast("date")
+    ignored. Text that does not start with a full date fails the job."""
+    text = _col(c).cast("string")
+    full = text.isNull() | text.rlike(r"(?s)^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([T\s].*)?$")
+    wrong = F.raise_error(F.concat(F.lit("not a calendar date: "), text)).cast("date")
+    return F.when(full, text.cast("date")).otherwise(wrong)
 
 
 def link_to_json_url(link: Column | str, site: str, data_folder: str = "page-data",

@@ -112,15 +112,7 @@ def build_silver_incremental_table(spark: SparkSession, data_dir: str) -> DataFr
 
 # --------------------------------------------------------------- warehouse
 
-STAGING_VIEWS = {
-    "stg_room_items": "rooms",
-    "stg_image_items": "images",
-    "stg_agent_dim": "agents",
-    "stg_location_dim": "locations",
-    "stg_energy_metrics": "energy",
-}
-
-MART_TABLE = "mart_postcode_price_analysis"
+MART_TABLE = "postcode_avg_price"
 
 
 def build_warehouse(
@@ -133,8 +125,9 @@ def build_warehouse(
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Publish the warehouse models and rebuild the mart.
 
-    Staged properties carry ``snapshot_date`` = their load date; the staged
-    room view carries the run's date (``run_date``, default today in UTC).
+    Staging views are ``staged_listings``, whose ``snapshot_date`` is the load
+    date, and ``silver_<table>`` for each silver table; that of the rooms
+    carries the run's date (``run_date``, default today in UTC).
     Returns the mart table and each data test's offending rows, written in
     full under ``warehouse_root/checks`` (an empty table is a pass).
     """
@@ -142,25 +135,25 @@ def build_warehouse(
 
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     staged = W.stage_properties(raw)
-    staged.createOrReplaceTempView("stg_property_flat")
+    staged.createOrReplaceTempView("staged_listings")
     silver = {}
-    for view, table in STAGING_VIEWS.items():
+    for table in SV.TABLE_ORDER:
         df = read_silver(spark, silver_root, table)
         if df is None:
             raise FileNotFoundError(f"silver table {table} is missing under {silver_root}")
         silver[table] = df
-        if view == "stg_room_items":
+        if table == "rooms":
             df = df.withColumn("snapshot_date", F.lit(run_date).cast("date"))
-        df.createOrReplaceTempView(view)
+        df.createOrReplaceTempView(f"silver_{table}")
 
     base = W.property_base(staged)
     history = W.price_history(staged)
     models = {
-        "int_property_base": base,
-        "int_property_snapshot": history,
-        "int_room_items": SV.room_sizes(silver["rooms"]),
-        "int_agent_dim": SV.agent_dim(silver["agents"]),
-        "int_location_dim": SV.location_dim(silver["locations"]),
+        "property_base": base,
+        "price_history": history,
+        "room_sizes": SV.room_sizes(silver["rooms"]),
+        "agent_dim": SV.agent_dim(silver["agents"]),
+        "location_dim": SV.location_dim(silver["locations"]),
     }
     for name, df in models.items():
         df.createOrReplaceTempView(name)
@@ -170,8 +163,12 @@ def build_warehouse(
     )
     location = f"{warehouse_root.rstrip('/')}/{mart_table}/{uuid.uuid4().hex}"
     mart.write.mode("overwrite").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {mart_table}")
-    spark.sql(f"CREATE TABLE {mart_table} USING parquet LOCATION '{location}'")
+    # Pointing the table at the new files leaves no moment without a mart.
+    if spark.catalog.tableExists(mart_table):
+        spark.sql(f"ALTER TABLE {mart_table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(mart_table)
+    else:
+        spark.sql(f"CREATE TABLE {mart_table} USING parquet LOCATION '{location}'")
     spark.sql(f"ANALYZE TABLE {mart_table} COMPUTE STATISTICS")
 
     checks = {

@@ -272,25 +272,17 @@ def changed_listing_rows(rows: DataFrame) -> DataFrame:
     listing's nearest earlier batch; every state of its first batch counts.
 
     This is the option that lets price changes reach silver. States are
-    reduced per (id, batch) by aggregation, then each batch is paired with
-    the id's previous batch through a window over batches only.
+    reduced per (id, batch) by aggregation; windows over an id's states then
+    number its batches and look for the same state in the one before.
     """
     from pyspark.sql import Window
 
     state = ["prop_price", "prop_status", "prop_price_qualifier"]
     keyed = rows.where(F.col(KEY).isNotNull())
     states = keyed.groupBy(KEY, BATCH, *state).agg(F.min("load_date").alias("load_date"))
-    batches = keyed.select(KEY, BATCH).distinct()
-    w = Window.partitionBy(KEY).orderBy(BATCH)
-    prev = batches.withColumn("__prev", F.lag(BATCH).over(w))
-    current = states.join(prev, [KEY, BATCH])
-    earlier = states.select(
-        F.col(KEY).alias("__k"), F.col(BATCH).alias("__b"), *[F.col(s).alias(f"__{s}") for s in state]
-    )
-    cond = (current[KEY] == earlier["__k"]) & (current["__prev"] == earlier["__b"])
-    for s in state:
-        cond = cond & current[s].eqNullSafe(earlier[f"__{s}"])
-    new_states = current.join(earlier, cond, "left_anti")
+    numbered = states.withColumn("__n", F.dense_rank().over(Window.partitionBy(KEY).orderBy(BATCH)))
+    last = F.lag("__n").over(Window.partitionBy(KEY, *state).orderBy("__n"))
+    new_states = numbered.withColumn("__last", last).where("__last is null or __last < __n - 1")
     return new_states.select(
         F.col(KEY).alias("property_id"),
         BATCH,

@@ -139,17 +139,19 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if loc is None else spark.read.parquet(loc)
 
 
-def publish_snapshot(
-    spark: SparkSession, df: DataFrame, root: str, sort_by: Sequence[str] = (), tag=None
-) -> str:
-    """Write ``df`` to a new snapshot folder under ``root`` and point readers
-    at it. Earlier snapshots stay in place, so a reader that already resolved
-    the old location keeps a consistent view."""
-    import json
-
+def write_snapshot(df: DataFrame, root: str, sort_by: Sequence[str] = ()) -> str:
+    """Write ``df`` to a new snapshot folder under ``root``, not yet seen by readers."""
     loc = f"{root.rstrip('/')}/snapshots/{uuid.uuid4().hex}"
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     out.write.mode("errorifexists").parquet(loc)
+    return loc
+
+
+def publish_snapshot(spark: SparkSession, loc: str, root: str, tag=None) -> None:
+    """Point readers at the snapshot written to ``loc``. Earlier snapshots
+    stay in place, so a reader that already resolved the old location keeps a
+    consistent view."""
+    import json
+
     pointer = json.dumps({"location": loc, "tag": tag})
     spark.createDataFrame([(pointer,)], "value string").coalesce(1).write.mode("overwrite").text(_pointer(root))
-    return loc

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from table_helpers import duckdb_rows, sf_dir
 
 from hearthlake.plans import collect as C
@@ -36,6 +37,38 @@ def test_an_impossible_href_is_passed_over():
     assert links_in_page(html, BASE) == ["https://www.homefinder.example/ok/"]
 
 
+# Made-up fragments and the links that an HTML5 parser's tree gives.
+CARD, NAME = '<div class="property-card">', '<div class="property-name">'
+
+
+@pytest.mark.parametrize("html,links", [
+    # An open <li> ends at the next one.
+    ('<ul><li class="property-card"><p class="property-name"><a href="/in">x</a><li><p class="property-name"><a href="/out">y</a></ul>', ["/in"]),
+    # ... but not at one in a list of its own.
+    ('<ul><li class="property-card"><ul><li class="property-name"><a href="/in">x</a></ul></ul>', ["/in"]),
+    # </span> does not close a block opened inside the span.
+    (f'<span>{CARD}{NAME}</span><a href="/in">x</a>', ["/in"]),
+    # A stray </div> inside a table cell stays in the cell.
+    (f'{CARD}{NAME}<table><tr><td></div></div><a href="/in">x</a></table></div></div><a href="/out">y</a>', ["/in"]),
+    ('<table><tr class="property-card"><td class="property-name"><a href="/in">x</a><td><a href="/out">y</a></table>', ["/in"]),
+    # Any heading's end tag closes the open heading.
+    (f'{CARD}<h2 class="property-name"><a href="/in">x</a></h3><a href="/out">y</a>', ["/in"]),
+    # Formatting goes on behind its container, and stops at its end tag.
+    (f'{CARD}<p><b class="property-name"></p><a href="/in">x</a></b><a href="/out">y</a>', ["/in"]),
+    (f'{CARD}{NAME}<textarea><a href="/text">x</a></textarea><title><a href="/text">x</a></title><a href="/in">y</a>', ["/in"]),
+    # A second <a> ends the first, not the blocks opened in it.
+    (f'<a href="/out">{CARD}{NAME}<a href="/in">x</a>', ["/in"]),
+    (f'{CARD}{NAME}<a href="/in?">x</a><a href="/in#">y</a>', ["/in?", "/in#"]),
+])
+def test_tags_missing_or_out_of_place(html, links):
+    assert links_in_page(html, BASE) == ["https://www.homefinder.example" + link for link in links]
+
+
+def test_references_without_a_path_keep_the_page():
+    html = f'{CARD}{NAME}<a href="?b">x</a><a href="#c">y</a><a href="d/../e?f=/../g">z</a>'
+    assert links_in_page(html, BASE + "?a#z") == [BASE + "?b", BASE + "?a#c", BASE + "e?f=/../g"]
+
+
 def test_class_must_be_inside_card():
     html = '<div class="property-name property-card"><a href="/x/">x</a></div>'
     assert links_in_page(html, BASE) == []

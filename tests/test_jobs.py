@@ -109,9 +109,14 @@ def test_warehouse_mart_equals_flagship_and_is_stable(spark, tiny_dir):
     want = sorted(W.postcode_avg_price_table(spark, tiny_dir).collect(), key=str)
     assert sorted(mart.collect(), key=str) == want
     assert [r.missing_column for r in checks["check_base_columns"].collect()] == ["property_id"]
-    for view in ["stg_property_flat", "stg_room_items", "int_property_base", "int_room_items",
-                 "int_agent_dim", "int_location_dim", "int_property_snapshot"]:
+    for view in ["staged_listings", *(f"silver_{name}" for name in SV.TABLE_ORDER)]:
         assert spark.catalog.tableExists(view)
+    alone = {
+        "property_base": W.property_base_table, "price_history": W.price_history_table, "room_sizes": SV.room_sizes_table,
+        "agent_dim": SV.agent_dim_table, "location_dim": SV.location_dim_table,
+    }
+    for model, build in alone.items():
+        assert spark.table(model).count() == build(spark, tiny_dir).count(), model
     stats = spark.sql("DESCRIBE TABLE EXTENDED test_mart").where("col_name = 'Statistics'").collect()
     assert stats
     mart2, _ = jobs.build_warehouse(spark, raw, f"{root}/silver", f"{root}/marts", "test_mart")
