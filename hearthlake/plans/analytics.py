@@ -50,28 +50,33 @@ def similar_descriptions(rows: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 # ------------------------------------------------------------ price model
 
-NUMERIC_FEATURES = ["prop_bedroom", "prop_bathroom", "prop_floorarea_min"]
-# Categories with a small, bounded vocabulary (areas and building types);
-# missing or empty values form their own category.
-CATEGORICAL_FEATURES = ["area", "building_type"]
+BER_RATING = "prop_extras_extras_field_p_ber_rating"
+SIZES = ["prop_bedroom", "prop_bathroom", "prop_floorarea_min"]
+NUMERIC_FEATURES = [*SIZES, "energy_class"]
+# A region's price level counts the overall mean as so many more listings.
+PRIOR_LISTINGS = 1
 UNKNOWN = "unknown"
 
 
-def _category(c: str) -> F.Column:
-    return F.when(F.coalesce(F.col(c), F.lit("")) == "", F.lit(UNKNOWN)).otherwise(F.col(c))
+def region(postcode: F.Column) -> F.Column:
+    """What neighbouring postcodes share: the routing key of a full code
+    (``D04 X2Y3`` gives ``D04``), else the name without a leading ``Co.``."""
+    name = F.regexp_replace(F.upper(postcode), r"^CO\.? ", "")
+    return F.regexp_replace(name, r"^([A-Z][0-9][0-9W]) [A-Z0-9]{4}$", "$1")
 
 
 def model_rows(rows: DataFrame) -> DataFrame:
     """Latest priced row per listing with its features and its split: ids
     whose MD5 ends in 0 or 1 are held out for testing."""
     priced = rows.where(F.col(KEY).isNotNull() & F.col("prop_price").isNotNull())
-    payload = NUMERIC_FEATURES + ["prop_area", "prop_building_0", "page_display_address", "prop_price"]
+    payload = SIZES + ["prop_building_0", BER_RATING, "page_display_address", "prop_price"]
     latest = top_per_key(priced, [KEY], ["ingested_at", "load_date"], payload)
     return latest.select(
         F.col(KEY).alias("property_id"),
-        *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
-        _category("prop_area").alias("area"),
-        _category("prop_building_0").alias("building_type"),
+        *[F.col(c).cast("double").alias(c) for c in SIZES],
+        F.when(F.coalesce("prop_building_0", F.lit("")) == "", UNKNOWN).otherwise(F.col("prop_building_0")).alias("building_type"),
+        # Ratings run from A1 to G; the letter gives the class.
+        F.when(F.upper(BER_RATING).rlike("^[A-G]"), F.ascii(F.upper(BER_RATING))).cast("double").alias("energy_class"),
         F.coalesce(T.postcode_from_address("page_display_address"), F.lit("")).alias("postcode"),
         F.col("prop_price").cast("double").alias("price"),
         F.substring(F.md5(F.col(KEY)), -1, 1).isin("0", "1").alias("is_test"),
@@ -79,29 +84,37 @@ def model_rows(rows: DataFrame) -> DataFrame:
 
 
 def asking_price_model(rows: DataFrame, reg: float = 0.01) -> DataFrame:
-    """Ridge regression of log price on rooms, floor area, area and building
-    type, fitted on the training ids and applied to the held-out ids.
-
-    Missing numbers take the training median; unseen categories share one
-    extra slot. The fit is Spark ML's distributed least squares, so its cost
-    grows with rows, not with a driver-side copy of the data.
+    """Ridge regression of log price on rooms, floor area, building type,
+    energy class and the price level around the postcode, fitted on the training ids
+    and applied to the held-out ids.
+
+    The level is the mean log price of the region's other training listings,
+    so that the number of regions has no bound. Missing numbers
+    take the training median; unseen categories share one extra slot. The fit
+    is Spark ML's distributed least squares, so its cost grows with rows, not
+    with a driver-side copy of the data.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    data = model_rows(rows).withColumn("label", F.log("price"))
+    data = model_rows(rows).withColumn("label", F.log("price")).withColumn("region", region(F.col("postcode")))
     # A price of 0 means that none was given.
-    train = data.where(~F.col("is_test") & (F.col("price") > 0))
-    test = data.where(F.col("is_test"))
+    learned = ~F.col("is_test") & (F.col("price") > 0)
+    overall = data.where(learned).agg(F.avg("label")).first()[0]
+    regions = data.where(learned).groupBy("region").agg(F.sum("label").alias("logs"), F.count("label").alias("listings"))
+    own = F.when(learned, F.col("label")).otherwise(0.0)
+    others = F.coalesce("listings", F.lit(0)) - learned.cast("int")
+    level = (F.coalesce("logs", F.lit(0.0)) - own + PRIOR_LISTINGS * F.lit(overall)) / (others + PRIOR_LISTINGS)
+    data = data.join(regions, "region", "left").withColumn("region_level", level)
+    train = data.where(learned)
+    test = data.where("is_test")
     filled = [f"{c}_filled" for c in NUMERIC_FEATURES]
-    indexed = [f"{c}_idx" for c in CATEGORICAL_FEATURES]
-    encoded = [f"{c}_vec" for c in CATEGORICAL_FEATURES]
     stages = [
         Imputer(inputCols=NUMERIC_FEATURES, outputCols=filled, strategy="median"),
-        *[StringIndexer(inputCol=c, outputCol=i, handleInvalid="keep") for c, i in zip(CATEGORICAL_FEATURES, indexed)],
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=filled + encoded, outputCol="features"),
+        StringIndexer(inputCol="building_type", outputCol="building_index", handleInvalid="keep"),
+        OneHotEncoder(inputCol="building_index", outputCol="building", handleInvalid="keep"),
+        VectorAssembler(inputCols=[*filled, "building", "region_level"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0),
     ]
     model = Pipeline(stages=stages).fit(train)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
 from hearthlake.functions import json_values as J
-from hearthlake.session import new_run_folder, ship_package
-from hearthlake.sources.lake import read_evolving, write_partitions
+from hearthlake.session import materialize, new_run_folder, ship_package
+from hearthlake.sources.lake import read_evolving, read_if_exists, write_partitions
 from hearthlake.sources.tables import LANDING_LINES, read_table
 
 DAY = "load_date"
@@ -182,56 +182,90 @@ def plan_days(day_stats: list, day_keys: list, stored: dict[str, str]):
     return report, loaded, types
 
 
+def _column_names(keys: set[str], named: dict[str, str]) -> dict[str, str]:
+    """Column of every key: its own name, with ``_`` appended while another
+    column has that name but for case."""
+    names = dict(named)
+    taken = {DAY, *(column.lower() for column in names.values())}
+    for key in sorted(keys - names.keys()):
+        column = key
+        while column.lower() in taken:
+            column += "_"
+        names[key] = column
+        taken.add(column.lower())
+    return names
+
+
+def _typed_keys(types: DataFrame | None, days: set) -> tuple[dict[str, str], dict[str, str]]:
+    """(type, column) of every key that days other than ``days`` have stored."""
+    if types is None:
+        return {}, {}
+    others = types.where(~F.col(DAY).isin(*days)) if days else types
+    merged = others.groupBy("key").agg(F.min("column").alias("column"), F.collect_set("type").alias("types"))
+    rows = merged.collect()
+    return {r.key: "double" if len(r.types) > 1 else r.types[0] for r in rows}, {r.key: r.column for r in rows}
+
+
 def ingest_raw_batches(spark: SparkSession, lines: DataFrame, raw_path: str) -> DataFrame:
     """Load every landing day into the raw table at ``raw_path`` (partitioned
-    by load date, growing its schema) and return one outcome row per day."""
-    c = classify(lines).persist()
-    try:
-        stats = c.groupBy(DAY).agg(
-            F.sum((F.col("__p.status") != "blank").cast("bigint")).alias("lines"),
-            F.sum((F.col("__p.status") == "bad").cast("bigint")).alias("bad"),
-        ).collect()
-        m = c.where(F.col("__p.status") == "ok").select(
-            DAY, F.inline(F.arrays_zip(F.col("__p.keys").alias("key"), F.col("__p.kinds").alias("kind")))
-        )
-        kinds = m.groupBy(DAY, "key").agg(F.collect_set("kind").alias("k"))
-        coarse = F.array_distinct(F.transform(F.array_remove(F.col("k"), J.NULL), coarse_kind))
-        day_keys = kinds.select(
-            DAY, "key", spark_type_of(F.col("k")).alias("t"), (F.size(coarse) > 1).alias("mixed")
-        ).collect()
+    by load date, growing its schema) and return one outcome row per day.
+
+    Two tables are kept beside it: ``<raw_path>_types`` has the column and the
+    type of each key that a loaded day holds, ``<raw_path>_bad_lines`` the text
+    of the lines for which a day was last rejected. A day that is loaded again
+    is checked against the types of the other days, not its own old ones. Keys
+    that differ only by case get columns of their own, the later ones with
+    ``_`` appended.
+    """
+    c = materialize(classify(lines).select("line_id", DAY, "line", "__p"))
+    stats = c.groupBy(DAY).agg(
+        F.sum((F.col("__p.status") != "blank").cast("bigint")).alias("lines"),
+        F.sum((F.col("__p.status") == "bad").cast("bigint")).alias("bad"),
+    ).collect()
+    if any(r.bad for r in stats):
+        write_partitions(c.where("__p.status = 'bad'").select("line_id", "line", DAY), f"{raw_path}_bad_lines", [DAY])
+    kinds = members(c).groupBy(DAY, "key").agg(F.collect_set("kind").alias("k"))
+    coarse = F.array_distinct(F.transform(F.array_remove(F.col("k"), J.NULL), coarse_kind))
+    day_keys = kinds.select(DAY, "key", spark_type_of(F.col("k")).alias("t"), (F.size(coarse) > 1).alias("mixed")).collect()
+
+    stored_types = read_if_exists(spark, f"{raw_path}_types", f"key string, column string, type string, {DAY} date")
+    # Days that may be replaced; one that is not loaded keeps its old rows, so
+    # its old types count as well.
+    replaced = {r[DAY] for r in stats if r.lines and not r.bad}
+    while True:
+        before, named = _typed_keys(stored_types, replaced)
+        report, loaded, types = plan_days([tuple(r) for r in stats], [tuple(r) for r in day_keys], before)
+        if replaced <= set(loaded) or stored_types is None:
+            break
+        replaced &= set(loaded)
+    if loaded:
+        columns = _column_names(set(types), _typed_keys(stored_types, set())[1] | named)
+        days = spark.createDataFrame([(d,) for d in loaded], f"{DAY} date")
         existing = read_evolving(spark, raw_path)
-        report, loaded, types = plan_days(
-            [(r[0], r[1], r[2]) for r in stats],
-            [tuple(r) for r in day_keys],
-            _stored_types(existing.schema if existing is not None else None),
-        )
-        if loaded:
-            schema = Ty.StructType(
-                [Ty.StructField(n, SPARK_TYPES[t], True) for n, t in sorted(types.items())]
-            )
-            days = spark.createDataFrame([(d,) for d in loaded], f"{DAY} date")
-            stored = _stored_types(existing.schema if existing is not None else None)
-            if any(stored.get(n) not in (None, t) for n, t in types.items()):
-                _widen_stored_days(spark, existing, days, types, raw_path)
-            rows = c.where(F.col("__p.status") == "ok").join(F.broadcast(days), DAY, "left_semi")
-            parsed = rows.select(F.from_json(F.regexp_replace("line", OUTER_BLANKS, ""), schema).alias("__r"), DAY)
-            table = parsed.select(*[F.col("__r")[f.name].alias(f.name) for f in schema.fields], DAY)
-            write_partitions(table, raw_path, [DAY])
-    finally:
-        c.unpersist()
+        held = _stored_types(existing.schema if existing is not None else None)
+        final = {columns[key]: t for key, t in types.items()}
+        if any(held.get(column, t) != t for column, t in final.items()):
+            _widen_stored_days(spark, existing, days, held | final, raw_path)
+        # Types go first, so that no stored row is without them after a stop.
+        own = [(key, columns[key], t, day) for day, key, t, _ in day_keys if t != "void" and day in set(loaded)]
+        if own:
+            write_partitions(spark.createDataFrame(own, f"key string, column string, type string, {DAY} date"), f"{raw_path}_types", [DAY])
+        schema = Ty.StructType([Ty.StructField(key, SPARK_TYPES[t], True) for key, t in sorted(types.items())])
+        rows = c.where("__p.status = 'ok'").join(F.broadcast(days), DAY, "left_semi")
+        parsed = rows.select(F.from_json(F.regexp_replace("line", OUTER_BLANKS, ""), schema).alias("__r"), F.col(DAY).alias("__day"))
+        table = parsed.select("__r.*", "__day").toDF(*[columns[key] for key in schema.names], DAY)
+        write_partitions(table, raw_path, [DAY])
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 def _widen_stored_days(spark: SparkSession, existing: DataFrame, days: DataFrame, types: dict, raw_path: str):
-    """Rewrite already stored days whose columns were widened (bigint to
-    double) so that every file of the raw table has one type per column.
+    """Rewrite already stored days whose columns changed type (bigint to
+    double, or any type where they hold nothing) so that every file of the raw table has one type per column.
 
     Happens only when a new day widens a column; the rows are first copied
     to the shared folder because a table cannot be overwritten while it is
     read.
     """
-    from hearthlake.session import materialize
-
     keep = existing.join(F.broadcast(days), DAY, "left_anti")
     cast = keep.select(
         *[F.col(f"`{f.name}`").cast(SPARK_TYPES[types.get(f.name, "string")]).alias(f.name)

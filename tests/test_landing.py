@@ -244,3 +244,35 @@ def test_new_keys_become_columns_across_runs(spark):
     L.ingest_raw_batches(spark, spark.createDataFrame([(2, dt.date(2025, 1, 2), '{"a": 2, "b": true}')], schema), raw)
     table = spark.read.option("mergeSchema", "true").parquet(raw)
     assert sorted((r.load_date.day, r.a, r.b) for r in table.collect()) == [(1, 1, None), (2, 2, True)]
+
+
+def _load(spark, raw, *lines):
+    days = [(i, dt.date(2025, 1, day), line) for i, (day, line) in enumerate(lines)]
+    report = L.ingest_raw_batches(spark, spark.createDataFrame(days, "line_id bigint, load_date date, line string"), raw)
+    return {r.load_date.day: r.status for r in report.collect()}
+
+
+def test_keys_that_differ_by_case_have_columns_of_their_own(spark):
+    raw = tempfile.mkdtemp(prefix="raw-test-") + "/raw"
+    assert _load(spark, raw, (1, '{"Url": "a", "url": 1, "load_date": "x"}')) == {1: "loaded"}
+    assert _load(spark, raw, (2, '{"url": 2}')) == {2: "loaded"}
+    got = L.read_evolving(spark, raw).orderBy("load_date").select("Url", "url_", "load_date_").collect()
+    assert [tuple(r) for r in got] == [("a", 1, "x"), (None, 2, None)]
+
+
+def test_a_day_loaded_again_is_not_held_to_its_own_old_types(spark):
+    raw = tempfile.mkdtemp(prefix="raw-test-") + "/raw"
+    assert _load(spark, raw, (1, '{"a": 1, "b": 1}'), (2, '{"b": 2}')) == {1: "loaded", 2: "loaded"}
+    assert _load(spark, raw, (1, '{"a": "x", "b": 3}')) == {1: "loaded"}
+    # Day 2 still holds b as a number, so day 1 keeps what it has.
+    assert _load(spark, raw, (1, '{"a": 5, "b": "y"}')) == {1: "conflict"}
+    assert _load(spark, raw, (3, '{"a": 5}')) == {3: "conflict"}
+    got = L.read_evolving(spark, raw).orderBy("load_date").select("a", "b").collect()
+    assert [tuple(r) for r in got] == [("x", 3), (None, 2)]
+
+
+def test_bad_lines_keep_their_text(spark):
+    raw = tempfile.mkdtemp(prefix="raw-test-") + "/raw"
+    assert _load(spark, raw, (1, '{"a": 1}'), (1, '{"a": '), (2, "\u00a0{\"a\": 99999999999999999999}\u00a0")) == {1: "rejected", 2: "loaded"}
+    assert [tuple(r) for r in spark.read.parquet(raw + "_bad_lines").select("line_id", "line").collect()] == [(1, '{"a": ')]
+    assert [r.a for r in L.read_evolving(spark, raw).collect()] == [1e20]
