@@ -12,11 +12,13 @@ shingles reaches the threshold. The join goes through these steps:
 4. The exact similarity of the remaining pairs decides.
 5. Linked texts form classes (connected components).
 
-A band shared by many texts, such as those around one popular passage, would
-give pairs by the square of its size. Every member of such a bucket is paired
-with the bucket's first text, and the bucket is dealt anew by the next band,
-where only really similar texts stay together; small buckets give all pairs.
-Work is thus proportional to the number of texts.
+A band shared by many texts, such as the edited copies of one original or texts
+around one popular passage, would give pairs by the square of its size. Every
+member of such a bucket is paired with the bucket's first text, and the bucket
+is dealt anew by the next band, where only really similar texts stay together;
+small buckets give all pairs. The member that proves most similar to those first
+texts, which is the original where there is one, is then paired with all others
+of its buckets. Work is thus proportional to the number of texts.
 """
 
 from __future__ import annotations
@@ -116,9 +118,10 @@ def least_matches(threshold: float, tolerance: float = TOLERANCE) -> tuple[int,
     return tuple(out)
 
 
-def _buckets_to_pairs(texts: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b), a < b, of texts that share a band."""
-    pairs = None
+def _buckets_to_pairs(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs (a, b), a < b, of texts that share a band, and the rows
+    (bucket, text_id) of the large buckets."""
+    pairs = crowds = None
     rows = texts.select("text_id", F.posexplode("bands").alias("band", "bucket"))
     for deal in range(DEALS + 1):
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("text_id").alias("first"))
@@ -131,11 +134,23 @@ def _buckets_to_pairs(texts: DataFrame) -> DataFrame:
         stars = large.where("text_id <> first").select(F.col("first").alias("a"), F.col("text_id").alias("b"))
         found = both.unionByName(stars)
         pairs = found if pairs is None else pairs.unionByName(found)
+        crowd = large.select("bucket", "text_id")
+        crowds = crowd if crowds is None else crowds.unionByName(crowd)
         following = F.element_at("bands", (F.pmod(F.col("band") + deal + 1, F.lit(BANDS)) + 1).cast("int"))
         rows = materialize(
             large.join(texts.select("text_id", "bands"), "text_id").select("text_id", "band", F.xxhash64("bucket", following).alias("bucket"))
         )
-    return pairs.distinct()
+    return pairs.distinct(), crowds
+
+
+def _pairs_with_centres(crowds: DataFrame, compared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each large bucket's central text with its other texts:
+    the one whose similarities to the first texts it met add up to most."""
+    support = compared.groupBy(F.col("b").alias("text_id")).agg(F.sum("alike").alias("support"))
+    ranked = crowds.join(support, "text_id")
+    centres = ranked.groupBy("bucket").agg(F.max(F.struct("support", "text_id")).alias("top")).select("bucket", F.col("top.text_id").alias("centre"))
+    others = crowds.join(centres, "bucket").where("text_id <> centre")
+    return others.select(F.least("text_id", "centre").alias("a"), F.greatest("text_id", "centre").alias("b")).distinct()
 
 
 def similar_texts(texts: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
@@ -143,18 +158,19 @@ def similar_texts(texts: DataFrame, contents: DataFrame, threshold: float) -> Da
     ``contents`` (text_id, text) has their words."""
     limits = least_matches(threshold)
 
-    @F.pandas_udf("boolean")
-    def may_reach(one: pd.Series, other: pd.Series) -> pd.Series:
+    @F.pandas_udf("alike double, kept boolean")
+    def compare(one: pd.Series, other: pd.Series) -> pd.DataFrame:
         a = np.frombuffer(b"".join(one), np.uint8).reshape(-1, HASHES)
         b = np.frombuffer(b"".join(other), np.uint8).reshape(-1, HASHES)
-        alive, equal = np.arange(len(a)), np.zeros(len(a), int)
+        alive, equal, steps = np.arange(len(a)), np.zeros(len(a)), np.zeros(len(a))
         for step, least in enumerate(limits):
             part = slice(step * STEP, (step + 1) * STEP)
-            equal = equal + (a[alive, part] == b[alive, part]).sum(axis=1)
-            alive, equal = alive[equal >= least], equal[equal >= least]
-        keep = np.zeros(len(a), bool)
-        keep[alive] = True
-        return pd.Series(keep)
+            equal[alive] += (a[alive, part] == b[alive, part]).sum(axis=1)
+            steps[alive] += 1
+            alive = alive[equal[alive] >= least]
+        kept = np.zeros(len(a), bool)
+        kept[alive] = True
+        return pd.DataFrame({"alike": equal / np.maximum(steps * STEP, 1), "kept": kept})
 
     @F.pandas_udf("array<bigint>")
     def sets(column: pd.Series) -> pd.Series:
@@ -165,17 +181,22 @@ def similar_texts(texts: DataFrame, contents: DataFrame, threshold: float) -> Da
         shared = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(one, other)]
         return pd.Series([n / (len(a) + len(b) - n) for n, a, b in zip(shared, one, other)], dtype=float)
 
-    side = lambda name: texts.select(F.col("text_id").alias(name), F.col("minhashes").alias(f"m{name}"), F.col("shingles").alias(f"n{name}"))
+    signed = lambda name: texts.select(F.col("text_id").alias(name), F.col("minhashes").alias(f"m{name}"), F.col("shingles").alias(f"n{name}"))
     close_sizes = F.least("na", "nb") >= threshold * F.greatest("na", "nb")
-    kept = materialize(
-        _buckets_to_pairs(texts).join(side("a"), "a").join(side("b"), "b").where(close_sizes)
-        .where(may_reach("ma", "mb")).select("a", "b")
-    )
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        close = pairs.join(signed("a"), "a").join(signed("b"), "b").where(close_sizes)
+        return materialize(close.select("a", "b", compare("ma", "mb").alias("c")).select("a", "b", "c.*"))
+
+    pairs, crowds = _buckets_to_pairs(texts)
+    first = compared(pairs)
+    central = compared(_pairs_with_centres(crowds, first))
+    kept = materialize(first.unionByName(central).where("kept").select("a", "b").distinct())
     needed = kept.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
     # The ids grow with the corpus, so they are never broadcast to its texts.
     words = materialize(contents.join(needed.hint("merge"), "text_id").select("text_id", sets("text").alias("set")))
     side = lambda name: words.select(F.col("text_id").alias(name), F.col("set").alias(f"s{name}"))
-    return kept.join(side("b"), "b").join(side("a"), "a").where(jaccard("sa", "sb") >= threshold).select("a", "b").distinct()
+    return kept.join(side("b"), "b").join(side("a"), "a").where(jaccard("sa", "sb") >= threshold).select("a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
