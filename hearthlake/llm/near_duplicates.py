@@ -204,7 +204,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     ``class_id`` is the least id of the document's class. ``n_links`` counts
     the other texts found similar to it, ``n_copies`` the further documents
-    with its own shingle set. Documents without words (null, empty, blank)
+    with its own shingle set. Where more than SMALL_BUCKET texts share a band,
+    links between two texts that are not central to it can go unseen, so there
+    ``n_links`` is a lower bound. Documents without words (null, empty, blank)
     have no copies and each form a class alone. Rows that repeat an id share
     one class. Rows without an id are left out, since no class can name them.
     """
