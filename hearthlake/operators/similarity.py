@@ -4,16 +4,17 @@ Texts with the same shingle set are first collapsed to one entry, so copied
 text costs one signature. Each distinct set gets a MinHash signature of
 ``bands * rows`` values computed with Spark's hash function as compiled
 column expressions (no Python). Sets whose signatures agree on a whole
-band become candidates; candidates are kept only if their exact Jaccard
-similarity, computed from the shingle arrays, reaches the threshold. With
-15 bands of 4 rows a pair at similarity 0.8 is a candidate with probability
-1 - (1 - 0.8**4)**15, about 0.9996, a pair at 0.5 with about 0.62 and one at
-0.3 with about 0.11; false candidates only cost an exact check.
+band become candidates, unless their sizes alone rule the threshold out;
+candidates are kept only if their exact Jaccard similarity, computed from the
+shingle arrays, reaches the threshold. With 25 bands of 6 rows a pair at
+similarity 0.8 is a candidate with probability 1 - (1 - 0.8**6)**25, about
+0.9995, a pair at 0.5 with about 0.33 and one at 0.3 with about 0.02; false
+candidates only cost an exact check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.text import WS_CLASS
@@ -25,29 +26,13 @@ def word_shingles(docs: DataFrame, id_col: str, text_col: str, k: int = 5) -> Da
     text (lower-cased, split at white space); a text of fewer than ``k``
     words is one shingle.
 
-    Words become rows with their position and each run is read with ``lead``
-    over a window of one text, so the work is compiled expressions; the
-    per-text set is bounded by the text's own length.
+    Each set is built inside its text's own row, so no word is shuffled.
     """
-    words = docs.select(
-        F.col(id_col).alias("__id"),
-        F.posexplode(F.filter(F.split(F.lower(text_col), rf"(?U){WS_CLASS}+"), lambda w: w != "")).alias(
-            "__pos", "__w"
-        ),
-    )
-    w = Window.partitionBy("__id").orderBy("__pos")
-    nxt = [F.lead("__w", i).over(w) for i in range(1, k)]
-    runs = words.select(
-        "__id", "__pos", F.concat_ws(" ", "__w", *nxt).alias("__run"), nxt[-1].isNotNull().alias("__full"),
-    )
-    full = runs.where("__full").select("__id", F.col("__run").alias("__sh"))
-    short = runs.where("__pos = 0").select("__id", F.col("__run").alias("__short"))
-    sets = full.groupBy("__id").agg(F.array_sort(F.collect_set("__sh")).alias("sh"))
-    out = short.join(sets, "__id", "left").select(
-        F.col("__id").alias(id_col), F.coalesce(F.col("sh"), F.array(F.col("__short"))).alias("sh")
-    )
-    empty = docs.join(out.select(id_col), id_col, "left_anti").select(id_col, F.array(F.lit("")).alias("sh"))
-    return out.unionByName(empty)
+    words = F.filter(F.split(F.lower(text_col), rf"(?U){WS_CLASS}+"), lambda w: w != "")
+    split = docs.select(id_col, F.coalesce(words, F.array().cast("array<string>")).alias("__w"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("__w") - k + 1, F.lit(1)))
+    runs = F.transform(starts, lambda i: F.array_join(F.slice("__w", i, k), " "))
+    return split.select(id_col, F.array_sort(F.array_distinct(runs)).alias("sh"))
 
 
 def minhash_signatures(sets: DataFrame, id_col: str, shingles_col: str, num_hashes: int) -> DataFrame:
@@ -74,8 +59,8 @@ def similar_pairs(
     text_col: str,
     threshold: float = 0.8,
     k: int = 5,
-    bands: int = 15,
-    rows: int = 4,
+    bands: int = 25,
+    rows: int = 6,
 ) -> DataFrame:
     """Pairs (id_a < id_b) of documents whose shingle sets have Jaccard
     similarity of at least ``threshold``, with the exact similarity.
@@ -88,8 +73,8 @@ def similar_pairs(
     members = sets.select("set_id", "id")
     distinct = materialize(sets.select("set_id", "sh").dropDuplicates(["set_id"]))
     sig = minhash_signatures(distinct, "set_id", "sh", bands * rows)
-    buckets = sig.select(
-        "set_id",
+    buckets = sig.join(distinct.select("set_id", F.size("sh").alias("n")), "set_id").select(
+        "set_id", "n",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda j: F.hash(F.slice("sig", j * rows + 1, rows)))
         ).alias("band", "bucket"),
@@ -97,7 +82,8 @@ def similar_pairs(
     a, b = buckets.alias("a"), buckets.alias("b")
     cand = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
-        .where(F.col("a.set_id") < F.col("b.set_id"))
+        .where("a.set_id < b.set_id")
+        .where(F.least("a.n", "b.n") >= threshold * F.greatest("a.n", "b.n"))
         .select(F.col("a.set_id").alias("sa"), F.col("b.set_id").alias("sb"))
         .distinct()
     )

@@ -4,8 +4,7 @@ Each response body is parsed once (see
 :mod:`hearthlake.functions.json_values`) into parallel arrays of dotted
 paths, JSON values, JSON types and texts. The queries below work on those
 arrays with Spark's own functions: a path-to-text map gives the address
-columns per row without any shuffle, and rooms and images are a regex split
-of the paths plus one aggregation per (response, element).
+columns, rooms and images of each row without any shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hearthlake.functions import json_values as J
 from hearthlake.functions import text as T
-from hearthlake.session import new_run_folder, ship_package
+from hearthlake.session import materialize, new_run_folder, ship_package
 from hearthlake.sources.lake import write_ndjson_days, write_partitions
 from hearthlake.sources.tables import API_RESPONSES, read_table
 
@@ -74,10 +73,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def rejected_responses(read: DataFrame) -> DataFrame:
-    """Responses the landing job refuses, with the first reason that applies."""
+def rejected_responses(read: DataFrame, *more: Column) -> DataFrame:
+    """Responses the landing job refuses, with the first reason that applies
+    and the columns ``more``."""
     return read.where(F.col("__b.reason").isNotNull()).select(
-        "response_id", "url", "status", F.col("__b.reason").alias("reason")
+        "response_id", "url", "status", F.col("__b.reason").alias("reason"), *more
     )
 
 
@@ -147,67 +147,62 @@ def payload_address_line(read: DataFrame) -> DataFrame:
 
 
 def _elements(
-    read: DataFrame, array_name: str, members: list[tuple[str, str]], index_name: str,
-    integral_as_digits: bool = False,
+    read: DataFrame, array_name: str, members: list[tuple[str, str]], index_name: str, digits: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per (response, element) of ``DATA.<array_name>`` that has a
-    non-null listed member; members are pivoted to columns as text (other
-    scalars as JSON text, or integral numbers as plain digits)."""
+    non-null listed member; members become columns as text (other scalars as
+    JSON text, integral numbers of the columns ``digits`` as plain digits).
+
+    A response's elements are put together inside its own row, so nothing is
+    shuffled.
+    """
+    prefix = f"{DATA}.{array_name}."
     names = "|".join(re.escape(m) for _, m in members)
-    pattern = rf"^{re.escape(DATA)}\.{re.escape(array_name)}\.([0-9]+)\.({names})$"
-    obj = _objects(read).select(
-        "response_id",
-        _member(f"{DATA}._id").alias("property_id"),
-        F.inline(F.arrays_zip(
-            F.col("__b.paths").alias("p"), F.col("__b.texts").alias("t"), F.col("__b.types").alias("k")
-        )),
+    pattern = rf"^{re.escape(prefix)}([0-9]+)\.({names})$"
+    places = F.array_distinct(
+        F.transform(F.filter("__b.paths", lambda p: p.rlike(pattern)), lambda p: F.regexp_extract(p, pattern, 1))
     )
-    leaves = obj.where(F.col("p").rlike(pattern)).select(
-        "response_id", "property_id",
-        F.regexp_extract("p", pattern, 1).cast("bigint").alias(index_name),
-        F.regexp_extract("p", pattern, 2).alias("member"),
-        F.when((F.col("k") == "number") & F.col("t").rlike(r"^-?[0-9]+\.0+$"),
-               F.regexp_replace("t", r"\.0+$", "")).otherwise(F.col("t")).alias("t")
-        if integral_as_digits else F.col("t"),
+
+    def member(place: Column, out: str, name: str) -> Column:
+        path = F.concat(F.lit(prefix), place, F.lit(f".{name}"))
+        text = F.try_element_at(F.col("__m"), path)
+        if out in digits:
+            kind = F.get("__b.types", (F.array_position("__b.paths", path) - 1).cast("int"))
+            whole = (kind == "number") & text.rlike(r"^-?[0-9]+\.0+$")
+            text = F.when(whole, F.regexp_replace(text, r"\.0+$", "")).otherwise(text)
+        return text.alias(out)
+
+    elements = F.transform(
+        places, lambda i: F.struct(i.cast("bigint").alias(index_name), *[member(i, out, name) for out, name in members])
     )
-    aggs = [F.max(F.when(F.col("member") == m, F.col("t"))).alias(out) for out, m in members]
-    rows = leaves.groupBy("response_id", "property_id", index_name).agg(*aggs)
-    any_value = None
-    for out, _ in members:
-        present = F.col(out).isNotNull()
-        any_value = present if any_value is None else (any_value | present)
-    return rows.where(any_value)
+    rows = _objects(read).select("response_id", _member(f"{DATA}._id").alias("property_id"), F.inline(elements))
+    return rows.where(F.coalesce(*[out for out, _ in members]).isNotNull())
 
 
 def payload_rooms(read: DataFrame) -> DataFrame:
     """One row per room element of each nested payload."""
-    r = _elements(read, "room_details", ROOM_MEMBERS, "room_index")
-    return r.select("response_id", "property_id", "room_index", *[o for o, _ in ROOM_MEMBERS])
+    return _elements(read, "room_details", ROOM_MEMBERS, "room_index")
 
 
 def payload_images(read: DataFrame) -> DataFrame:
     """One row per image element with the nine listed members."""
-    r = _elements(read, "images", IMAGE_MEMBERS, "image_index", integral_as_digits=True)
-    return r.select("response_id", "property_id", "image_index", *[o for o, _ in IMAGE_MEMBERS])
+    return _elements(read, "images", IMAGE_MEMBERS, "image_index", digits=("image_order",))
 
 
 def land_listing_payloads(spark: SparkSession, responses: DataFrame, landing_root: str) -> DataFrame:
     """Screen and flatten responses, write the accepted records as NDJSON in
-    one folder per fetch date (a rerun replaces that date) and return the
-    landed lines. Refused responses are written beside them, also per fetch
-    date, with their reason."""
-    read = read_responses(responses, ("record",)).persist()
-    try:
-        records = landing_records(read)
-        write_ndjson_days(records, f"{landing_root}/records", "record", "fetch_date")
-        refused = rejected_responses(read).join(
-            read.select("response_id", utc_date("fetched_at").alias("fetch_date")), "response_id"
-        )
-        write_partitions(refused, f"{landing_root}/rejected", ["fetch_date"])
-    finally:
-        read.unpersist()
-    landed = spark.read.text(f"{landing_root}/records").select(F.col("value").alias("record"), "fetch_date")
-    return landed
+    one folder per fetch date (a rerun replaces that date) and return them as
+    (response_id, fetch_date, url, record). Refused responses are written
+    beside them, also per fetch date, with their reason.
+
+    Bodies are parsed once, into a table that all three results read.
+    """
+    read = materialize(read_responses(responses, ("record",)).select("response_id", "url", "status", "fetched_at", "__b"))
+    records = landing_records(read)
+    write_ndjson_days(records, f"{landing_root}/records", "record", "fetch_date")
+    refused = rejected_responses(read, utc_date("fetched_at").alias("fetch_date"))
+    write_partitions(refused, f"{landing_root}/rejected", ["fetch_date"])
+    return records
 
 
 # ------------------------------------------------------- table entry points
@@ -219,10 +214,7 @@ def _read(spark: SparkSession, data_dir: str, fields: tuple[str, ...] | None = N
 def land_listing_payloads_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every accepted response under a fresh landing folder; returns
     (response_id, fetch_date, url, record) for the landed lines."""
-    root = new_run_folder(spark, "landing")
-    responses = read_table(spark, data_dir, API_RESPONSES)
-    land_listing_payloads(spark, responses, root)
-    return landing_records(read_responses(responses, ("record",)))
+    return land_listing_payloads(spark, read_table(spark, data_dir, API_RESPONSES), new_run_folder(spark, "landing"))
 
 
 def rejected_responses_table(spark: SparkSession, data_dir: str) -> DataFrame:
