@@ -91,7 +91,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     later = windows.join(firsts, ["fingerprint", "window"]).where(place > F.col("origin"))
     runs = materialize(later.groupBy("__id", "__copy").agg(F.collect_set(F.struct("first", "last")).alias("__runs")))
     runs = runs.select(F.col("__id").alias("__of"), F.col("__copy").alias("__of_copy"), "__runs")
-    joined = keyed.join(runs, F.col("__id").eqNullSafe(F.col("__of")) & (F.col("__copy") == F.col("__of_copy")), "left")
+    # The runs grow with the corpus, so they are never broadcast to its texts.
+    joined = keyed.join(runs.hint("merge"), F.col("__id").eqNullSafe(F.col("__of")) & (F.col("__copy") == F.col("__of_copy")), "left")
     hit = F.col("__runs").isNotNull()
     joined = joined.withColumn("__cut", F.pandas_udf(_cut, "text: string, cut: int")(F.when(hit, F.col(text_col)), F.col("__runs")))
     return joined.withColumns({
