@@ -12,13 +12,11 @@ shingles reaches the threshold. The join goes through these steps:
 4. The exact similarity of the remaining pairs decides.
 5. Linked texts form classes (connected components).
 
-A band shared by many texts, such as the edited copies of one original or texts
-around one popular passage, would give pairs by the square of its size. Every
-member of such a bucket is paired with the bucket's first text, and the bucket
-is dealt anew by the next band, where only really similar texts stay together;
-small buckets give all pairs. The member that proves most similar to those first
-texts, which is the original where there is one, is then paired with all others
-of its buckets. Work is thus proportional to the number of texts.
+A band shared by many texts, such as the edited copies of one original, would
+give pairs by the square of its size. Texts joined by such bands form a crowd,
+in which every two texts of similar size are compared exactly: blocks of the
+crowd meet in one task each, which counts the shared shingles of all pairs by a
+matrix product. It returns links per text and a spanning forest, not the pairs.
 """
 
 from __future__ import annotations
@@ -31,17 +29,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.llm.bytes_np import encoded_slices, mix, word_hashes
-from hearthlake.operators.graph import connected_components
+from hearthlake.operators.graph import connected_components, star_edges
 from hearthlake.session import materialize, ship_package
 
 WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 40, 8
 HASHES = BANDS * ROWS
-# Buckets up to this size give all their pairs.
+# Buckets up to this size give their pairs as rows; larger ones make crowds.
 SMALL_BUCKET = 16
-# How often a larger bucket is dealt anew by a further band.
-DEALS = 3
+# Most texts, and about the most shingles, in a block of a crowd.
+BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 2_000_000
+# Shingles in one step of the matrix product.
+COLUMNS = 2048
 # Pruning: MinHash values compared at a time, and the least posterior
 # probability of reaching the threshold with which a pair goes on.
 STEP, TOLERANCE = 32, 1e-4
@@ -119,58 +119,125 @@ def least_matches(threshold: float, tolerance: float = TOLERANCE) -> tuple[int,
 
 
 def _buckets_to_pairs(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Candidate pairs (a, b), a < b, of texts that share a band, and the rows
-    (bucket, text_id) of the large buckets."""
-    pairs = crowds = None
-    rows = texts.select("text_id", F.posexplode("bands").alias("band", "bucket"))
-    for deal in range(DEALS + 1):
-        sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("text_id").alias("first"))
-        shared = materialize(rows.join(materialize(sizes.where("size > 1")), "bucket"))
-        small = shared.where(F.col("size") <= SMALL_BUCKET).select("bucket", "text_id")
-        large = shared.where(F.col("size") > SMALL_BUCKET)
-        both = small.alias("x").join(small.alias("y"), "bucket").where("x.text_id < y.text_id").select(
-            F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")
-        )
-        stars = large.where("text_id <> first").select(F.col("first").alias("a"), F.col("text_id").alias("b"))
-        found = both.unionByName(stars)
-        pairs = found if pairs is None else pairs.unionByName(found)
-        crowd = large.select("bucket", "text_id")
-        crowds = crowd if crowds is None else crowds.unionByName(crowd)
-        following = F.element_at("bands", (F.pmod(F.col("band") + deal + 1, F.lit(BANDS)) + 1).cast("int"))
-        rows = materialize(
-            large.join(texts.select("text_id", "bands"), "text_id").select("text_id", "band", F.xxhash64("bucket", following).alias("bucket"))
-        )
-    return pairs.distinct(), crowds
-
-
-def _pairs_with_centres(crowds: DataFrame, compared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each large bucket's central text with its other texts:
-    the one whose similarities to the first texts it met add up to most."""
-    support = compared.groupBy(F.col("b").alias("text_id")).agg(F.sum("alike").alias("support"))
-    ranked = crowds.join(support, "text_id")
-    centres = ranked.groupBy("bucket").agg(F.max(F.struct("support", "text_id")).alias("top")).select("bucket", F.col("top.text_id").alias("centre"))
-    others = crowds.join(centres, "bucket").where("text_id <> centre")
-    return others.select(F.least("text_id", "centre").alias("a"), F.greatest("text_id", "centre").alias("b")).distinct()
-
-
-def similar_texts(texts: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
-    """Verified links (a, b) between the rows of ``texts``, one per shingle set;
-    ``contents`` (text_id, text) has their words."""
+    """Texts that share a band: candidate pairs (a, b), a < b, and the crowds
+    (text_id, crowd) of those in large buckets. No pair lies within a crowd."""
+    rows = texts.select("text_id", F.explode("bands").alias("bucket"))
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"))
+    shared = materialize(rows.join(materialize(sizes.where("size > 1")), "bucket"))
+    large = shared.where(F.col("size") > SMALL_BUCKET)
+    crowds = materialize(connected_components(large.select("text_id").distinct(), star_edges(large, "text_id", "bucket"), "text_id")
+                         .withColumnRenamed("component", "crowd"))
+    small = shared.where(F.col("size") <= SMALL_BUCKET).join(crowds, "text_id", "left")
+    pairs = small.alias("x").join(small.alias("y"), "bucket").where("x.text_id < y.text_id and not (x.crowd <=> y.crowd and x.crowd is not null)")
+    return pairs.select(F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")).distinct(), crowds
+
+
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left has in common with each on the right."""
+    one, other = np.concatenate(left), np.concatenate(right)
+    common = np.intersect1d(one, other)
+    out = np.zeros((len(left), len(right)), np.float64)
+    if not len(common):
+        return out
+
+    def places(values: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        column = np.searchsorted(common, values)
+        column[column == len(common)] = 0
+        hit = np.flatnonzero(common[column] == values)
+        hit = hit[np.argsort(column[hit], kind="stable")]
+        return column[hit], np.repeat(np.arange(len(sets)), [len(s) for s in sets])[hit]
+
+    sides = [(len(sets), *places(values, sets)) for values, sets in ((one, left), (other, right))]
+    for start in range(0, len(common), COLUMNS):
+        dense = []
+        for n, column, row in sides:
+            part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+            matrix = np.zeros((n, min(COLUMNS, len(common) - start)), np.float32)
+            matrix[row[part], column[part] - start] = 1
+            dense.append(matrix)
+        out += dense[0] @ dense[1].T
+    return out
+
+
+def _forest(linked: np.ndarray) -> np.ndarray:
+    """For each node of a symmetric link matrix, the first node of its component."""
+    root = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        reached = np.array([start]) if root[start] < 0 else np.zeros(0, int)
+        while len(reached):
+            root[reached] = start
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (root < 0))
+    return root
+
+
+def _links_in_crowds(crowds: DataFrame, texts: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """(text_id, root, n): links of each text found where two blocks of its crowd
+    meet, and a text that these links lead to."""
+    # Sets whose sizes differ by more than the threshold allows are never
+    # similar, so only texts of the same or the next size level meet.
+    level = F.floor(F.log(F.col("shingles")) / float(np.log(1.001 / threshold))).cast("int")
+    sized = crowds.join(texts.select("text_id", "shingles"), "text_id").withColumn("level", level)
+    blocks = sized.groupBy("crowd", "level").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"), F.count("*").alias("size")
+    )
+    members = materialize(
+        sized.join(blocks, ["crowd", "level"]).select("text_id", "crowd", "level", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int").alias("block"))
+    )
+    places = materialize(blocks.select("crowd", "level", "size", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+    x, y = places.alias("x"), places.alias("y")
+    alone = "x.level = y.level and x.block = y.block"
+    meetings = x.join(y, F.expr("x.crowd = y.crowd and (x.level = y.level and x.block <= y.block or x.level + 1 = y.level)")).where(f"not ({alone} and x.size = 1)")
+    meetings = meetings.select(
+        F.col("x.crowd").alias("crowd"), F.struct("x.level", "x.block", F.col("y.level").alias("level2"), F.col("y.block").alias("block2")).alias("meeting"),
+        F.explode(F.when(F.expr(alone), F.array(F.struct("x.level", "x.block", F.lit(0).alias("side")))).otherwise(
+            F.array(F.struct("x.level", "x.block", F.lit(0).alias("side")), F.struct("y.level", "y.block", F.lit(1).alias("side"))))).alias("p"),
+    ).select("crowd", F.xxhash64("crowd", "meeting").alias("meeting"), "p.*")
+
+    @F.pandas_udf("binary")
+    def packed(column: pd.Series) -> pd.Series:
+        return pd.Series([s.tobytes() for s in shingle_sets(column)], dtype=object)
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["side", "text_id"])
+        ids, side = part["text_id"].to_numpy(), part["side"].to_numpy()
+        sets = [np.frombuffer(s, np.uint64) for s in part["set"]]
+        sizes, cut = np.array([len(s) for s in sets], float), int((side == 0).sum())
+        inner = cut == len(sets)
+        left, right = slice(0, cut), slice(0 if inner else cut, None)
+        if not cut or not len(sets[right]):
+            return pd.DataFrame({"text_id": ids[:0], "root": ids[:0], "n": np.zeros(0, np.int64)})
+        both = shared_counts(sets[left], sets[right])
+        similar = both / (sizes[left, None] + sizes[None, right] - both) >= threshold
+        similar &= ids[left, None] != ids[None, right]
+        linked = np.zeros((len(sets),) * 2, bool)
+        linked[left, right] = similar
+        linked[right, left] = similar.T
+        n = linked.sum(axis=1)
+        some = np.flatnonzero(n)
+        return pd.DataFrame({"text_id": ids[some], "root": ids[some][_forest(linked[np.ix_(some, some)])], "n": n[some]})
+
+    words = materialize(contents.join(members.hint("merge"), "text_id").select("text_id", "crowd", "level", "block", packed("text").alias("set")).distinct())
+    kind = texts.schema["text_id"].dataType.simpleString()
+    met = words.join(meetings, ["crowd", "level", "block"]).select("crowd", "meeting", "side", "text_id", "set")
+    return materialize(met.groupBy("crowd", "meeting").applyInPandas(compare, f"text_id {kind}, root {kind}, n bigint"))
+
+
+def _links_of_pairs(pairs: DataFrame, texts: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """Those of the candidate pairs (a, b) that reach the threshold."""
     limits = least_matches(threshold)
 
-    @F.pandas_udf("alike double, kept boolean")
-    def compare(one: pd.Series, other: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("boolean")
+    def promising(one: pd.Series, other: pd.Series) -> pd.Series:
         a = np.frombuffer(b"".join(one), np.uint8).reshape(-1, HASHES)
         b = np.frombuffer(b"".join(other), np.uint8).reshape(-1, HASHES)
-        alive, equal, steps = np.arange(len(a)), np.zeros(len(a)), np.zeros(len(a))
+        alive, equal = np.arange(len(a)), np.zeros(len(a))
         for step, least in enumerate(limits):
             part = slice(step * STEP, (step + 1) * STEP)
             equal[alive] += (a[alive, part] == b[alive, part]).sum(axis=1)
-            steps[alive] += 1
             alive = alive[equal[alive] >= least]
         kept = np.zeros(len(a), bool)
         kept[alive] = True
-        return pd.DataFrame({"alike": equal / np.maximum(steps * STEP, 1), "kept": kept})
+        return pd.Series(kept)
 
     @F.pandas_udf("array<bigint>")
     def sets(column: pd.Series) -> pd.Series:
@@ -183,30 +250,21 @@ def similar_texts(texts: DataFrame, contents: DataFrame, threshold: float) -> Da
 
     signed = lambda name: texts.select(F.col("text_id").alias(name), F.col("minhashes").alias(f"m{name}"), F.col("shingles").alias(f"n{name}"))
     close_sizes = F.least("na", "nb") >= threshold * F.greatest("na", "nb")
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        close = pairs.join(signed("a"), "a").join(signed("b"), "b").where(close_sizes)
-        return materialize(close.select("a", "b", compare("ma", "mb").alias("c")).select("a", "b", "c.*"))
-
-    pairs, crowds = _buckets_to_pairs(texts)
-    first = compared(pairs)
-    central = compared(_pairs_with_centres(crowds, first))
-    kept = materialize(first.unionByName(central).where("kept").select("a", "b").distinct())
+    close = pairs.join(signed("a"), "a").join(signed("b"), "b").where(close_sizes)
+    kept = materialize(close.where(promising("ma", "mb")).select("a", "b").distinct())
     needed = kept.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
     # The ids grow with the corpus, so they are never broadcast to its texts.
     words = materialize(contents.join(needed.hint("merge"), "text_id").select("text_id", sets("text").alias("set")))
     side = lambda name: words.select(F.col("text_id").alias(name), F.col("set").alias(f"s{name}"))
-    return kept.join(side("b"), "b").join(side("a"), "a").where(jaccard("sa", "sb") >= threshold).select("a", "b")
+    return materialize(kept.join(side("b"), "b").join(side("a"), "a").where(jaccard("sa", "sb") >= threshold).select("a", "b").distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """(id, class_id, n_links, n_copies) for every row of ``docs``.
 
     ``class_id`` is the least id of the document's class. ``n_links`` counts
-    the other texts found similar to it, ``n_copies`` the further documents
-    with its own shingle set. Where more than SMALL_BUCKET texts share a band,
-    links between two texts that are not central to it can go unseen, so there
-    ``n_links`` is a lower bound. Documents without words (null, empty, blank)
+    the other texts similar to it, ``n_copies`` the further documents with its
+    own shingle set. Documents without words (null, empty, blank)
     have no copies and each form a class alone. Rows that repeat an id share
     one class. Rows without an id are left out, since no class can name them.
     """
@@ -219,12 +277,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .select("set_hash", "shingles", "copies", F.col("r.id").alias("text_id"), "r.bands", "r.minhashes")
     )
     contents = own.withColumnRenamed("id", "text_id")
-    links = materialize(similar_texts(texts, contents, threshold))
-    ends = links.select(F.explode(F.array("a", "b")).alias("text_id"))
-    degree = ends.groupBy("text_id").agg(F.count("*").alias("n_links"))
-    classes = connected_components(
-        ends.select(F.col("text_id").alias("node")).distinct(), links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    ).select(F.col("node").alias("text_id"), "component")
+    pairs, crowds = _buckets_to_pairs(texts)
+    links = _links_of_pairs(pairs, texts, contents, threshold)
+    crowded = _links_in_crowds(crowds, texts, contents, threshold)
+    ends = links.select(F.explode(F.array("a", "b")).alias("text_id"), F.lit(1).alias("n")).unionByName(crowded.select("text_id", "n"))
+    degree = ends.groupBy("text_id").agg(F.sum("n").alias("n_links"))
+    edges = links.toDF("src", "dst").unionByName(crowded.select(F.col("text_id").alias("src"), F.col("root").alias("dst")))
+    classes = connected_components(ends.select("text_id").distinct(), edges, "text_id")
     named = materialize(
         texts.select("set_hash", "shingles", "text_id", "copies").join(degree, "text_id", "left").join(classes, "text_id", "left")
         .select("set_hash", "shingles", F.coalesce("component", "text_id").alias("class_id"),
