@@ -22,11 +22,10 @@ SENTENCES = {
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction .*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "mit-asis": r"the software is provided as is without warranty of any kind .*",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant": r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-asis": r"the software is provided as is and .* disclaims? all warranties .*",
     "gpl-3": r"(this \w+ is )?(released|licensed|distributed) under the (terms of the )?gnu general public license( as published by the free software foundation)? version 3( only)?",
     "gpl-2": r"(this \w+ is )?(released|licensed|distributed) under the (terms of the )?gnu general public license( as published by the free software foundation)? version 2( only)?",
-    "gpl-3-later": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-2-later": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "lgpl-3": r"(this \w+ is )?(released|licensed|distributed) under the gnu lesser general public license version 3",
     "agpl-3": r"(this \w+ is )?(released|licensed|distributed) under the gnu affero general public license version 3",
     "mpl-2": r"this source code form is subject to the terms of the mozilla public license v\. 2\.0",
@@ -37,20 +36,36 @@ SENTENCES = {
     "cc-by-nc-4": r"(this \w+ is )?licensed under (a )?(cc by nc|creative commons attribution noncommercial) 4\.0( international)?( license)?",
     "cc-by-sa-4": r"(this \w+ is )?licensed under (a )?(cc by sa|creative commons attribution sharealike) 4\.0( international)?( license)?",
     "cc-by-4": r"(this \w+ is )?licensed under (a )?(cc by|creative commons attribution) 4\.0( international)?( license)?",
-    "spdx": r"spdx license identifier .*",
+    "spdx": r"spdx license identifier( .*)?",
 }
 
+# Notices of the GNU licences. Some have a semicolon before the version, which
+# then is a sentence of its own.
+_GNU = {"GPL": ("general", ("2", "3")), "LGPL": ("lesser general", ("2.1", "3")), "AGPL": ("affero general", ("3",))}
+_VERSIONS = {"later": r"either version {} of the license or at your option any later version", "only": r"version {}( of the license)?( only)?"}
+_GNU_RULES = []
+for _name, (_kind, _numbers) in _GNU.items():
+    _grant = rf"(this \w+ is free software )?you can redistribute it and or modify it under the terms of the gnu {_kind} public license as published by the free software foundation"
+    SENTENCES[f"{_name.lower()}-grant"] = _grant
+    for _number in _numbers:
+        for _which, _version in _VERSIONS.items():
+            _version = _version.format(_number.replace(".", r"\."))
+            SENTENCES[f"{_name.lower()}-{_number}-grant-{_which}"] = f"{_grant} {_version}"
+            SENTENCES[f"version-{_number}-{_which}"] = _version
+            _license = f"{_name}-{_number if '.' in _number else _number + '.0'}-{'or-later' if _which == 'later' else 'only'}"
+            _GNU_RULES.append((_license, (f"{_name.lower()}-{_number}-grant-{_which}",)))
+            _GNU_RULES.append((_license, (f"{_name.lower()}-grant", f"version-{_number}-{_which}")))
+
 # Licence rules in the order in which they are tried.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-2", "apache-copy", "apache-asis", "apache-see")),
     ("MIT", ("mit-grant", "mit-notice", "mit-asis")),
-    ("ISC", ("isc-grant", "mit-asis")),
+    ("ISC", ("isc-grant", "isc-asis")),
     ("Apache-2.0", ("apache-2",)),
     ("MIT", ("mit-ref",)),
-    ("GPL-3.0-or-later", ("gpl-3-later",)),
-    ("GPL-2.0-or-later", ("gpl-2-later",)),
+    *_GNU_RULES,
     ("GPL-3.0-only", ("gpl-3",)),
     ("GPL-2.0-only", ("gpl-2",)),
     ("LGPL-3.0-only", ("lgpl-3",)),
@@ -62,7 +77,7 @@ RULES = (
 )
 
 # Every known sentence holds one of these, so other texts need no splitting.
-_SIGNS = ("licen", "permission", "redistribut", "the above copyright", "as is", "free software", "endorse")
+_SIGNS = ("licen", "permission", "redistribut", "the above copyright", "as is", "free software", "endorse", r"^version \d")
 _SPACED = r"\s+"
 
 
@@ -101,6 +116,16 @@ def _apply_rules(identifiers: Column) -> Column:
     )
 
 
+def _spdx_values(text: Column) -> Column:
+    """Licences named by SPDX identifier lines, which may join several."""
+    name = r"\(*[\w+-]+(?:\.[\w+-]+)*\)*"
+    lines = F.regexp_extract_all(text, F.lit(rf"(?i:SPDX-License-Identifier):[ \t]*({name}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{name})*)"), F.lit(1))
+    names = F.flatten(F.transform(lines, lambda v: F.split(F.regexp_replace(v, r"\s+WITH\s+[\w.+-]+|[()]", ""), r"\s+(?:AND|OR)\s+")))
+    # Older names of the GNU licences: GPL-2.0+ and GPL-2.0.
+    current = F.transform(names, lambda n: F.regexp_replace(F.regexp_replace(n, r"^([AL]?GPL-[\d.]+)\+$", "$1-or-later"), r"^([AL]?GPL-[\d.]+)$", "$1-only"))
+    return F.filter(current, lambda n: ~n.isin("NONE", "NOASSERTION"))
+
+
 def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``license_sentences`` (identifiers in order) and ``licenses``.
 
@@ -120,6 +145,6 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
         docs.withColumn("__by_line", F.when(speaks, by_line).otherwise(none))
         .withColumn("__wrapped", F.when(speaks, wrapped).otherwise(none))
         .withColumn("license_sentences", better)
-        .withColumn("licenses", F.when(F.size("license_sentences") > 0, _apply_rules(F.col("license_sentences"))).otherwise(none))
+        .withColumn("licenses", F.when(F.size("license_sentences") > 0, F.array_distinct(F.concat(_apply_rules(F.col("license_sentences")), _spdx_values(text)))).otherwise(none))
         .drop("__by_line", "__wrapped")
     )
