@@ -130,21 +130,30 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``license_sentences`` (identifiers in order) and ``licenses``.
 
     A text is read with line breaks as sentence ends and, for statements that
-    wrap, with only blank lines as such; the reading that knows more sentences
-    counts. A null or empty text has empty arrays. Columns of these names in
-    ``docs`` are replaced.
+    wrap, with only blank lines as such. ``licenses`` has what either reading
+    finds, ``license_sentences`` the reading that knows more sentences. A null
+    or empty text has empty arrays. Columns of these names in ``docs`` are
+    replaced.
     """
     text = F.col(text_col)
     by_line = _identifiers(_sentences(text))
     wrapped = _identifiers(_sentences(F.regexp_replace(F.regexp_replace(text, r"\n[ \t]*\n", ".\n\n"), r"(?<!\n)\n(?!\n)", " ")))
     known = lambda ids: F.size(F.filter(ids, lambda i: i != "unknown"))
     better = F.when(known(F.col("__by_line")) >= known(F.col("__wrapped")), F.col("__by_line")).otherwise(F.col("__wrapped"))
+
+    def found(own: str, other: str) -> Column:
+        # A BSD notice whose last clause only the other reading knows is no second licence.
+        has = lambda name: F.array_contains(F.col(other), name)
+        return F.when(has("BSD-3-Clause") & ~has("BSD-2-Clause"), F.array_remove(own, "BSD-2-Clause")).otherwise(F.col(own))
+
     speaks = F.coalesce(F.lower(text).rlike("|".join(_SIGNS)), F.lit(False))
     none = F.array().cast("array<string>")
     return (
         docs.withColumn("__by_line", F.when(speaks, by_line).otherwise(none))
         .withColumn("__wrapped", F.when(speaks, wrapped).otherwise(none))
         .withColumn("license_sentences", better)
-        .withColumn("licenses", F.when(F.size("license_sentences") > 0, F.array_distinct(F.concat(_apply_rules(F.col("license_sentences")), _spdx_values(text)))).otherwise(none))
-        .drop("__by_line", "__wrapped")
+        .withColumn("__in_lines", _apply_rules(F.col("__by_line")))
+        .withColumn("__in_wrapped", _apply_rules(F.col("__wrapped")))
+        .withColumn("licenses", F.when(speaks, F.array_distinct(F.concat(found("__in_lines", "__in_wrapped"), found("__in_wrapped", "__in_lines"), _spdx_values(text)))).otherwise(none))
+        .drop("__by_line", "__wrapped", "__in_lines", "__in_wrapped")
     )
