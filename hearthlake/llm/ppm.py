@@ -1,23 +1,19 @@
 """Language-model scores by prediction by partial matching.
 
-The model predicts each byte from the three before it. Where a context has
+The model predicts each byte from the five before it. Where a context has
 not seen a byte, it escapes to the next shorter one, which leaves out the
 bytes that the longer context would have given (symbol exclusion). Escape
 probabilities follow method C: the number of distinct followers over all
-followers plus that number. Counts come from all training documents; bytes
-are coded in 64 symbols, so that the whole context trie is a table of fixed
-size, whatever the corpus: the 62 commonest bytes, the end of a text, and one
-symbol that the rarer bytes share.
-
-Beside it stands a plain word model with add-one smoothing. Its vocabulary
-grows with the corpus and is never sent whole: documents are dealt into
-blocks, and each block gets the counts of just the words it holds.
+followers plus that number. Counts come from all training documents.
+
+Beside it stands a plain word model with add-one smoothing. Contexts and
+vocabulary grow with the corpus and are never sent whole: documents are dealt
+into blocks, and each block gets the counts of just the words, and the
+probabilities of just the runs of bytes, that it holds.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -26,94 +22,76 @@ from pyspark.sql import functions as F
 from hearthlake.llm.bytes_np import _LOWER, encoded_slices
 from hearthlake.session import materialize, ship_package
 
-SYMBOLS = 64
-_RARE, _END = 0, 1
+# Bytes of context.
+ORDER = 5
+# The end of a text and what stands before its start; UTF-8 has neither byte.
+_END, _BEFORE = b"\xff", b"\xfe"
 # Characters of text in a block; a block is scored by one task.
 BLOCK_CHARS = 12_000_000
 # Stands for the end of a text in the word counts; no word can be a line break.
 END_WORD = b"\n"
 
 
-class Alphabet:
-    """Symbols of bytes, and the share of each rare byte in their symbol."""
-
-    def __init__(self, counts: np.ndarray):
-        common = np.argsort(-counts, kind="stable")[: SYMBOLS - 2]
-        self.code = np.full(256, _RARE, np.uint32)
-        self.code[common] = np.arange(2, SYMBOLS)
-        rare = self.code == _RARE
-        self.log_share = np.where(rare, np.log10((counts + 1) / (counts[rare] + 1).sum()), 0.0)
-
-    def grams(self, blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Numbers of the four-symbol runs that end at each byte and text end,
-        the bytes there, and where each text begins and ends among them."""
-        data = np.frombuffer(b"\0\0\0" + b"\0\0\0\0".join(blobs) + b"\0", np.uint8)
-        sizes = np.array([len(b) for b in blobs])
-        starts = np.cumsum(sizes + 4) - sizes - 1
-        codes = self.code[data]
-        for pad in range(1, 4):
-            codes[starts - pad] = _RARE
-        codes[starts + sizes] = _END
-        runs = codes.copy()
-        for back in range(1, 4):
-            runs[back:] += codes[:-back] << np.uint32(6 * back)
-        return runs, data, starts, starts + sizes
-
-
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of every symbol after every context of three.
-
-    ``counts`` holds how often each run of four symbols occurred.
+def byte_runs(blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The run of six bytes that ends at each byte and end of the texts, as a
+    number, and where each text's runs end."""
+    before = _BEFORE * ORDER
+    data = np.frombuffer(before + (_END + before).join(blobs) + _END, np.uint8)
+    runs = data.astype(np.int64)
+    for back in range(1, ORDER + 1):
+        runs[back:] += data[:-back].astype(np.int64) << (8 * back)
+    return runs[data != _BEFORE[0]], np.cumsum([len(b) + 1 for b in blobs])
+
+
+def code_lengths(runs: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each distinct run after the others.
+
+    ``counts`` says how often each run occurred. With a run, all that occurred
+    with the same two bytes before the last must be given. ``pairs`` counts
+    how often each byte (column) followed each other one (row).
     """
-    four = counts.reshape((SYMBOLS,) * 4)
-    three = four.sum(axis=0, dtype=np.float64)
-    two, one = three.sum(axis=0), three.sum(axis=(0, 1))
-    logs = np.empty_like(four, dtype=np.float32)
-    for first in range(SYMBOLS):
-        chance = np.zeros((SYMBOLS,) * 3)
-        escape = np.ones((SYMBOLS, SYMBOLS, 1))
-        seen = np.zeros((SYMBOLS,) * 3, bool)
-        for level in (four[first], three, two, one):
-            own = np.where(seen, 0, level)
-            distinct = (own > 0).sum(axis=-1, keepdims=True)
-            total = own.sum(axis=-1, keepdims=True) + distinct
-            some = distinct > 0
-            chance += escape * own / np.maximum(total, 1)
-            escape = np.where(some, escape * distinct / np.maximum(total, 1), escape)
-            seen |= own > 0
-        left = (~seen).sum(axis=-1, keepdims=True)
-        chance += np.where(seen, 0, escape / np.maximum(left, 1))
-        logs[first] = np.log10(np.maximum(chance, 1e-30))
-    return logs.ravel()
-
-
-@dataclass
-class Model:
-    alphabet: Alphabet
-    logs: np.ndarray
-
-    def score(self, blobs: list[bytes]) -> np.ndarray:
-        runs, data, starts, ends = self.alphabet.grams(blobs)
-        each = self.logs[runs] + self.alphabet.log_share[data]
-        # A text's end is no byte, so it has no share in a symbol.
-        each[ends] = self.logs[runs[ends]]
-        sums = np.concatenate([[0.0], np.cumsum(each, dtype=np.float64)])
-        return sums[ends + 1] - sums[starts]
-
-
-def byte_counts(texts: DataFrame) -> np.ndarray:
-    """How often each byte occurs in the column ``text``, A-Z lower-cased."""
-    def count(parts):
-        seen = np.zeros(256, np.int64)
-        for part in parts:
-            for blobs in encoded_slices(part["text"]):
-                seen += np.bincount(np.frombuffer(b"".join(blobs).translate(_LOWER), np.uint8), minlength=256)
-        yield pd.DataFrame({"byte": np.arange(256), "n": seen})
-
-    total = np.zeros(256, np.int64)
-    for row in texts.select("text").mapInPandas(count, "byte int, n bigint").groupBy("byte").agg(F.sum("n").alias("n")).collect():
-        total[row.byte] = row.n
-    return total
+    byte, last = runs & 255, runs >> 8 & 255
+    single = pairs.sum(axis=0)
+    chance, escape = np.zeros(len(runs)), np.ones(len(runs))
+    # Of the next longer context: its followers, and per run a function that
+    # adds up what these followers have in the present context.
+    longer, add_up = np.zeros(len(runs)), lambda own: np.zeros(len(runs))
+    for order in range(ORDER, -1, -1):
+        if order > 1:
+            keys, first, at = np.unique(runs & ((1 << 8 * (order + 1)) - 1), return_index=True, return_inverse=True)
+            seen = np.bincount(at, counts)
+            context = np.cumsum(np.diff(keys >> 8, prepend=-1) != 0) - 1
+            own, group = seen[at], context[at]
+            total, distinct = np.bincount(context, seen)[group], np.bincount(context, seen > 0)[group]
+            following = lambda shorter, c=context, f=first, s=seen, g=group: np.bincount(c, np.where(s > 0, shorter[f], 0))[g]
+        elif order == 1:
+            own, total, distinct = pairs[last, byte], pairs.sum(axis=1)[last], (pairs > 0).sum(axis=1)[last]
+            following = lambda shorter: ((pairs > 0) @ single)[last]
+        else:
+            own, total, distinct = single[byte], single.sum(), (single > 0).sum()
+        new = distinct - longer
+        whole = np.maximum(total - add_up(own) + new, 1)
+        chance = np.where((chance == 0) & (own > 0), escape * own / whole, chance)
+        escape = np.where(new > 0, escape * new / whole, escape)
+        longer, add_up = distinct, following
+    chance = np.where(chance == 0, escape / max(256 - (single > 0).sum(), 1), chance)
+    return np.log10(np.maximum(chance, 1e-30))
+
+
+def _run_logs(counts: DataFrame) -> DataFrame:
+    """(run, log) for every distinct run in the rows (run, n)."""
+    totals = materialize(counts.groupBy("run").agg(F.sum("n").alias("n")))
+    pairs = np.zeros((256, 256))
+    for row in totals.groupBy(F.col("run").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).collect():
+        pairs[row.pair >> 8, row.pair & 255] = row.n
+    shared = counts.sparkSession.sparkContext.broadcast(pairs)
+
+    def logs(part: pd.DataFrame) -> pd.DataFrame:
+        runs = part["run"].to_numpy(np.int64)
+        return pd.DataFrame({"run": runs, "log": code_lengths(runs, part["n"].to_numpy(float), shared.value).astype(np.float32)})
+
+    near = F.shiftright("run", 8).bitwiseAND(0xFFFF)
+    return totals.groupBy(near.alias("near")).applyInPandas(logs, "run bigint, log float")
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,11 +108,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     size = own.agg(F.sum(F.length("text") + 1)).first()[0] or 0
     blocks = int(size // BLOCK_CHARS) + 1
     own = own.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
-    alphabet = Alphabet(byte_counts(own.where("learned")))
 
     def count(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         words: dict[bytes, int] = {}
-        runs = []
+        found, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for learned, texts in part.groupby("learned")["text"]:
             for blobs in encoded_slices(texts):
                 blobs = [b.translate(_LOWER) for b in blobs]
@@ -142,23 +119,18 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                     for word in blob.split():
                         words[word] = words.get(word, 0) + learned
                 words[END_WORD] = words.get(END_WORD, 0) + learned * len(blobs)
-                if learned:
-                    numbers, _, starts, ends = alphabet.grams(blobs)
-                    inside = np.zeros(len(numbers) + 1, np.int8)
-                    inside[starts] += 1
-                    inside[ends + 1] -= 1
-                    runs.append(numbers[np.cumsum(inside[:-1]) > 0])
-        grams = np.bincount(np.concatenate(runs)) if runs else np.zeros(0, np.int64)
-        found = np.flatnonzero(grams)
-        table = pd.DataFrame({"word": list(words), "gram": -1, "n": list(words.values())})
-        return pd.concat([table, pd.DataFrame({"word": None, "gram": found, "n": grams[found]})]).assign(block=key[0])
-
-    counts = materialize(own.groupBy("block").applyInPandas(count, "block int, word binary, gram int, n bigint"))
-    table = np.zeros(SYMBOLS**4, np.float32)
-    grams = counts.where("gram >= 0").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    table[grams["gram"].to_numpy(np.int64)] = grams["n"]
-    model = spark.sparkContext.broadcast(Model(alphabet, code_lengths(table)))
-    del table, grams
+                distinct, n = np.unique(byte_runs(blobs)[0], return_counts=True)
+                found.append(distinct)
+                times.append(n * int(learned))
+        runs, at = np.unique(np.concatenate(found), return_inverse=True)
+        n = np.bincount(at, np.concatenate(times), len(runs)).astype(np.int64)
+        table = pd.DataFrame({"word": list(words), "run": -1, "n": list(words.values())})
+        return pd.concat([table, pd.DataFrame({"word": None, "run": runs, "n": n})]).assign(block=key[0])
+
+    counts = materialize(own.groupBy("block").applyInPandas(count, "block int, word binary, run bigint, n bigint"))
+    runs = counts.where("run >= 0")
+    # The runs grow with the corpus, so they are never broadcast.
+    logs = runs.select("block", "run").join(_run_logs(runs.select("run", "n")).hint("merge"), "run")
 
     # One row per word and block: a common word has as many rows as there are blocks.
     word = Window.partitionBy("word")
@@ -171,9 +143,11 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     train_tokens, distinct = sums.n or 0, sums.v or 0
     below = np.log10(train_tokens + distinct + 1)
 
-    def score(part: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    def score(part: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
+        known, runs = given[given["run"] < 0], given.loc[given["run"] >= 0, ["run", "value"]].sort_values("run")
+        run, run_log = runs["run"].to_numpy(np.int64), runs["value"].to_numpy()
         place = dict(zip(known["word"], range(len(known))))
-        seen = known["seen"].to_numpy(np.int64)
+        seen = known["value"].to_numpy(np.int64)
         logs = np.log10(seen + 1) - below
         rows, scores = [], []
         for blobs in encoded_slices(part["text"]):
@@ -181,12 +155,17 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             for blob in blobs:
                 at = np.array([place[w] for w in blob.split()] + [place[END_WORD]])
                 rows.append((len(at), int((seen[at] > 0).sum()), float(logs[at].sum())))
-            scores.append(model.value.score(blobs))
+            held, ends = byte_runs(blobs)
+            sums = np.concatenate([[0.0], np.cumsum(run_log[np.searchsorted(run, held)])])
+            scores.append(np.diff(sums[ends], prepend=0.0))
         out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score"])
         return out.assign(id=part["id"].to_numpy(), learned=part["learned"].to_numpy(), score=np.concatenate(scores) if scores else [])
 
     kind = own.schema["id"].dataType.simpleString()
-    scored = own.groupBy("block").cogroup(vocabulary.select("block", "word", "seen").groupBy("block")).applyInPandas(
+    given = vocabulary.select("block", "word", F.lit(-1).cast("bigint").alias("run"), F.col("seen").cast("double").alias("value")).unionByName(
+        logs.select("block", F.lit(None).cast("binary").alias("word"), "run", F.col("log").cast("double").alias("value"))
+    )
+    scored = own.groupBy("block").cogroup(given.groupBy("block")).applyInPandas(
         score, f"id {kind}, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double"
     )
     return scored.select(
