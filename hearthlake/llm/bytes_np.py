@@ -6,9 +6,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-# Bytes of text handled at once; numpy temporaries take a few times eight
-# bytes for each of them.
-SLICE_BYTES = 2 << 20
+# Bytes of text handled at once; numpy temporaries take a few dozen bytes for
+# each of them in every Python worker.
+SLICE_BYTES = 256 << 10
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -64,9 +64,10 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 
-def word_hashes(blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every blank-separated word, A-Z lower-cased, and words per text."""
-    data = np.frombuffer(b"\n".join(blobs).translate(_LOWER) + b"\n", np.uint8)
+def word_hashes(blobs: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every blank-separated word and words per text; ``lower`` reads A-Z as a-z."""
+    joined = b"\n".join(blobs) + b"\n"
+    data = np.frombuffer(joined.translate(_LOWER) if lower else joined, np.uint8)
     inside = np.zeros(len(data) + 1, np.int8)
     inside[1:] = ~_IS_SPACE[data]
     edge = np.diff(inside)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.llm import (
-    decontaminate, language, licenses, line_dedup, mixture, near_duplicates, ppm, secret_scan, toxicity,
+    decontaminate, language, licenses, line_dedup, mixture, near_duplicates, passage_dedup, ppm, secret_scan, toxicity,
 )
 from hearthlake.sources.tables import read_table
 
@@ -98,3 +98,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = ppm.score_texts(docs, learn=~in_fold(7, 2))
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words left of every document, as a digest, after runs of 20 words that an
+    earlier document or an earlier place has are removed."""
+    found = passage_dedup.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    cut = F.col("words_cut").cast("bigint")
+    return found.select("doc_id", (mixture.word_count("text") + cut).alias("n_words"), cut.alias("n_removed"), F.sha2(kept, 256).alias("kept_sha256"))
