@@ -71,7 +71,8 @@ def build_silver_incremental(
     props = read_if_exists(
         spark, silver_table_path(silver_root, "properties"), schema=f"id string, {BATCH_ID} string"
     )
-    if props is None:
+    stored_since = None if props is None else props.agg(F.min(BATCH_ID)).first()[0]
+    if stored_since is None:
         kept = SV.first_batch_rows(raw)
     else:
         seen = (
@@ -79,7 +80,7 @@ def build_silver_incremental(
             .select(F.col("id").alias(SV.KEY))
             .distinct()
         )
-        kept = SV.first_batch_rows(raw, seen, props.agg(F.min(BATCH_ID)).first()[0])
+        kept = SV.first_batch_rows(raw, seen, stored_since)
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
 
     def write(name: str) -> list:

@@ -90,8 +90,9 @@ def first_batch_rows(
 
     ``seen_ids`` are ids that other batches have loaded already; their rows
     are removed first. Rows with a null listing id are kept only from the
-    earliest batch of all: the least one in ``rows``, unless
-    ``stored_since``, the earliest batch stored so far, lies before it.
+    earliest batch of all: the least one in ``rows``, unless batches were
+    loaded before. Then ``stored_since`` names the earliest of them, and
+    without it no such row is kept.
 
     The first batch per id is a partial aggregation, and the rows are matched
     to it by a semi join on (id, batch), so a listing that is seen very often
@@ -104,8 +105,8 @@ def first_batch_rows(
     kept = keyed.join(firsts, [KEY, BATCH], "left_semi")
     earliest = rows.select(F.min(BATCH)).scalar()
     nulls = rows.where(F.col(KEY).isNull() & (F.col(BATCH) == earliest))
-    if stored_since is not None:
-        nulls = nulls.where(F.col(BATCH) <= stored_since)
+    if seen_ids is not None:
+        nulls = nulls.where(F.col(BATCH) <= F.lit(stored_since))
     return kept.unionByName(nulls)
 
 

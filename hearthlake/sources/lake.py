@@ -1,5 +1,4 @@
-"""Lake folders: partitioned Parquet tables, NDJSON landing folders and
-versioned snapshots published through a pointer file.
+"""Lake folders: partitioned Parquet tables and NDJSON landing folders.
 
 All writes replace whole partitions (dynamic partition overwrite), so a
 retried job that recomputes the same partitions leaves the same files behind
@@ -8,7 +7,6 @@ instead of appending duplicates.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,53 +103,3 @@ def read_ndjson_days(spark: SparkSession, path: str, day_col: str = "load_date")
         F.col(day_col).cast("date").alias(day_col),
         F.col("value").alias("line"),
     )
-
-
-# ------------------------------------------------------ versioned snapshots
-
-def _pointer(root: str) -> str:
-    return f"{root.rstrip('/')}/_current"
-
-
-def _read_pointer(spark: SparkSession, root: str) -> dict | None:
-    import json
-
-    ptr = _pointer(root)
-    if not path_exists(spark, ptr):
-        return None
-    return json.loads(spark.read.text(ptr).first()[0])
-
-
-def current_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Location of the snapshot readers should use, or None if none is published."""
-    p = _read_pointer(spark, root)
-    return None if p is None else p["location"]
-
-
-def current_tag(spark: SparkSession, root: str):
-    """The tag (for example a stream epoch) stored with the current snapshot."""
-    p = _read_pointer(spark, root)
-    return None if p is None else p.get("tag")
-
-
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    loc = current_snapshot(spark, root)
-    return None if loc is None else spark.read.parquet(loc)
-
-
-def write_snapshot(df: DataFrame, root: str, sort_by: Sequence[str] = ()) -> str:
-    """Write ``df`` to a new snapshot folder under ``root``, not yet seen by readers."""
-    loc = f"{root.rstrip('/')}/snapshots/{uuid.uuid4().hex}"
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("errorifexists").parquet(loc)
-    return loc
-
-
-def publish_snapshot(spark: SparkSession, loc: str, root: str, tag=None) -> None:
-    """Point readers at the snapshot written to ``loc``. Earlier snapshots
-    stay in place, so a reader that already resolved the old location keeps a
-    consistent view."""
-    import json
-
-    pointer = json.dumps({"location": loc, "tag": tag})
-    spark.createDataFrame([(pointer,)], "value string").coalesce(1).write.mode("overwrite").text(_pointer(root))
