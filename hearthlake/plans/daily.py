@@ -8,6 +8,9 @@ Every stage writes under one lake root:
     <lake>/landing             accepted payload records, NDJSON per fetch date
     <lake>/raw/listings        the raw table, partitioned by load date
     <lake>/silver/<table>      the six silver tables, partitioned by batch
+    <lake>/day_log             the days that the last two stages have taken
+
+Days whose lines have not changed are neither loaded nor split again.
 """
 
 from __future__ import annotations
@@ -16,13 +19,16 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from hearthlake.functions.names import snake_name
 from hearthlake.plans import collect, jobs, landing, payloads
 from hearthlake.plans import silver as SV
+from hearthlake.plans import warehouse as W
 from hearthlake.session import new_run_folder
+from hearthlake.sources.day_log import DAY, day_contents, due_days, in_days, note_days, noted
 from hearthlake.sources.lake import read_evolving, read_if_exists
 from hearthlake.sources.tables import API_RESPONSES, INDEX_PAGES, LANDING_LINES, read_table
 
@@ -31,17 +37,26 @@ log = logging.getLogger(__name__)
 REPORT_SCHEMA = "stage string, status string, rows bigint, detail string"
 
 
-def raw_as_listing_rows(raw: DataFrame, ingested_at: str) -> DataFrame:
-    """Raw table rows renamed to the listing column names, stamped with the
-    run's load time, with every column the silver tables need present
-    (absent ones as typed nulls)."""
-    renamed = raw.select(*[F.col(f"`{c}`").alias(snake_name(c)) for c in raw.columns])
-    out = renamed.withColumn(SV.BATCH, F.lit(ingested_at))
-    present = set(out.columns)
-    for name, typ in SV.REQUIRED_COLUMNS:
-        if name not in present:
-            out = out.withColumn(name, F.lit(None).cast(typ))
-    return out
+def raw_as_listing_rows(raw: DataFrame, ingested_at: Column | str) -> DataFrame:
+    """Raw table rows under the listing column names and types, stamped with
+    their load time.
+
+    The raw table has the types found in the data. Columns that listings hold as
+    numbers become null where they were stored as text; every column that the
+    silver tables and the warehouse read is there, null if no record had it. Of
+    several paths with one column name, the first in text order counts.
+    """
+    load_time = F.lit(ingested_at) if isinstance(ingested_at, str) else ingested_at
+    wanted = dict(SV.REQUIRED_COLUMNS) | {name: "string" for name in W.TEXT_COLUMNS} | W.NUMBER_COLUMNS
+    columns = {}
+    for field in sorted(raw.schema.fields, key=lambda f: f.name):
+        name, value = snake_name(field.name), F.col(f"`{field.name}`")
+        target = wanted.get(name)
+        if target in ("bigint", "double") and field.dataType == StringType():
+            value = F.lit(None)
+        columns.setdefault(name, value.cast(target) if target else value)
+    columns = {name: F.lit(None).cast(target) for name, target in wanted.items()} | columns | {SV.BATCH: load_time}
+    return raw.select(*[value.alias(name) for name, value in columns.items()])
 
 
 RUN_SCHEMA = "run_ts string, finished boolean"
@@ -77,6 +92,7 @@ def daily_run(
     run_ts = run_ts or _unfinished_run(spark, lake_root) or dt.datetime.now(dt.timezone.utc).isoformat()
     _note_run(spark, lake_root, run_ts, finished=False)
     report: list[tuple] = []
+    log = f"{lake_root}/day_log"
 
     def stage(name, fn):
         try:
@@ -97,7 +113,10 @@ def daily_run(
         return landed.count(), "payload records landed"
 
     def do_load():
-        days = landing.ingest_raw_batches(spark, lines, f"{lake_root}/raw/listings")
+        contents = day_contents(lines, DAY, "line")
+        due = due_days(spark, log, "load_raw", contents)
+        days = landing.ingest_raw_batches(spark, lines.where(in_days(due)), f"{lake_root}/raw/listings")
+        note_days(spark, log, "load_raw", {day: contents[day] for day in due}, {r[DAY]: r.status for r in days.collect()})
         counts = {r.status: r.n for r in days.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
         loaded = days.agg(F.sum("rows_loaded")).first()[0] or 0
         return loaded, ", ".join(f"{k}={v}" for k, v in sorted(counts.items()))
@@ -106,8 +125,11 @@ def daily_run(
         raw = read_evolving(spark, f"{lake_root}/raw/listings")
         if raw is None:
             return 0, "no raw table"
-        rows = raw_as_listing_rows(raw, run_ts)
+        loaded = {day: digest for day, (digest, outcome) in noted(spark, log, "load_raw").items() if outcome == "loaded"}
+        pending = due_days(spark, log, "silver", loaded)
+        rows = raw_as_listing_rows(raw.where(in_days(pending)), run_ts)
         appended = jobs.build_silver_incremental(spark, rows, f"{lake_root}/silver")
+        note_days(spark, log, "silver", {day: loaded[day] for day in pending})
         total = appended.agg(F.sum("rows_appended")).first()[0] or 0
         return total, "silver rows appended"
 

@@ -82,14 +82,17 @@ def build_silver_incremental(
         )
         kept = SV.first_batch_rows(raw, seen, stored_since)
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    batches = [r[0] for r in kept.select(SV.BATCH).distinct().collect()]
 
     def write(name: str) -> list:
         table = SV.BUILDERS[name](kept).withColumn(BATCH_ID, F.col(SV.BATCH_COLUMN[name]))
         write_partitions(
             table, silver_table_path(silver_root, name), [BATCH_ID], SORT_KEYS[name], cluster=cluster
         )
-        counts = table.groupBy(BATCH_ID).agg(F.count(F.lit(1)).alias("n")).collect()
-        return [(r[0], name, r[1]) for r in counts if r[1] > 0]
+        # Counting written rows by partition reads no column and computes nothing again.
+        written = read_if_exists(spark, silver_table_path(silver_root, name), schema=f"{BATCH_ID} string")
+        counts = written.where(F.col(BATCH_ID).isin(batches)).groupBy(BATCH_ID).count().collect()
+        return [(r[0], name, r[1]) for r in counts]
 
     try:
         children = [n for n in SV.TABLE_ORDER if n != "properties"]
@@ -116,6 +119,20 @@ def build_silver_incremental_table(spark: SparkSession, data_dir: str) -> DataFr
 MART_TABLE = "postcode_avg_price"
 
 
+def publish_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    """Rebuild the table ``name`` from ``df``, gather its statistics and return it."""
+    location = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    # Pointing the table at the new files leaves no moment without it.
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+    return spark.table(name)
+
+
 def build_warehouse(
     spark: SparkSession,
     raw: DataFrame,
@@ -162,15 +179,7 @@ def build_warehouse(
     mart = W.postcode_avg_price(
         W.history_with_postcode(history, W.postcode_base(W.postcode_candidates(staged)))
     )
-    location = f"{warehouse_root.rstrip('/')}/{mart_table}/{uuid.uuid4().hex}"
-    mart.write.mode("overwrite").parquet(location)
-    # Pointing the table at the new files leaves no moment without a mart.
-    if spark.catalog.tableExists(mart_table):
-        spark.sql(f"ALTER TABLE {mart_table} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(mart_table)
-    else:
-        spark.sql(f"CREATE TABLE {mart_table} USING parquet LOCATION '{location}'")
-    spark.sql(f"ANALYZE TABLE {mart_table} COMPUTE STATISTICS")
+    published = publish_table(spark, mart, warehouse_root, mart_table)
 
     checks = {
         "check_history_key_unique": W.check_history_key_unique(history),
@@ -186,7 +195,7 @@ def build_warehouse(
         failures = found.count()
         if failures:
             log.warning("data test %s failed: %d rows in %s", name, failures, path)
-    return spark.table(mart_table), results
+    return published, results
 
 
 def build_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -258,6 +258,30 @@ def ingest_raw_batches(spark: SparkSession, lines: DataFrame, raw_path: str) ->
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+RECOVERY_SCHEMA = "load_date date, status string, bad_lines bigint, rows_loaded bigint"
+
+
+def recover_rejected_days(spark: SparkSession, lines: DataFrame, raw_path: str) -> DataFrame:
+    """Load all landing days, then the good lines of those that bad lines blocked.
+
+    Returns one row per such day: ``loaded``, ``conflict`` (its types clash with
+    those of the days loaded until then) or ``empty`` (no good line). The text of
+    the bad lines is kept in ``<raw_path>_bad_lines``. A recovered day replaces
+    its earlier rows when it is loaded again.
+    """
+    report = ingest_raw_batches(spark, lines, raw_path)
+    blocked = [r.load_date for r in report.where("status = 'rejected'").collect()]
+    if not blocked:
+        return spark.createDataFrame([], RECOVERY_SCHEMA)
+    in_blocked = F.col(DAY).isin(blocked)
+    bad = spark.read.parquet(f"{raw_path}_bad_lines").where(in_blocked)
+    counts = {r[DAY]: r["count"] for r in bad.groupBy(DAY).count().collect()}
+    good = lines.where(in_blocked).join(bad.select("line_id", DAY), ["line_id", DAY], "left_anti")
+    again = {r.load_date: r for r in ingest_raw_batches(spark, good, raw_path).collect()}
+    rows = [(day, again[day].status, counts[day], again[day].rows_loaded) if day in again else (day, "empty", counts[day], 0) for day in blocked]
+    return spark.createDataFrame(rows, RECOVERY_SCHEMA)
+
+
 def _widen_stored_days(spark: SparkSession, existing: DataFrame, days: DataFrame, types: dict, raw_path: str):
     """Rewrite already stored days whose columns changed type (bigint to
     double, or any type where they hold nothing) so that every file of the raw table has one type per column.
@@ -301,3 +325,9 @@ def ingest_raw_batches_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landing days into a fresh raw table and report each day."""
     raw = new_run_folder(spark, "raw") + "/listings"
     return ingest_raw_batches(spark, _lines(spark, data_dir), raw)
+
+
+def recover_rejected_days_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landing days into a fresh raw table, blocked ones without their
+    bad lines, and report the blocked ones."""
+    return recover_rejected_days(spark, _lines(spark, data_dir), new_run_folder(spark, "raw") + "/listings")

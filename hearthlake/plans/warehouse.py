@@ -44,6 +44,16 @@ BASE_NUMBERS = [
     ("property_type", "prop_reception"),
 ]
 
+# Columns that the models read besides those of the silver tables.
+NUMBER_COLUMNS = {
+    "prop_price": "bigint", "prop_bedroom": "bigint", "prop_bathroom": "bigint", "prop_reception": "bigint",
+    "prop_latitude": "double", "prop_longitude": "double",
+}
+TEXT_COLUMNS = [
+    "prop_crm_id", "prop_slug", "page_display_address", "prop_area", "prop_building_0", "prop_floorarea_type",
+    "prop_status", "prop_price_qualifier", "prop_extras_modified_on", "prop_extras_created_on", "prop_listing_history_agent",
+]
+
 HISTORY_COLUMNS = ["property_id", "price", "price_qualifier", "status", "valid_from", "valid_to"]
 
 

@@ -88,3 +88,26 @@ def test_table_matches_page_by_page(spark):
     got = sorted(tuple(r) for r in C.collect_listing_urls(spark, pages, out).collect())
     assert got == sorted(want)
     assert want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_payloads_still_to_fetch(spark, scale):
+    from collections import Counter
+
+    from hearthlake.plans import collect, payloads
+    from hearthlake.sources.tables import read_table
+
+    folder = sf_dir(scale)
+    fetched = dict(read_table(spark, folder, "index_pages").select("page_id", "fetched_at").collect())
+    links = [(r.json_url, fetched[r.page_id]) for r in collect.collect_listing_urls_table(spark, folder).collect()]
+    refused = {r.response_id for r in payloads.rejected_responses_table(spark, folder).collect()}
+    tried = {}
+    for r in read_table(spark, folder, "api_responses").select("response_id", "url", "fetched_at", "status").collect():
+        tried.setdefault(r.url, []).append((r.fetched_at, r.response_id, r.status))
+    want = {}
+    for url, n in Counter(u for u, _ in links).items():
+        attempts = tried.get(url, [])
+        if all(a[1] in refused for a in attempts):
+            want[url] = n, min(t for u, t in links if u == url), len(attempts), max(attempts)[2] if attempts else None
+    got = collect.payloads_to_fetch_table(spark, folder).collect()
+    assert {r.json_url: tuple(r)[1:] for r in got} == want and len(got) == len(want) > 0

@@ -11,6 +11,7 @@ import pytest
 from table_helpers import duckdb_rows, sf_dir
 
 from hearthlake.plans import landing as L
+from hearthlake.sources.tables import read_table
 
 
 def _kind(v):
@@ -276,3 +277,39 @@ def test_bad_lines_keep_their_text(spark):
     assert _load(spark, raw, (1, '{"a": 1}'), (1, '{"a": '), (2, "\u00a0{\"a\": 99999999999999999999}\u00a0")) == {1: "rejected", 2: "loaded"}
     assert [tuple(r) for r in spark.read.parquet(raw + "_bad_lines").select("line_id", "line").collect()] == [(1, '{"a": ')]
     assert [r.a for r in L.read_evolving(spark, raw).collect()] == [1e20]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_blocked_days_load_without_their_bad_lines(spark, scale):
+    lines = read_table(spark, sf_dir(scale), "landing_lines")
+    raw = tempfile.mkdtemp(prefix="recover-test-") + "/listings"
+    report = {r.load_date: r for r in L.recover_rejected_days(spark, lines, raw).collect()}
+    status = L.classify(lines).groupBy("load_date", "__p.status").count().collect()
+    counts = {(r.load_date, r.status): r["count"] for r in status}
+    assert {d: r.bad_lines for d, r in report.items()} == {d: n for (d, s), n in counts.items() if s == "bad"}
+    stored = {r.load_date: r["count"] for r in spark.read.parquet(raw).groupBy("load_date").count().collect()}
+    for day, row in report.items():
+        good = counts.get((day, "ok"), 0)
+        assert row.status == "empty" if not good else row.status in ("loaded", "conflict")
+        assert stored.get(day, 0) == row.rows_loaded == (good if row.status == "loaded" else 0)
+    assert report
+    again = L.recover_rejected_days(spark, lines, raw).collect()
+    assert {r.load_date: r for r in again} == report
+    assert {r.load_date: r["count"] for r in spark.read.parquet(raw).groupBy("load_date").count().collect()} == stored
+
+
+def test_blocked_days_follow_in_order_of_date(spark):
+    days = [dt.date(2025, 1, d) for d in range(1, 6)]
+    # Made-up lines: a sound day, one to load, one that clashes with it, one that
+    # clashes with the sound day, and one without a good line.
+    texts = [
+        ['{"p": 1}'], ['{"p": 2, "q": "x"}', '{"p": 2, "q": "x"}', "{torn", " "], ['{"q": 5}', "[]"], ['{"p": "dear"}', "nothing"], ["}", ""],
+    ]
+    rows = [(10 * n + i, day, line) for n, (day, lines) in enumerate(zip(days, texts)) for i, line in enumerate(lines)]
+    raw = tempfile.mkdtemp(prefix="recover-test-") + "/listings"
+    got = L.recover_rejected_days(spark, spark.createDataFrame(rows, "line_id bigint, load_date date, line string"), raw)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (days[1], "loaded", 1, 2), (days[2], "conflict", 1, 0), (days[3], "conflict", 1, 0), (days[4], "empty", 1, 0),
+    ]
+    bad = spark.read.parquet(f"{raw}_bad_lines").collect()
+    assert {(r.line_id, r.line) for r in bad} == {(12, "{torn"), (21, "[]"), (31, "nothing"), (40, "}")}
