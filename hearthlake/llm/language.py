@@ -111,18 +111,21 @@ def train(labelled: DataFrame, max_docs: int = 6_000, text_col: str = "text", la
     """Learn from texts with a known language, at most about ``max_docs``.
 
     The bound holds for the labelled sample alone, drawn by a hash of the
-    text, at least a fair share for each language. Null or empty texts and
-    null languages are skipped. Languages found are exactly the labels seen.
+    text, at least a fair share for each language, and at least the text with
+    the least hash. Repeated texts count once. Null or empty texts and null
+    languages are skipped. Languages found are exactly the labels seen.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text rlike '\\\\p{L}'")
-    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    seen = known.groupBy("lang").agg(F.count("*").alias("n"), F.min(draw).alias("least")).collect()
+    counts, least = {r.lang: r.n for r in seen}, {r.lang: r.least for r in seen}
     if not counts:
         return LanguageModel(PairwiseMachines([], {}), {})
     each = max_docs / len(counts)
-    rate = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(1e6 * min(1.0, each / n)))])
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) <= rate[F.col("lang")])
+    rate = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, max(int(1e6 * min(1.0, each / n)), least[lang]))])
+    sample = known.where(draw <= rate[F.col("lang")]).distinct()
 
     @F.pandas_udf("array<double>")
     def profile(texts: pd.Series) -> pd.Series:

@@ -56,6 +56,32 @@ for _name, (_kind, _numbers) in _GNU.items():
             _GNU_RULES.append((_license, (f"{_name.lower()}-{_number}-grant-{_which}",)))
             _GNU_RULES.append((_license, (f"{_name.lower()}-grant", f"version-{_number}-{_which}")))
 
+# Short notices: a verb and one of the many names of a licence, anywhere in a
+# sentence that doesn't say "not", or a title that is nothing but the name.
+_UNDER = r"(?!.*\bnot\b.*\bunder\b).*\b(licen[sc]ed?|released|distributed|available|published|provided|shared) under (the |an? )?(terms (and conditions )?of (the |an? )?)?"
+_TITLE = r"(the )?"
+_AT = r"( license)?( version)? v?\.? ?"
+NAMES = {
+    "MIT": r"mit( license)?",
+    "Apache-2.0": rf"apache( software)?{_AT}2(\.0)?",
+    "BSD-3-Clause": r"(bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
+    "BSD-2-Clause": r"(bsd 2 clause|2 clause bsd|simplified bsd|freebsd)",
+    "ISC": r"isc license",
+    "MPL-2.0": rf"(mpl|mozilla public){_AT}2(\.0)?",
+    "Unlicense": r"unlicense",
+}
+for _name, (_kind, _numbers) in _GNU.items():
+    for _number in _numbers:
+        _at = rf"(gnu )?({_name.lower()}|{_kind} public){_AT}{_number.replace('.', r'[.]')}" + ("" if "." in _number else r"(\.0)?")
+        _license = f"{_name}-{_number if '.' in _number else _number + '.0'}"
+        NAMES[f"{_license}-or-later"] = _at + r"( license)? or (any )?(later|newer)"
+        NAMES[f"{_license}-only"] = _at
+for _short, _long in (("by nc nd", "attribution noncommercial noderivatives"), ("by nc sa", "attribution noncommercial sharealike"), ("by nc", "attribution noncommercial"),
+                      ("by nd", "attribution noderivatives"), ("by sa", "attribution sharealike"), ("by", "attribution")):
+    for _number in ("2.0", "2.5", "3.0", "4.0"):
+        NAMES[f"CC-{_short.upper().replace(' ', '-')}-{_number}"] = rf"(cc|creative commons) ({_short}|{_long}){_AT}{_number.replace('.', r'[.]')}"
+SENTENCES["unlicense-text"] = r"this is free and unencumbered software released into the public domain"
+
 # Licence rules in the order in which they are tried.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
@@ -74,10 +100,12 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
     ("CC-BY-4.0", ("cc-by-4",)),
+    ("Unlicense", ("unlicense-text",)),
+    *[(name, (f"notice-{name}",)) for name in NAMES],
 )
 
 # Every known sentence holds one of these, so other texts need no splitting.
-_SIGNS = ("licen", "permission", "redistribut", "the above copyright", "as is", "free software", "endorse", r"^version \d")
+_SIGNS = ("licen", "permission", "redistribut", "the above copyright", "as is", "free software", "endorse", r"^version \d", r"\bcc.by\b", "creative commons", "gpl", "public domain")
 _SPACED = r"\s+"
 
 
@@ -96,7 +124,12 @@ def _identifiers(sentences: Column) -> Column:
         for key, pattern in SENTENCES.items():
             hit = s.rlike(f"^(?:{pattern})$")
             known = F.when(hit, F.lit(key)) if known is None else known.when(hit, F.lit(key))
-        return known.when(s.rlike(r"\blicen[sc]e"), F.lit("unknown"))
+        notices = []
+        for license, pattern in NAMES.items():
+            bare = pattern.replace("mit( license)?", "mit license")
+            notices.append(F.when(s.rlike(rf"^({_UNDER}{pattern}( .*)?|{_TITLE}{bare}( license)?)$"), F.lit(f"notice-{license}")))
+        other = F.when(s.rlike(r"\blicen[sc]e"), F.lit("unknown"))
+        return known.when(s.rlike(rf"^({_UNDER}|.{{1,80}}$)"), F.coalesce(*notices, other)).otherwise(other)
 
     return F.filter(F.transform(F.filter(sentences, lambda s: s.rlike("|".join(_SIGNS))), name), lambda i: i.isNotNull())
 
