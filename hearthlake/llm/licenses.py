@@ -58,8 +58,8 @@ for _name, (_kind, _numbers) in _GNU.items():
 
 # Short notices: a verb and one of the many names of a licence, anywhere in a
 # sentence that doesn't say "not", or a title that is nothing but the name.
-_UNDER = r"(?!.*\bnot\b.*\bunder\b).*\b(licen[sc]ed?|released|distributed|available|published|provided|shared) under (the |an? )?(terms (and conditions )?of (the |an? )?)?"
-_TITLE = r"(the )?"
+_UNDER = r"(?!.*\bnot\b.*\bunder\b).*\b(?:licen[sc]ed?|released|distributed|available|published|provided|shared) under (?:the |an? )?(?:terms (?:and conditions )?of (?:the |an? )?)?"
+_TITLE_CHARS = 80
 _AT = r"( license)?( version)? v?\.? ?"
 NAMES = {
     "MIT": r"mit( license)?",
@@ -119,19 +119,22 @@ def _sentences(text: Column) -> Column:
 def _identifiers(sentences: Column) -> Column:
     """Identifier of each known sentence in order; other sentences that speak
     of a licence are ``unknown``, the rest vanish."""
-    def name(s: Column) -> Column:
-        known = None
+    # What a notice says after its verb, or a title after a mark.
+    title = lambda s: F.when(F.length(s) <= _TITLE_CHARS, F.concat(F.lit("= "), F.regexp_replace(s, "^the ", ""))).otherwise("")
+    named = lambda s: F.when(s.contains(" under "), F.regexp_extract(s, rf"^{_UNDER}(.+)$", 1)).otherwise(title(s))
+
+    def name(sentence: Column) -> Column:
+        s, licence = sentence["text"], sentence["licence"]
+        known = F.when(F.lit(False), "")
         for key, pattern in SENTENCES.items():
-            hit = s.rlike(f"^(?:{pattern})$")
-            known = F.when(hit, F.lit(key)) if known is None else known.when(hit, F.lit(key))
-        notices = []
-        for license, pattern in NAMES.items():
+            known = known.when(s.rlike(f"^(?:{pattern})$"), F.lit(key))
+        for key, pattern in NAMES.items():
             bare = pattern.replace("mit( license)?", "mit license")
-            notices.append(F.when(s.rlike(rf"^({_UNDER}{pattern}( .*)?|{_TITLE}{bare}( license)?)$"), F.lit(f"notice-{license}")))
-        other = F.when(s.rlike(r"\blicen[sc]e"), F.lit("unknown"))
-        return known.when(s.rlike(rf"^({_UNDER}|.{{1,80}}$)"), F.coalesce(*notices, other)).otherwise(other)
+            known = known.when((licence != "") & licence.rlike(f"^(?:{pattern}(?: .*)?|= {bare}(?: license)?)$"), F.lit(f"notice-{key}"))
+        return known.when(s.rlike(r"\blicen[sc]e"), F.lit("unknown"))
 
-    return F.filter(F.transform(F.filter(sentences, lambda s: s.rlike("|".join(_SIGNS))), name), lambda i: i.isNotNull())
+    telling = F.filter(sentences, lambda s: s.rlike("|".join(_SIGNS)))
+    return F.filter(F.transform(F.transform(telling, lambda s: F.struct(s.alias("text"), named(s).alias("licence"))), name), lambda i: i.isNotNull())
 
 
 def _apply_rules(identifiers: Column) -> Column:

@@ -30,6 +30,8 @@ from hearthlake.session import materialize, ship_package
 
 # Words of an edge, and of the grams that hold a path together.
 WINDOW, GRAM = 20, 5
+# Keys that are joined by broadcast at most.
+MOST_HEAVY = 1_000
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SPAN = "array<struct<first: int, upto: int>>"
@@ -99,6 +101,20 @@ def _same_document(left: str, right: str) -> F.Column:
     return F.col(f"{left}.id").eqNullSafe(F.col(f"{right}.id")) & (F.col(f"{left}.copy") == F.col(f"{right}.copy"))
 
 
+def _join_counted(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined with ``table``, which has a row per key and in ``n`` how
+    many of ``rows`` have that key.
+
+    At most ``MOST_HEAVY`` keys can hold more than their share of the rows each.
+    Those are broadcast, so that their rows stay where they are; all others
+    are light enough to be shuffled by key.
+    """
+    heavy = F.col("n") > F.lit(rows.count() / MOST_HEAVY)
+    few, many = table.where(heavy).drop("n"), table.where(~heavy).drop("n")
+    others = rows.join(F.broadcast(few.select(*keys)), keys, "left_anti")
+    return rows.join(F.broadcast(few), keys).unionByName(others.join(many.hint("merge"), keys))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """``docs`` without the words of repeated windows, and ``words_cut``.
 
@@ -118,11 +134,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # The tables of paths grow with the corpus, so none is ever broadcast.
     found = materialize(_all_paths(keyed, window))
-    grams = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), (F.min("path") < F.max("path")).alias("branches"))
-    shared = materialize(found.join(grams.where("n > 1").drop("n").hint("merge"), "gram"))
-    firsts = materialize(shared.groupBy("gram", "path").agg(F.min(place).alias("origin"), F.first("edges").alias("edges"), F.first("branches").alias("branches")))
+    grams = materialize(found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    shared = materialize(_join_counted(found, grams, ["gram"]))
+    firsts = materialize(shared.groupBy("gram", "path").agg(F.min(place).alias("origin"), F.first("edges").alias("edges"), F.count(F.lit(1)).alias("n")))
     span = lambda size: F.struct(F.col("at").alias("first"), (F.col("at") + size).cast("int").alias("upto")).alias("span")
-    later = shared.join(firsts.select("gram", "path", "origin").hint("merge"), ["gram", "path"]).where(place > F.col("origin"))
+    later = _join_counted(shared, firsts.where("n > 1").drop("edges"), ["gram", "path"]).where(place > F.col("origin"))
     whole = later.select("id", "copy", span(F.col("edges") + (window - 1)))
 
     @F.pandas_udf("array<struct<gram: bigint, edge: bigint, at: int>>")
@@ -130,11 +146,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         names = ("gram", "edge", "at")
         return pd.Series([[dict(zip(names, e)) for e in edges_of(t, b, window)] for t, b in zip(texts, branches)], dtype=object)
 
-    branches = firsts.where("branches").select("origin.*", "edges", "gram").groupBy("id", "copy").agg(F.collect_list(F.struct("at", "edges", "gram")).alias("branches"))
+    split = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("paths")).where("paths > 1")
+    branches = firsts.join(split.hint("merge"), "gram", "left_semi").select("origin.*", "edges", "gram").groupBy("id", "copy").agg(F.collect_list(F.struct("at", "edges", "gram")).alias("branches"))
     open_texts = keyed.alias("d").join(branches.alias("b").hint("merge"), _same_document("d", "b")).select("d.*", "b.branches")
     single = materialize(open_texts.select("id", "copy", F.inline(edges("text", "branches"))))
-    origins = single.groupBy("gram", "edge").agg(F.min(place).alias("origin"), F.max(place).alias("latest")).where("origin < latest").drop("latest")
-    parts = single.join(origins.hint("merge"), ["gram", "edge"]).where(place > F.col("origin")).select("id", "copy", span(window))
+    origins = materialize(single.groupBy("gram", "edge").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    parts = _join_counted(single, origins, ["gram", "edge"]).where(place > F.col("origin")).select("id", "copy", span(window))
 
     spans = whole.unionByName(parts).groupBy("id", "copy").agg(F.collect_set("span").alias("spans"))
 
