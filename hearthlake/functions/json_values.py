@@ -89,6 +89,20 @@ def flatten(value) -> dict:
     return out
 
 
+def containers(value) -> tuple[list[str], list[str]]:
+    """Dotted paths of the arrays and of the objects below the top-level
+    value, empty ones too, which :func:`flatten` cannot tell apart."""
+    found: tuple[list[str], list[str]] = ([], [])
+    todo = [(None, value)]
+    while todo:
+        prefix, v = todo.pop()
+        if prefix is not None:
+            found[isinstance(v, dict)].append(storable(prefix))
+        members = v.items() if isinstance(v, dict) else enumerate(v) if isinstance(v, list) else ()
+        todo += [(str(k) if prefix is None else f"{prefix}.{k}", c) for k, c in members if isinstance(c, (dict, list))]
+    return found
+
+
 def storable(text: str) -> str:
     """``text`` with a question mark for each half of a surrogate pair that
     stands alone, which no table can store."""
@@ -194,6 +208,8 @@ BODY_SCHEMA = StructType([
     StructField("values_json", ArrayType(StringType())),
     StructField("types", ArrayType(StringType())),
     StructField("texts", ArrayType(StringType())),
+    StructField("arrays", ArrayType(StringType())),
+    StructField("objects", ArrayType(StringType())),
 ])
 
 
@@ -218,15 +234,19 @@ def read_body(status, body, fields: tuple[str, ...] | None = None):
         return ("bad_json",) + empty[1:]
     root = "object" if isinstance(value, dict) else "array" if isinstance(value, list) else "scalar"
     flat = flatten(value)
-    leaves = list(flat.values())
+    leaves_by_path = {storable(k): v for k, v in flat.items()}
+    leaves = list(leaves_by_path.values())
+    arrays, objects = containers(value) if wanted & {"arrays", "objects"} else (None, None)
     out = {
         "reason": None if flat else "no_leaves",
         "root": root,
         "record": (to_json(flat) if flat else None) if "record" in wanted else None,
-        "paths": [storable(k) for k in flat] if "paths" in wanted else None,
+        "paths": list(leaves_by_path) if "paths" in wanted else None,
         "values_json": [to_json(v) for v in leaves] if "values_json" in wanted else None,
         "types": [json_type(v) for v in leaves] if "types" in wanted else None,
         "texts": [leaf_text(v) for v in leaves] if "texts" in wanted else None,
+        "arrays": arrays if "arrays" in wanted else None,
+        "objects": objects if "objects" in wanted else None,
     }
     return tuple(out[n] for n in names)
 

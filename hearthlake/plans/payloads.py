@@ -56,8 +56,10 @@ def read_responses(responses: DataFrame, fields: tuple[str, ...] | None = None)
 
 
 # Outputs each kind of query reads.
-LEAF_TEXTS = ("paths", "texts", "types")
+LEAF_TEXTS = ("paths", "texts")
 LEAF_VALUES = ("paths", "values_json", "types")
+LINE_TEXTS = ("paths", "texts", "arrays", "objects")
+ELEMENT_TEXTS = ("paths", "texts", "types", "arrays")
 
 
 def screen_responses(responses: DataFrame) -> DataFrame:
@@ -124,22 +126,23 @@ def payload_address_columns(read: DataFrame) -> DataFrame:
 
 
 def address_line_names(read: DataFrame) -> list[str]:
-    """Member names ``address<digits>`` found in any payload's address,
-    ordered by their number (a small distinct set)."""
+    """Member names ``address<digits>`` found in any payload's address, whatever
+    they hold, ordered by their number (a small distinct set)."""
     pattern = rf"^{re.escape(ADDRESS)}\.(address[0-9]+)$"
     names = (
         _objects(read)
-        .select(F.explode(F.col("__b.paths")).alias("p"))
+        .select(F.explode(F.concat("__b.paths", "__b.arrays", "__b.objects")).alias("p"))
         .where(F.col("p").rlike(pattern))
         .select(F.regexp_extract("p", pattern, 1).alias("n"))
         .distinct()
         .collect()
     )
-    return sorted((r.n for r in names), key=lambda n: int(n[len("address"):]))
+    return sorted((r.n for r in names), key=lambda n: (int(n[len("address"):]), n))
 
 
 def payload_address_line(read: DataFrame) -> DataFrame:
-    """The numbered address lines joined with ', ', empty places kept."""
+    """The numbered address lines joined with ', ', empty places kept. A line
+    that holds an object or array has no text of its own and stays empty."""
     names = address_line_names(read)
     parts = [F.coalesce(_member(f"{ADDRESS}.{n}"), F.lit("")) for n in names]
     line = F.concat_ws(", ", *parts) if parts else F.lit("")
@@ -149,34 +152,46 @@ def payload_address_line(read: DataFrame) -> DataFrame:
 def _elements(
     read: DataFrame, array_name: str, members: list[tuple[str, str]], index_name: str, digits: tuple[str, ...] = ()
 ) -> DataFrame:
-    """One row per (response, element) of ``DATA.<array_name>`` that has a
-    non-null listed member; members become columns as text (other scalars as
-    JSON text, integral numbers of the columns ``digits`` as plain digits).
+    """One row per (response, element) of the array ``DATA.<array_name>`` that
+    has a non-null listed member; members become columns as text (other scalars
+    as JSON text, integral numbers of the columns ``digits`` as plain digits).
+    An object whose keys happen to be numbers is no array and gives no row.
 
     A response's elements are put together inside its own row, so nothing is
-    shuffled.
+    shuffled. Its leaves are picked out once, then grouped by element.
     """
-    prefix = f"{DATA}.{array_name}."
+    array_path = f"{DATA}.{array_name}"
     names = "|".join(re.escape(m) for _, m in members)
-    pattern = rf"^{re.escape(prefix)}([0-9]+)\.({names})$"
-    places = F.array_distinct(
-        F.transform(F.filter("__b.paths", lambda p: p.rlike(pattern)), lambda p: F.regexp_extract(p, pattern, 1))
+    pattern = rf"^{re.escape(array_path)}\.(0|[1-9][0-9]*)\.({names})$"
+    leaves = F.arrays_zip(
+        F.col("__b.paths").alias("path"), F.col("__b.texts").alias("text"), F.col("__b.types").alias("kind")
+    )
+    picked = F.transform(
+        F.filter(leaves, lambda leaf: leaf.path.rlike(pattern)),
+        lambda leaf: F.struct(
+            F.regexp_extract(leaf.path, pattern, 1).cast("bigint").alias("place"),
+            F.regexp_extract(leaf.path, pattern, 2).alias("name"),
+            leaf.text.alias("text"), leaf.kind.alias("kind"),
+        ),
     )
 
-    def member(place: Column, out: str, name: str) -> Column:
-        path = F.concat(F.lit(prefix), place, F.lit(f".{name}"))
-        text = F.try_element_at(F.col("__m"), path)
+    def member(own: Column, out: str, name: str) -> Column:
+        leaf = F.get(F.filter(own, lambda x: x["name"] == name), F.lit(0))
+        text = leaf["text"]
         if out in digits:
-            kind = F.get("__b.types", (F.array_position("__b.paths", path) - 1).cast("int"))
-            whole = (kind == "number") & text.rlike(r"^-?[0-9]+\.0+$")
+            whole = (leaf["kind"] == "number") & text.rlike(r"^-?[0-9]+\.0+$")
             text = F.when(whole, F.regexp_replace(text, r"\.0+$", "")).otherwise(text)
         return text.alias(out)
 
-    elements = F.transform(
-        places, lambda i: F.struct(i.cast("bigint").alias(index_name), *[member(i, out, name) for out, name in members])
+    rows = _objects(read).where(F.array_contains("__b.arrays", array_path))
+    rows = rows.select("response_id", _member(f"{DATA}._id").alias("property_id"), picked.alias("__leaves"))
+    places = F.array_distinct(F.transform("__leaves", lambda x: x["place"]))
+    elements = rows.select("response_id", "property_id", "__leaves", F.explode(places).alias(index_name)).select(
+        "response_id", "property_id", index_name, F.filter("__leaves", lambda x: x["place"] == F.col(index_name)).alias("__own")
     )
-    rows = _objects(read).select("response_id", _member(f"{DATA}._id").alias("property_id"), F.inline(elements))
-    return rows.where(F.coalesce(*[out for out, _ in members]).isNotNull())
+    return elements.select(
+        "response_id", "property_id", index_name, *[member(F.col("__own"), out, name) for out, name in members]
+    ).where(F.coalesce(*[out for out, _ in members]).isNotNull())
 
 
 def payload_rooms(read: DataFrame) -> DataFrame:
@@ -230,12 +245,12 @@ def payload_address_columns_table(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def payload_address_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payload_address_line(_read(spark, data_dir, LEAF_TEXTS))
+    return payload_address_line(_read(spark, data_dir, LINE_TEXTS))
 
 
 def payload_rooms_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payload_rooms(_read(spark, data_dir, LEAF_TEXTS))
+    return payload_rooms(_read(spark, data_dir, ELEMENT_TEXTS))
 
 
 def payload_images_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payload_images(_read(spark, data_dir, LEAF_TEXTS))
+    return payload_images(_read(spark, data_dir, ELEMENT_TEXTS))

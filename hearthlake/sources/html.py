@@ -135,8 +135,8 @@ class _LinkFinder(HTMLParser):
             if href:
                 try:
                     self.links.append(resolve(self.base_url, href))
-                except ValueError:  # not a URL, such as http://[x/
-                    pass
+                except ValueError:  # not a URL, such as http://[x/: kept as written
+                    self.links.append(href)
         if tag not in VOID:
             self.stack.append((tag, set((first.get("class") or "").split())))
 

@@ -32,9 +32,9 @@ def test_nesting_scripts_and_entities():
     ]
 
 
-def test_an_impossible_href_is_passed_over():
+def test_an_impossible_href_stays_as_written():
     html = '<div class="property-card"><div class="property-name"><a href="http://[x/">x</a><a href="/ok/">y</a></div></div>'
-    assert links_in_page(html, BASE) == ["https://www.homefinder.example/ok/"]
+    assert links_in_page(html, BASE) == ["http://[x/", "https://www.homefinder.example/ok/"]
 
 
 # Made-up fragments and the links that an HTML5 parser's tree gives.

@@ -235,3 +235,27 @@ def test_single_bad_records_do_not_stop_a_batch(spark):
     assert got[3].texts == ["? x", "2"] and json.loads(got[3].record) == {"a": "\ud83d x", "\ud83d": 2}
     assert got[4].texts == ["1e400"] and json.loads(got[4].record) == {"a": "1e400"}
     assert got[5].texts == ["7"]
+
+
+def test_only_arrays_have_elements_and_every_address_line_counts(spark):
+    # Made-up payloads: arrays, objects whose keys are numbers, and address lines without a text.
+    def data(inner):
+        return json.dumps({"result": {"pageContext": {"propertyData": inner}}})
+
+    bodies = [
+        data({"_id": "a", "images": {"0": {"url": "x"}}, "room_details": {"1": {"name": "Hall"}}, "address": {"address5": {}}}),
+        data({"_id": "b", "images": [{"url": "y"}, ["z"], {"url": None}, {"order": 4.0}], "room_details": [{}, {"name": "Attic"}]}),
+        data({"_id": "c", "images": [], "address": {"address1": "1 Main St", "address10": ["n"], "address5": {"x": 1}}}),
+        '{"a\\ud800": 1, "a\\ud801": 2}',
+    ]
+    ts = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    responses = spark.createDataFrame(
+        [(i, "u", 200, ts, b) for i, b in enumerate(bodies)],
+        "response_id bigint, url string, status int, fetched_at timestamp, body string",
+    )
+    read = P.read_responses(responses)
+    images = P.payload_images(read).select("property_id", "image_index", "full_url", "image_order").collect()
+    assert sorted(tuple(r) for r in images) == [("b", 0, "y", None), ("b", 3, None, "4")]
+    assert [(r.property_id, r.room_index, r.room_name) for r in P.payload_rooms(read).collect()] == [("b", 1, "Attic")]
+    lines = {r.response_id: r.address_line for r in P.payload_address_line(read).collect()}
+    assert lines == {0: ", , ", 1: ", , ", 2: "1 Main St, , ", 3: ", , "}
