@@ -6,11 +6,16 @@ first occurrence stays. Documents stand in the order of their ids.
 
 Lines are hashed, and a window slides over them that always holds just enough
 lines for ``MIN_WORDS`` words, once counted from its first and once from its
-last line. The least line hash in a window is its fingerprint. A run that long
-holds a whole window wherever it occurs, so no repeated run can escape. Where
-fingerprint and window digest occur at several positions, each is compared
-with the first; windows that hit side by side extend a match both ways to the
-whole repeated run.
+last line. The line with the least hash in a window is selected as its
+fingerprint. A run that long holds a whole window wherever it occurs, so no
+repeated run can escape.
+
+Positions are joined by fingerprint: those whose fingerprint is selected nowhere
+else, which is most of a corpus, go no further. From the others a match is
+extended up and down to the windows around the fingerprint, which are compared
+with their first occurrence; windows that hit side by side extend it to the whole
+repeated run. Where a run follows directly on itself, the overlap counts as
+repeated.
 """
 
 from __future__ import annotations
@@ -26,15 +31,16 @@ from hearthlake.session import materialize, ship_package
 
 MIN_WORDS = 50
 
-WINDOWS = "array<struct<fingerprint: bigint, window: bigint, first: int, last: int>>"
+POSITIONS = "array<struct<fingerprint: bigint, windows: array<struct<window: bigint, first: int, last: int>>>>"
 
 
 def _digest(data: bytes) -> int:
     return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
-def line_windows(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, int]]:
-    """(fingerprint, digest, first line, last line) of each window.
+def selected_positions(text: str | None, min_words: int = MIN_WORDS) -> list[dict]:
+    """The lines selected as fingerprints, each with the windows that it is the
+    least of, as (digest, first line, last line).
 
     Lines are compared without blanks around them; blank lines are passed over.
     """
@@ -49,7 +55,11 @@ def line_windows(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[int
     ends = np.searchsorted(upto, upto[:-1] + min_words)
     starts = np.searchsorted(upto, upto[1:] - min_words, side="right") - 1
     spans = {(a, b) for a, b in enumerate(ends.tolist()) if b <= n} | {(a, b + 1) for b, a in enumerate(starts.tolist()) if a >= 0}
-    return [(min(codes[a:b]), _digest(raw[8 * a : 8 * b]), lines[a][0], lines[b - 1][0]) for a, b in sorted(spans)]
+    around: dict[int, list[dict]] = {}
+    for a, b in sorted(spans):
+        window = {"window": _digest(raw[8 * a : 8 * b]), "first": lines[a][0], "last": lines[b - 1][0]}
+        around.setdefault(min(range(a, b), key=codes.__getitem__), []).append(window)
+    return [{"fingerprint": codes[at], "windows": windows} for at, windows in around.items()]
 
 
 def cut_lines(text: str, runs: list[dict]) -> tuple[str, int]:
@@ -76,13 +86,16 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf(WINDOWS)
-    def windows_of(texts: pd.Series) -> pd.Series:
-        names = ("fingerprint", "window", "first", "last")
-        return pd.Series([[dict(zip(names, w)) for w in line_windows(t, min_words)] for t in texts], dtype=object)
+    @F.pandas_udf(POSITIONS)
+    def positions_of(texts: pd.Series) -> pd.Series:
+        return pd.Series([selected_positions(t, min_words) for t in texts], dtype=object)
 
     keyed = docs.drop("lines_cut").withColumns({"__id": F.col(id_col), "__copy": F.xxhash64(text_col)})
-    windows = materialize(keyed.select("__id", "__copy", F.inline(windows_of(text_col))))
+    positions = materialize(keyed.select("__id", "__copy", F.inline(positions_of(text_col))))
+    shared = positions.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    windows = materialize(
+        positions.join(shared.hint("merge"), "fingerprint", "left_semi").select("__id", "__copy", "fingerprint", F.inline("windows"))
+    )
     place = F.struct("__id", "__copy", "first")
     firsts = materialize(
         windows.groupBy("fingerprint", "window").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
