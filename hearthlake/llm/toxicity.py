@@ -35,10 +35,10 @@ SECOND_PERSON = frozenset(
 # Digits and signs that stand for letters in disguised words.
 _DISGUISE = str.maketrans("013457@$!", "oieastasi")
 _PREFIXES = (4, 5, 6)
-# A learned term needs this many lines of toxic documents, and must be this
-# many times likelier there than in clean ones.
-LEAST_LINES, LEAST_ODDS = 8, 25.0
-MOST_TERMS = 5_000
+# A learned term needs this many lines of toxic documents and this share of
+# them, and must be this many times likelier there than in clean ones. The share
+# bounds the number of terms by 100,000 times the words of an average line.
+LEAST_LINES, LEAST_SHARE, LEAST_ODDS = 8, 1e-5, 25.0
 NEAR = 5
 
 FEATURES = ("insults", "any_insult", "insult_near_you", "second_person", "disguised", "capitals", "shouted", "marks", "exclaims")
@@ -106,19 +106,22 @@ def learn_terms(labelled: DataFrame) -> set[str]:
     """Words (ending in ``$``) and word beginnings typical of toxic documents.
 
     A line counts once however many documents repeat it, so that a copied
-    text doesn't make its own rare words look toxic.
+    text doesn't make its own rare words look toxic. Words are counted first;
+    their beginnings add up the counts of the words that have them.
     """
     lines = labelled.select("toxic", F.explode(F.split(F.lower("text"), "\n")).alias("line")).groupBy("line").agg(F.min("toxic").alias("toxic"))
+    lines = materialize(lines)
     words = F.array_distinct(F.filter(F.split("line", r"[^\p{L}]+"), lambda w: F.length(w) > 3))
-    forms = lambda w: F.array(F.concat(w, F.lit("$")), *[F.when(F.length(w) >= n, F.substring(w, 1, n)) for n in _PREFIXES])
-    terms = lines.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform(words, forms)))).alias("term"))
     total = lines.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).first()
     if not total.t or total.t == total.n:
         return set()
-    counts = terms.where("term is not null").groupBy("term").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
+    both = [F.sum("t").alias("t"), F.sum("n").alias("n")]
+    seen = lines.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
+    forms = F.array(F.concat("word", F.lit("$")), *[F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in _PREFIXES])
+    counts = seen.select("t", "n", F.explode(forms).alias("term")).where("term is not null").groupBy("term").agg(*both)
     odds = ((F.col("t") + 0.5) / total.t) / ((F.col("n") - F.col("t") + 0.5) / (total.n - total.t))
-    chosen = counts.where((F.col("t") >= LEAST_LINES) & (odds >= LEAST_ODDS))
-    return {r.term for r in chosen.orderBy(F.desc("t"), "term").limit(MOST_TERMS).select("term").collect()}
+    chosen = counts.where((F.col("t") >= max(LEAST_LINES, LEAST_SHARE * total.t)) & (odds >= LEAST_ODDS))
+    return {r.term for r in chosen.select("term").collect()}
 
 
 @dataclass
@@ -140,11 +143,12 @@ def _features_column(spark, lexicon: Lexicon, text: str) -> Column:
 
 
 def train(labelled: DataFrame, max_docs: int = 20_000, seed: int = 0) -> ToxicityModel:
-    """Learn from (text, toxic 0/1) rows, at most about ``max_docs`` of them.
+    """Learn from (text, toxic 0/1) rows.
 
-    The bound holds for the labelled sample alone; it is drawn by a hash of
-    the text. Rows with a null text or label are skipped. Without both labels
-    every document gets the share of toxic ones as its score.
+    Insults are counted in all of them. The trees and the calibration are fitted
+    on a sample of about ``max_docs`` at most, drawn by a hash of the text. Rows
+    with a null text or label are skipped. Without both labels every document
+    gets the share of toxic ones as its score.
     """
     spark = labelled.sparkSession
     ship_package(spark)
@@ -156,7 +160,7 @@ def train(labelled: DataFrame, max_docs: int = 20_000, seed: int = 0) -> Toxicit
     share = counts.get(1, 0) / max(sum(counts.values()), 1)
     if len(counts) < 2:
         return ToxicityModel(Lexicon(set()), None, None, share)
-    lexicon = Lexicon(learn_terms(sample))
+    lexicon = Lexicon(learn_terms(known))
     table = materialize(sample.select("toxic", "fold", vector_to_array(_features_column(spark, lexicon, "text")).alias("f")))
     table = table.select(F.col("toxic").cast("double").alias("toxic"), "fold", array_to_vector("f").alias("features")).coalesce(4).cache()
     fit, rest = table.where("fold > 0"), table.where("fold = 0")
