@@ -110,15 +110,16 @@ def learn_terms(labelled: DataFrame) -> set[str]:
     their beginnings add up the counts of the words that have them.
     """
     lines = labelled.select("toxic", F.explode(F.split(F.lower("text"), "\n")).alias("line")).groupBy("line").agg(F.min("toxic").alias("toxic"))
-    lines = materialize(lines)
     words = F.array_distinct(F.filter(F.split("line", r"[^\p{L}]+"), lambda w: F.length(w) > 3))
-    total = lines.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).first()
-    if not total.t or total.t == total.n:
+    # The empty word stands for the line itself, so one pass gives the totals too.
+    seen = lines.select("toxic", F.explode(F.concat(words, F.array(F.lit("")))).alias("word"))
+    seen = materialize(seen.groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("n")))
+    total = seen.where("word = ''").first()
+    if total is None or total.t in (0, total.n):
         return set()
-    both = [F.sum("t").alias("t"), F.sum("n").alias("n")]
-    seen = lines.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
     forms = F.array(F.concat("word", F.lit("$")), *[F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in _PREFIXES])
-    counts = seen.select("t", "n", F.explode(forms).alias("term")).where("term is not null").groupBy("term").agg(*both)
+    terms = seen.where("word <> ''").select("t", "n", F.explode(forms).alias("term")).where("term is not null")
+    counts = terms.groupBy("term").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
     odds = ((F.col("t") + 0.5) / total.t) / ((F.col("n") - F.col("t") + 0.5) / (total.n - total.t))
     chosen = counts.where((F.col("t") >= max(LEAST_LINES, LEAST_SHARE * total.t)) & (odds >= LEAST_ODDS))
     return {r.term for r in chosen.select("term").collect()}
