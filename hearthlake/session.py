@@ -30,8 +30,9 @@ DEFAULT_CONF = {
 # five times the median and above 512 MB counts as skewed and is split;
 # broadcasts stay below 64 MB of measured size; Arrow batches for the JSON
 # and HTML helpers hold at most 2,000 rows, since a payload or page can be
-# hundreds of kilobytes.
+# hundreds of kilobytes. Streams keep their keyed state on disk, not on the heap.
 CLUSTER_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.shuffle.partitions": "20000",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",

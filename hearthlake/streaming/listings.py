@@ -1,32 +1,41 @@
 """Streaming jobs over raw listing batches.
 
-Raw batches (all rows sharing one ``ingested_at``) arrive whole and in load
-time order; a micro-batch may hold one or several of them. Each processor
-below handles its micro-batch with the same vectorised logic as the batch
-jobs, ordering batches inside the micro-batch by load time, and keeps its
-state as epoch tables (:mod:`hearthlake.streaming.state`), so replays and
-restarts are exact.
-
-    silver        seen ids = the silver properties table itself
-    postcode mart state = per-listing version and base candidates, which
-                  merge by re-aggregation, and per-postcode sums, updated
-                  from the listings each micro-batch touches
-    price events  state = last price per listing and the load-date high mark
-    new listings  state = append-only set of seen listing ids
+A raw batch (all rows sharing one ``ingested_at``) arrives as one file, and the
+batches arrive in load time order; see
+:func:`hearthlake.streaming.runner.arriving_files`. What has to be remembered of
+each listing lies in Spark's state store, so a micro-batch reads and writes the
+state of only the listings that it holds:
+
+    new listings   which listing ids, and which days of a batch, were seen
+    price events   the last price; the stream's watermark is the high mark
+    postcode mart  distinct prices and current addresses
+
+These three take one raw batch in a micro-batch. The silver job may take several
+at once, since it orders them itself; its seen ids are the silver properties
+table. Outputs are epoch tables (:mod:`hearthlake.streaming.state`), which a
+replayed micro-batch overwrites.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hearthlake.operators.latest import top_per_key
+from hearthlake.functions.text import postcode_from_address
 from hearthlake.plans import jobs
 from hearthlake.plans import warehouse as W
+from hearthlake.session import ship_package
 from hearthlake.streaming.state import EpochTables
 
 KEY = "prop_key"
 BATCH = "ingested_at"
+DAY_SECONDS = 86_400
 
 
 def silver_processor(silver_root: str, state_root: str):
@@ -44,122 +53,132 @@ def silver_report(spark, state_root: str) -> DataFrame | None:
     return EpochTables(spark, state_root).all("silver_report")
 
 
-def _contributions(versions: DataFrame, base: DataFrame) -> DataFrame:
-    """(postcode, total, priced, rows): what a set of listings adds to the
-    mart. Every version counts once per base row of its listing; versions
-    without a base row (null id included) fall in the null postcode."""
-    v = versions.select(F.col(KEY).alias("__k"), F.col("prop_price").cast("bigint").alias("__p"))
-    b = W.postcode_base(base).select(F.col("prop_id").alias("__k"), "postcode")
-    joined = v.join(b, "__k", "left")
-    return joined.groupBy("postcode").agg(
-        F.sum("__p").alias("total"), F.count("__p").alias("priced"), F.count(F.lit(1)).alias("rows")
+# ------------------------------------------------------------ postcode mart
+
+SUMS = "postcode string, total bigint, priced bigint, rows bigint"
+
+
+def _additions(prices: list, current: dict) -> Counter:
+    """What a listing adds to (postcode, measure): each distinct price and status
+    counts once per current row, or once without postcode if there is none."""
+    priced = [int(price) for price, _ in prices if price is not None]
+    measures = {"total": sum(priced), "priced": len(priced), "rows": len(prices)}
+    added: Counter = Counter()
+    for postcode in [row[1] for row in current.values()] or [None]:
+        for measure, value in measures.items():
+            added[postcode, measure] += value
+    return added
+
+
+def _mart_changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    prices, current = json.loads(state.get[0]) if state.exists else ([], {})
+    before = _additions(prices, current) if state.exists else Counter()
+    known = {tuple(p) for p in prices}
+    for part in parts:
+        for version, place, rank, postcode in zip(part["version"], part["place"], part["rank"], part["postcode"]):
+            known.add(tuple(json.loads(version)))
+            if key[0] is None:
+                continue
+            # Null ranks lowest, as in the batch job.
+            order = [[value is not None, value or ""] for value in json.loads(rank)]
+            if place not in current or order > current[place][0]:
+                current[place] = [order, postcode]
+    prices = sorted(known, key=str)
+    state.update((json.dumps([prices, current]),))
+    after = _additions(prices, current)
+    after.subtract(before)
+    postcodes = {postcode for (postcode, _), value in after.items() if value}
+    rows = [(p, after[p, "total"], after[p, "priced"], after[p, "rows"]) for p in postcodes]
+    yield pd.DataFrame(rows, columns=["postcode", "total", "priced", "rows"])
+
+
+def mart_changes(stream: DataFrame) -> DataFrame:
+    """(postcode, total, priced, rows): what each listing of a micro-batch adds to,
+    or takes from, the sums behind the mart."""
+    ship_package(stream.sparkSession)
+
+    def values(columns: list[str]):
+        return F.to_json(F.array(*[F.col(c).cast("string") for c in columns]))
+
+    staged = W.stage_properties(stream).withColumn("prop_price", F.col("prop_price").cast("bigint"))
+    rows = staged.select(
+        KEY,
+        values(["prop_price", "prop_status"]).alias("version"),
+        values([k for k in W.BASE_KEYS if k != KEY]).alias("place"),
+        values(W.BASE_ORDER).alias("rank"),
+        postcode_from_address("page_display_address").alias("postcode"),
+    )
+    return rows.groupBy(KEY).applyInPandasWithState(
+        _mart_changes, SUMS, "listing string", "append", GroupStateTimeout.NoTimeout
     )
-
-
-def _touching(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose listing id is in ``keys`` (null equal to null)."""
-    return df.join(keys, df[KEY].eqNullSafe(keys["__touched"]), "left_semi")
 
 
 def mart_processor(state_root: str):
-    """Keep the postcode price mart equal to the batch mart over all rows
-    received so far, republishing it after every micro-batch.
+    """Republish the mart after every micro-batch of :func:`mart_changes`."""
 
-    Per-listing version and base candidates are merged into state; the
-    per-postcode sums are updated by removing what the listings touched by
-    this micro-batch contributed before and adding what they contribute
-    now, so the mart itself never needs a pass over all listings.
-    """
-
-    def process(df: DataFrame, epoch: int) -> None:
-        spark = df.sparkSession
-        state = EpochTables(spark, state_root)
-        staged = W.stage_properties(df)
-        touched = touched_keys(staged)
-        versions = W.version_candidates(staged)
-        base = W.postcode_candidates(staged)
-        old_v = state.latest_before("versions", epoch)
-        old_b = state.latest_before("base", epoch)
-        old_sums = state.latest_before("sums", epoch)
-        parts = []
-        if old_v is not None:
-            versions = W.version_candidates(old_v.unionByName(versions))
-            base = W.postcode_candidates(old_b.unionByName(base))
-            before = _contributions(_touching(old_v, touched), _touching(old_b, touched))
-            parts.append(before.select(
-                "postcode", (-F.col("total")).alias("total"), (-F.col("priced")).alias("priced"),
-                (-F.col("rows")).alias("rows"),
-            ))
-        versions = state.write("versions", epoch, versions)
-        base = state.write("base", epoch, base)
-        parts.append(_contributions(_touching(versions, touched), _touching(base, touched)))
-        if old_sums is not None:
-            parts.append(old_sums)
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        sums = merged.groupBy("postcode").agg(
-            F.sum("total").alias("total"), F.sum("priced").alias("priced"), F.sum("rows").alias("rows")
-        ).where("rows > 0")
-        sums = state.write("sums", epoch, sums)
-        mart = sums.select(
-            "postcode",
-            F.when(F.col("priced") > 0, F.col("total").cast("double") / F.col("priced")).alias("average_price"),
-        )
-        state.write("mart", epoch, mart)
+    def process(changes: DataFrame, epoch: int) -> None:
+        state = EpochTables(changes.sparkSession, state_root)
+        before = state.latest_before("mart", epoch, SUMS)
+        if before is not None:
+            changes = before.unionByName(changes)
+        sums = changes.groupBy("postcode").agg(*[F.sum(c).alias(c) for c in ("total", "priced", "rows")]).where("rows > 0")
+        average = F.when(F.col("priced") > 0, F.col("total").cast("double") / F.col("priced"))
+        state.write("mart", epoch, sums.withColumn("average_price", average))
 
     return process
 
 
-def touched_keys(staged: DataFrame) -> DataFrame:
-    """The distinct listing ids (null included) of a micro-batch."""
-    return staged.select(F.col(KEY).alias("__touched")).distinct()
-
-
 def current_mart(spark, state_root: str) -> DataFrame | None:
-    return EpochTables(spark, state_root).latest("mart")
+    mart = EpochTables(spark, state_root).latest("mart")
+    return None if mart is None else mart.select("postcode", "average_price")
+
+
+# ------------------------------------------------------------- price events
+
+EVENTS = "property_id string, ingested_at string, load_date date, old_price bigint, new_price bigint"
+
+
+def _price_changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    latest_late = state.getCurrentWatermarkMs() // 1000
+    sightings = set()
+    for part in parts:
+        part = part[part["priced"] & (part["day"] * DAY_SECONDS > latest_late)]
+        sightings.update(zip(part[BATCH], part["day"], part["load_date"], part["price"]))
+    last = state.get[0] if state.exists else None
+    events = []
+    for batch, _, load_date, price in sorted(sightings):
+        if last is not None and price != last:
+            events.append((key[0], batch, load_date, last, price))
+        last = int(price)
+    if last is not None:
+        state.update((last,))
+    yield pd.DataFrame(events, columns=["property_id", BATCH, "load_date", "old_price", "new_price"])
+
+
+def price_changes(stream: DataFrame, late_days: int = 7) -> DataFrame:
+    """(listing, batch, day, old price, new price) whenever a listing's price differs
+    from its previous sighting. Rows more than ``late_days`` before the greatest
+    load date of all earlier batches are dropped."""
+    ship_package(stream.sparkSession)
+    day = F.coalesce(F.unix_date("load_date"), F.lit(0)).cast("bigint")
+    # Every row moves the watermark, so rows without id or price are left out only
+    # behind it. Spark drops rows at the watermark too, hence the second more.
+    rows = stream.select(
+        KEY, BATCH, "load_date", day.alias("day"),
+        (F.col(KEY).isNotNull() & F.col("prop_price").isNotNull()).alias("priced"),
+        F.coalesce(F.col("prop_price").cast("bigint"), F.lit(0)).alias("price"),
+        F.timestamp_seconds(day * DAY_SECONDS).alias("seen_at"),
+    ).withWatermark("seen_at", f"{late_days * DAY_SECONDS + 1} seconds")
+    return rows.groupBy(KEY).applyInPandasWithState(
+        _price_changes, EVENTS, "price bigint", "append", GroupStateTimeout.NoTimeout
+    )
 
 
-def price_events_processor(state_root: str, late_days: int = 7):
-    """Emit (listing, batch, day, old price, new price) whenever a listing's
-    price differs from its previous sighting; rows more than ``late_days``
-    before the greatest load date of all earlier batches are dropped."""
+def price_events_processor(state_root: str):
+    """Keep the events of every micro-batch of :func:`price_changes`."""
 
-    def process(df: DataFrame, epoch: int) -> None:
-        spark = df.sparkSession
-        state = EpochTables(spark, state_root)
-        mark_row = state.latest_before("high_mark", epoch)
-        mark = mark_row.first()[0] if mark_row is not None else None
-        per_batch = df.groupBy(BATCH).agg(F.max("load_date").alias("__bmax"))
-        earlier = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.max("__bmax").over(earlier)
-        if mark is not None:
-            prior = F.greatest(F.coalesce(prior, F.lit(mark)), F.lit(mark))
-        per_batch = per_batch.withColumn("__prior", prior)
-        # One row per batch of this micro-batch: a small, bounded side.
-        rows = df.join(F.broadcast(per_batch), BATCH)
-        kept = rows.where(F.col("__prior").isNull() | (F.col("load_date") >= F.date_sub("__prior", late_days)))
-        priced = kept.where(F.col(KEY).isNotNull() & F.col("prop_price").isNotNull()).select(
-            KEY, BATCH, "load_date", F.col("prop_price").cast("bigint").alias("price")
-        ).distinct()
-        w = Window.partitionBy(KEY).orderBy(BATCH, "load_date", "price")
-        seq = priced.withColumn("__prev", F.lag("price").over(w)).withColumn("__n", F.row_number().over(w))
-        last = state.latest_before("last_price", epoch)
-        if last is not None:
-            seq = seq.join(last.withColumnRenamed("price", "__last"), KEY, "left")
-            seq = seq.withColumn("__prev", F.when(F.col("__n") == 1, F.col("__last")).otherwise(F.col("__prev")))
-        events = seq.where(F.col("__prev").isNotNull() & (F.col("__prev") != F.col("price"))).select(
-            F.col(KEY).alias("property_id"), BATCH, "load_date",
-            F.col("__prev").alias("old_price"), F.col("price").alias("new_price"),
-        )
-        state.write("events", epoch, events)
-        newest = top_per_key(priced, [KEY], [BATCH, "load_date", "price"], ["price"])
-        if last is not None:
-            newest = last.join(newest.select(KEY), KEY, "left_anti").unionByName(newest)
-        state.write("last_price", epoch, newest)
-        new_mark = df.select(F.max("load_date")).first()[0]
-        marks = [m for m in (mark, new_mark) if m is not None]
-        state.write("high_mark", epoch, spark.createDataFrame([(max(marks) if marks else None,)], "high_mark date"))
+    def process(events: DataFrame, epoch: int) -> None:
+        EpochTables(events.sparkSession, state_root).write("events", epoch, events)
 
     return process
 
@@ -168,20 +187,23 @@ def price_events(spark, state_root: str) -> DataFrame | None:
     return EpochTables(spark, state_root).all("events")
 
 
+# ------------------------------------------------------------- new listings
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """(ingested_at, id, of_batch, day): each listing id when it is first seen, and
+    each day of each batch."""
+    listing = F.struct(F.col(KEY).alias("id"), F.lit(None).cast("string").alias("of_batch"), F.lit(None).cast("date").alias("day"))
+    day = F.struct(F.lit(None).cast("string").alias("id"), F.col(BATCH).alias("of_batch"), F.col("load_date").alias("day"))
+    return stream.select(BATCH, F.inline(F.array(listing, day))).dropDuplicates(["id", "of_batch", "day"])
+
+
 def new_listings_processor(state_root: str):
-    """Count, per batch, the listing ids no earlier batch held."""
+    """Count, per batch, the listing ids no earlier batch held, from
+    :func:`first_sightings`."""
 
-    def process(df: DataFrame, epoch: int) -> None:
-        spark = df.sparkSession
-        state = EpochTables(spark, state_root)
-        firsts = df.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.min(BATCH).alias(BATCH))
-        seen = state.all_before("seen", epoch)
-        new = firsts if seen is None else firsts.join(seen, KEY, "left_anti")
-        new = state.write("seen_candidates", epoch, new)
-        days = df.groupBy(BATCH).agg(F.min("load_date").alias("load_date"))
-        counts = new.groupBy(BATCH).agg(F.count(F.lit(1)).alias("new_listings")).join(days, BATCH)
-        state.write("counts", epoch, counts.select(BATCH, "load_date", "new_listings"))
-        state.write("seen", epoch, new.select(KEY))
+    def process(firsts: DataFrame, epoch: int) -> None:
+        counts = firsts.groupBy(BATCH).agg(F.min("day").alias("load_date"), F.count("id").alias("new_listings"))
+        EpochTables(firsts.sparkSession, state_root).write("counts", epoch, counts.where("new_listings > 0"))
 
     return process
 
