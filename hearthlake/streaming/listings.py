@@ -3,13 +3,15 @@
 A raw batch (all rows sharing one ``ingested_at``) arrives as one file, and the
 batches arrive in load time order; see
 :func:`hearthlake.streaming.runner.arriving_files`. What has to be remembered of
-each listing lies in Spark's state store, so a micro-batch reads and writes the
-state of only the listings that it holds:
+each listing lies in Spark's state store:
 
     new listings   which listing ids, and which days of a batch, were seen
     price events   the last price; the stream's watermark is the high mark
     postcode mart  distinct prices and current addresses
 
+Prices and addresses are kept in buckets of listings, since Python handles a
+thousand listings of one bucket in the time that it takes to start on another.
+
 These three take one raw batch in a micro-batch. The silver job may take several
 at once, since it orders them itself; its seen ids are the silver properties
 table. Outputs are epoch tables (:mod:`hearthlake.streaming.state`), which a
@@ -23,7 +25,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -36,6 +38,23 @@ from hearthlake.streaming.state import EpochTables
 KEY = "prop_key"
 BATCH = "ingested_at"
 DAY_SECONDS = 86_400
+# Buckets that hold the state of all listings; choose more of them beyond some
+# ten million listings. They stay as they are when a stream first starts.
+BUCKETS = 256
+BUCKET = "listing_bucket"
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(KEY), F.lit(BUCKETS)).alias(BUCKET)
+
+
+def _held(state: GroupState) -> dict:
+    """What a bucket remembers, by listing."""
+    return dict(json.loads(state.get[0])) if state.exists else {}
+
+
+def _hold(state: GroupState, held: dict) -> None:
+    state.update((json.dumps(list(held.items())),))
 
 
 def silver_processor(silver_root: str, state_root: str):
@@ -71,30 +90,35 @@ def _additions(prices: list, current: dict) -> Counter:
 
 
 def _mart_changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    prices, current = json.loads(state.get[0]) if state.exists else ([], {})
-    before = _additions(prices, current) if state.exists else Counter()
-    known = {tuple(p) for p in prices}
+    held = _held(state)
+    seen: dict = {}
+    changes: Counter = Counter()
     for part in parts:
-        for version, place, rank, postcode in zip(part["version"], part["place"], part["rank"], part["postcode"]):
+        for listing, version, place, rank, postcode in zip(*[part[c] for c in (KEY, "version", "place", "rank", "postcode")]):
+            if listing not in seen:
+                prices, current = held.get(listing, ([], {}))
+                changes.subtract(_additions(prices, current))
+                seen[listing] = {tuple(p) for p in prices}, current
+            known, current = seen[listing]
             known.add(tuple(json.loads(version)))
-            if key[0] is None:
+            if listing is None:
                 continue
             # Null ranks lowest, as in the batch job.
             order = [[value is not None, value or ""] for value in json.loads(rank)]
             if place not in current or order > current[place][0]:
                 current[place] = [order, postcode]
-    prices = sorted(known, key=str)
-    state.update((json.dumps([prices, current]),))
-    after = _additions(prices, current)
-    after.subtract(before)
-    postcodes = {postcode for (postcode, _), value in after.items() if value}
-    rows = [(p, after[p, "total"], after[p, "priced"], after[p, "rows"]) for p in postcodes]
+    for listing, (known, current) in seen.items():
+        held[listing] = sorted(known, key=str), current
+        changes.update(_additions(*held[listing]))
+    _hold(state, held)
+    postcodes = {postcode for (postcode, _), value in changes.items() if value}
+    rows = [(p, changes[p, "total"], changes[p, "priced"], changes[p, "rows"]) for p in postcodes]
     yield pd.DataFrame(rows, columns=["postcode", "total", "priced", "rows"])
 
 
 def mart_changes(stream: DataFrame) -> DataFrame:
-    """(postcode, total, priced, rows): what each listing of a micro-batch adds to,
-    or takes from, the sums behind the mart."""
+    """(postcode, total, priced, rows): what the listings of a micro-batch add to,
+    or take from, the sums behind the mart."""
     ship_package(stream.sparkSession)
 
     def values(columns: list[str]):
@@ -102,14 +126,14 @@ def mart_changes(stream: DataFrame) -> DataFrame:
 
     staged = W.stage_properties(stream).withColumn("prop_price", F.col("prop_price").cast("bigint"))
     rows = staged.select(
-        KEY,
+        _bucket(), KEY,
         values(["prop_price", "prop_status"]).alias("version"),
         values([k for k in W.BASE_KEYS if k != KEY]).alias("place"),
         values(W.BASE_ORDER).alias("rank"),
         postcode_from_address("page_display_address").alias("postcode"),
     )
-    return rows.groupBy(KEY).applyInPandasWithState(
-        _mart_changes, SUMS, "listing string", "append", GroupStateTimeout.NoTimeout
+    return rows.groupBy(BUCKET).applyInPandasWithState(
+        _mart_changes, SUMS, "listings string", "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -143,15 +167,15 @@ def _price_changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState)
     sightings = set()
     for part in parts:
         part = part[part["priced"] & (part["day"] * DAY_SECONDS > latest_late)]
-        sightings.update(zip(part[BATCH], part["day"], part["load_date"], part["price"]))
-    last = state.get[0] if state.exists else None
+        sightings.update(zip(part[BATCH], part["day"], part["load_date"], part["price"], part[KEY]))
+    last = _held(state)
     events = []
-    for batch, _, load_date, price in sorted(sightings):
-        if last is not None and price != last:
-            events.append((key[0], batch, load_date, last, price))
-        last = int(price)
-    if last is not None:
-        state.update((last,))
+    for batch, _, load_date, price, listing in sorted(sightings):
+        if last.get(listing, price) != price:
+            events.append((listing, batch, load_date, last[listing], price))
+        last[listing] = int(price)
+    if sightings:
+        _hold(state, last)
     yield pd.DataFrame(events, columns=["property_id", BATCH, "load_date", "old_price", "new_price"])
 
 
@@ -164,13 +188,13 @@ def price_changes(stream: DataFrame, late_days: int = 7) -> DataFrame:
     # Every row moves the watermark, so rows without id or price are left out only
     # behind it. Spark drops rows at the watermark too, hence the second more.
     rows = stream.select(
-        KEY, BATCH, "load_date", day.alias("day"),
+        _bucket(), KEY, BATCH, "load_date", day.alias("day"),
         (F.col(KEY).isNotNull() & F.col("prop_price").isNotNull()).alias("priced"),
         F.coalesce(F.col("prop_price").cast("bigint"), F.lit(0)).alias("price"),
         F.timestamp_seconds(day * DAY_SECONDS).alias("seen_at"),
     ).withWatermark("seen_at", f"{late_days * DAY_SECONDS + 1} seconds")
-    return rows.groupBy(KEY).applyInPandasWithState(
-        _price_changes, EVENTS, "price bigint", "append", GroupStateTimeout.NoTimeout
+    return rows.groupBy(BUCKET).applyInPandasWithState(
+        _price_changes, EVENTS, "prices string", "append", GroupStateTimeout.NoTimeout
     )
 
 
