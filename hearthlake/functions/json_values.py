@@ -4,18 +4,22 @@ Spark's JSON functions stop at the end of the first value and ignore any
 text after it, and the variant type sorts object keys and drops the
 difference between ``53`` and ``53.0``. Deciding whether a text is *exactly
 one* JSON value, which kind each member has and which of two colliding paths
-comes later in the document needs a real parse, so these two vectorised
+comes later in the document needs a real parse, so these vectorised
 (Arrow-batched) UDFs run Python's standard ``json`` parser on each value and
-return plain arrays. Everything after that — typing, grouping, pivots,
-writes — is done with Spark's own operators.
+return plain arrays. They take a batch in slices of some text each, as parsed
+values need many times the memory of their text. Everything after that —
+typing, grouping, pivots, writes — is done with Spark's own operators.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -129,6 +133,34 @@ def json_type(v) -> str:
     return {INTEGER: "number", FRACTION: "number"}.get(k, k)
 
 
+# ----------------------------------------------------------------- batches
+
+# Bytes of text parsed at once; a longer text is parsed alone.
+SLICE_BYTES = 1 << 20
+
+
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """(start, length) of neighbouring texts that have about SLICE_BYTES together."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        yield start, stop - start
+        start = stop
+
+
+def read_slices(batches: Iterator[tuple[pa.Array, ...]], read: Callable[..., tuple], schema: StructType) -> Iterator[pa.Array]:
+    """``read`` of every row as structs of ``schema`` (texts and arrays of texts),
+    one slice after another. The last column has the texts."""
+    kinds = [pa.list_(pa.string()) if isinstance(f.dataType, ArrayType) else pa.string() for f in schema.fields]
+    struct = pa.struct(list(zip(schema.names, kinds)))
+    for columns in batches:
+        for start, length in _slices(columns[-1]):
+            values = [column.slice(start, length).to_pylist() for column in columns]
+            yield pa.array([read(*row) for row in zip(*values)], struct)
+
+
 # ------------------------------------------------------------ landing lines
 
 LINE_SCHEMA = StructType([
@@ -151,10 +183,9 @@ def classify_line(line: str | None) -> tuple[str, list | None, list | None]:
     return "ok", [storable(k) for k in value], [kind_of(v) for v in value.values()]
 
 
-@F.pandas_udf(LINE_SCHEMA)
-def classify_lines(lines: pd.Series) -> pd.DataFrame:
-    rows = [classify_line(x) for x in lines]
-    return pd.DataFrame(rows, columns=["status", "keys", "kinds"])
+@F.arrow_udf(LINE_SCHEMA)
+def classify_lines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    yield from read_slices(((lines,) for lines in batches), classify_line, LINE_SCHEMA)
 
 
 # --------------------------------------------------------------- payloads
@@ -190,14 +221,9 @@ def screen_body(status, body) -> tuple[str | None, str | None]:
     return (None if has_leaf(value) else "no_leaves"), root
 
 
-def _clean(s, b):
-    return (None if pd.isna(s) else int(s)), (None if b is None or (isinstance(b, float) and pd.isna(b)) else b)
-
-
-@F.pandas_udf(SCREEN_SCHEMA)
-def screen_bodies(status: pd.Series, body: pd.Series) -> pd.DataFrame:
-    rows = [screen_body(*_clean(s, b)) for s, b in zip(status, body)]
-    return pd.DataFrame(rows, columns=["reason", "root"])
+@F.arrow_udf(SCREEN_SCHEMA)
+def screen_bodies(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    yield from read_slices(batches, screen_body, SCREEN_SCHEMA)
 
 
 BODY_SCHEMA = StructType([
@@ -260,16 +286,15 @@ def body_reader(fields: tuple[str, ...] | None = None):
     key = tuple(f.name for f in BODY_SCHEMA.fields) if fields is None else tuple(fields)
     if key not in _READERS:
         schema = StructType([f for f in BODY_SCHEMA.fields if f.name in key])
-        order = [f.name for f in schema.fields]
-
-        @F.pandas_udf(schema)
-        def read(status: pd.Series, body: pd.Series) -> pd.DataFrame:
-            names = [f.name for f in BODY_SCHEMA.fields]
-            rows = []
-            for s, b in zip(status, body):
-                full = dict(zip(names, read_body(*_clean(s, b), key)))
-                rows.append(tuple(full[n] for n in order))
-            return pd.DataFrame(rows, columns=order)
+        places = [i for i, f in enumerate(BODY_SCHEMA.fields) if f.name in key]
+
+        def wanted(status, body) -> tuple:
+            full = read_body(status, body, key)
+            return tuple(full[i] for i in places)
+
+        @F.arrow_udf(schema)
+        def read(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            yield from read_slices(batches, wanted, schema)
 
         _READERS[key] = read
     return _READERS[key]

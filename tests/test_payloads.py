@@ -7,6 +7,7 @@ import json
 import re
 import tempfile
 
+import pyarrow as pa
 import pytest
 from table_helpers import duckdb_rows, sf_dir
 
@@ -259,3 +260,13 @@ def test_only_arrays_have_elements_and_every_address_line_counts(spark):
     assert [(r.property_id, r.room_index, r.room_name) for r in P.payload_rooms(read).collect()] == [("b", 1, "Attic")]
     lines = {r.response_id: r.address_line for r in P.payload_address_line(read).collect()}
     assert lines == {0: ", , ", 1: ", , ", 2: "1 Main St, , ", 3: ", , "}
+
+
+def test_a_large_batch_is_read_in_slices():
+    # Made-up bodies of 1 kB, one of them larger than a slice.
+    bodies = [json.dumps({"a": "x" * 1000, "n": i}) for i in range(5000)]
+    bodies[7] = json.dumps({"a": "x" * 2 * J.SLICE_BYTES, "n": 7})
+    batch = (pa.array([200] * len(bodies)), pa.array(bodies))
+    parts = list(J.body_reader(("reason", "texts")).func(iter([batch])))
+    assert [row["texts"][1] for part in parts for row in part.to_pylist()] == [str(i) for i in range(5000)]
+    assert sorted(part.nbytes > 1.1 * J.SLICE_BYTES for part in parts)[-2:] == [False, True]
