@@ -7,9 +7,11 @@ import json
 import tempfile
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from table_helpers import duckdb_rows, sf_dir
 
+from hearthlake.functions import json_values as J
 from hearthlake.plans import landing as L
 from hearthlake.sources.tables import read_table
 
@@ -313,3 +315,13 @@ def test_blocked_days_follow_in_order_of_date(spark):
     ]
     bad = spark.read.parquet(f"{raw}_bad_lines").collect()
     assert {(r.line_id, r.line) for r in bad} == {(12, "{torn"), (21, "[]"), (31, "nothing"), (40, "}")}
+
+
+def test_a_large_batch_of_lines_is_parsed_in_slices():
+    # Made-up landing lines of 1 kB; every tenth is cut off.
+    lines = [json.dumps({"a": "x" * 1000, "b": None})[: None if i % 10 else -1] for i in range(5000)]
+    parts = list(J.classify_lines.func(iter([pa.array(lines)])))
+    assert len(parts) >= 5000 * 1000 // J.SLICE_BYTES
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [row["status"] for row in rows] == ["ok" if i % 10 else "bad" for i in range(5000)]
+    assert rows[1] == {"status": "ok", "keys": ["a", "b"], "kinds": ["string", "null"]}
