@@ -92,7 +92,7 @@ def daily_run(
     run_ts = run_ts or _unfinished_run(spark, lake_root) or dt.datetime.now(dt.timezone.utc).isoformat()
     _note_run(spark, lake_root, run_ts, finished=False)
     report: list[tuple] = []
-    log = f"{lake_root}/day_log"
+    day_log = f"{lake_root}/day_log"
 
     def stage(name, fn):
         try:
@@ -114,9 +114,9 @@ def daily_run(
 
     def do_load():
         contents = day_contents(lines, DAY, "line")
-        due = due_days(spark, log, "load_raw", contents)
+        due = due_days(spark, day_log, "load_raw", contents)
         days = landing.ingest_raw_batches(spark, lines.where(in_days(due)), f"{lake_root}/raw/listings")
-        note_days(spark, log, "load_raw", {day: contents[day] for day in due}, {r[DAY]: r.status for r in days.collect()})
+        note_days(spark, day_log, "load_raw", {day: contents[day] for day in due}, {r[DAY]: r.status for r in days.collect()})
         counts = {r.status: r.n for r in days.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
         loaded = days.agg(F.sum("rows_loaded")).first()[0] or 0
         return loaded, ", ".join(f"{k}={v}" for k, v in sorted(counts.items()))
@@ -125,11 +125,11 @@ def daily_run(
         raw = read_evolving(spark, f"{lake_root}/raw/listings")
         if raw is None:
             return 0, "no raw table"
-        loaded = {day: digest for day, (digest, outcome) in noted(spark, log, "load_raw").items() if outcome == "loaded"}
-        pending = due_days(spark, log, "silver", loaded)
+        loaded = {day: digest for day, (digest, outcome) in noted(spark, day_log, "load_raw").items() if outcome == "loaded"}
+        pending = due_days(spark, day_log, "silver", loaded)
         rows = raw_as_listing_rows(raw.where(in_days(pending)), run_ts)
         appended = jobs.build_silver_incremental(spark, rows, f"{lake_root}/silver")
-        note_days(spark, log, "silver", {day: loaded[day] for day in pending})
+        note_days(spark, day_log, "silver", {day: loaded[day] for day in pending})
         total = appended.agg(F.sum("rows_appended")).first()[0] or 0
         return total, "silver rows appended"
 
