@@ -20,6 +20,8 @@ from hearthlake.session import materialize
 EARTH_RADIUS_KM = 6371.0
 # Halvings of the cube; the smallest cells are some 12 m wide.
 LEVELS = 20
+# A point meets some hundred others, so a task compares about a million pairs.
+POINTS_PER_TASK = 5_000
 _AXES = ("x", "y", "z")
 
 
@@ -76,7 +78,10 @@ def nearest_on_globe(places: DataFrame, k: int, id_col: str, group_col: str, lat
     # A cell that the sphere does not cross is empty; the join drops it.
     around = around.where(inside).select(F.col("lat").alias("from_lat"), F.col("lon").alias("from_lon"), *cell)
 
-    found = around.join(indexed.select(*cell, "lat", "lon", "ids"), cell).select(
+    # The tables are small before they meet; dealt by size, one task would hold all pairs.
+    tasks = points.count() // POINTS_PER_TASK + 1
+    there = indexed.select(*cell, "lat", "lon", "ids").repartition(tasks, *cell)
+    found = around.repartition(tasks, *cell).join(there, cell).select(
         "group", "from_lat", "from_lon", F.explode("ids").alias("neighbour"),
         distance_km(F.col("from_lat"), F.col("from_lon"), F.col("lat"), F.col("lon")).alias("distance_km"),
     )

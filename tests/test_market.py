@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import statistics
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 from table_helpers import normalise, sf_dir
 
+from hearthlake.operators import nearest
 from hearthlake.operators.nearest import nearest_on_globe
 from hearthlake.plans import analytics, market, silver, warehouse
 from hearthlake.sources.tables import listing_snapshots
@@ -65,6 +67,16 @@ def test_nearest_across_the_date_line_at_poles_and_in_crowds(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_pairs_of_near_places_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "POINTS_PER_TASK", 20)
+    places = {f"t{n:03}": (1, 53.3 + n * n / 90_000, -6.2 + n**3 % 71 / 7_000) for n in range(100)}
+    df = spark.createDataFrame([(i, *p) for i, p in places.items()], "id string, rooms int, lat double, lon double")
+    near = nearest_on_globe(df, 3, "id", "rooms", "lat", "lon")
+    assert {(r.id, r["rank"]): (r.neighbour, round(r.distance_km, 6)) for r in near.collect()} == nearest_by_force(places, 3)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(group.*, 6\), REPARTITION_BY_NUM", plan)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_price_index(spark, scale):
     best = {}
