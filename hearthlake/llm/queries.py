@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hearthlake.llm import (
     decontaminate, language, licenses, line_dedup, mixture, near_duplicates, passage_dedup, ppm, secret_scan, toxicity,
 )
+from hearthlake.operators.semi_filter import with_likely_partner
 from hearthlake.sources.tables import read_table
 
 
@@ -31,7 +32,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     """Model learned from the labelled documents outside the held-out fold."""
     docs = read_table(spark, data_dir, "documents").where(~in_fold(5)).select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return toxicity.train(docs.join(labels, "doc_id"))
+    # Most documents have no label; their texts are not shuffled.
+    return toxicity.train(with_likely_partner(docs, labels, "doc_id").join(labels.hint("shuffle_hash"), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
