@@ -7,15 +7,20 @@ probabilities follow method C: the number of distinct followers over all
 followers plus that number. Counts come from all training documents.
 
 Beside it stands a plain word model with add-one smoothing. Contexts and
-vocabulary grow with the corpus and are never sent whole: documents are dealt
-into blocks, and each block gets the counts of just the words, and the
+vocabulary grow with the corpus and are never sent whole: each task deals its
+documents into blocks as it reads them, and each block gets the counts of just the words, and the
 probabilities of just the runs of bytes, that it holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +32,11 @@ ORDER = 5
 # The end of a text and what stands before its start; UTF-8 has neither byte.
 _END, _BEFORE = b"\xff", b"\xfe"
 # Characters of text in a block; a block is scored by one task.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 32_000_000
+# Texts (rows packed into one value), words or runs of a block.
+BLOCKS = "block bigint, texts binary, word binary, run bigint, n bigint"
+# Runs found in slices of a block are added to its own when there are so many.
+MERGED_RUNS = 500_000
 # Stands for the end of a text in the word counts; no word can be a line break.
 END_WORD = b"\n"
 
@@ -94,6 +103,78 @@ def _run_logs(counts: DataFrame) -> DataFrame:
     return totals.groupBy(near.alias("near")).applyInPandas(logs, "run bigint, log float")
 
 
+class _Counts:
+    """Words and runs of a block of texts, with how often those to learn from have them."""
+
+    def __init__(self):
+        self.chars = 0
+        self.words: dict[bytes, int] = {}
+        self.runs, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.new: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, blobs: list[bytes], learned: bool) -> None:
+        for blob in blobs:
+            for word in blob.split():
+                self.words[word] = self.words.get(word, 0) + learned
+        self.words[END_WORD] = self.words.get(END_WORD, 0) + learned * len(blobs)
+        runs, times = np.unique(byte_runs(blobs)[0], return_counts=True)
+        self.new.append((runs, times * int(learned)))
+        if sum(len(runs) for runs, _ in self.new) > max(len(self.runs), MERGED_RUNS):
+            self.merge()
+
+    def merge(self) -> None:
+        runs = np.concatenate([self.runs, *[runs for runs, _ in self.new]])
+        times = np.concatenate([self.times, *[times for _, times in self.new]])
+        order = np.argsort(runs, kind="stable")
+        runs = runs[order]
+        first = np.flatnonzero(np.diff(runs, prepend=-1))
+        self.runs, self.times, self.new = runs[first], np.add.reduceat(times[order], first), []
+
+
+def _block_rows(block: int, **columns: pa.Array) -> pa.RecordBatch:
+    """Rows of :data:`BLOCKS`, null in the columns that are not given."""
+    size = len(next(iter(columns.values())))
+    kinds = {"texts": pa.binary(), "word": pa.binary(), "run": pa.int64(), "n": pa.int64()}
+    arrays = [columns[c] if c in columns else pa.nulls(size, kind) for c, kind in kinds.items()]
+    return pa.record_batch([pa.array(np.full(size, block, np.int64)), *arrays], names=["block", *kinds])
+
+
+def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deal the texts of a task into blocks: their rows, some together as one
+    compressed value, and the counts of each block."""
+    block = TaskContext.get().partitionId() << 32
+    counts = _Counts()
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        counts.merge()
+        yield _block_rows(block, word=pa.array(list(counts.words), pa.binary()), n=pa.array(list(counts.words.values()), pa.int64()))
+        yield _block_rows(block, run=pa.array(counts.runs), n=pa.array(counts.times))
+
+    for batch in batches:
+        start = 0
+        for blobs in encoded_slices(text.as_py() for text in batch.column("text")):
+            rows = batch.slice(start, len(blobs))
+            start += len(blobs)
+            yield _block_rows(block, texts=pa.array([_packed(rows)], pa.binary()))
+            blobs = [b.translate(_LOWER) for b in blobs]
+            flags = rows.column("learned").to_pylist()
+            for learned in set(flags):
+                counts.add([b for b, flag in zip(blobs, flags) if flag == learned], learned)
+            counts.chars += pc.sum(pc.utf8_length(rows.column("text"))).as_py() + len(rows)
+            if counts.chars >= BLOCK_CHARS:
+                yield from counted()
+                block, counts = block + 1, _Counts()
+    if counts.words:
+        yield from counted()
+
+
+def _packed(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Word counts and both log10 probabilities for every row of ``docs``.
 
@@ -102,40 +183,17 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     ``base_score`` and ``score``. A-Z are read as a-z; a text's end counts as
     one token. A null text is an empty one. Equal rows get equal results.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     own = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learned"))
-    size = own.agg(F.sum(F.length("text") + 1)).first()[0] or 0
-    blocks = int(size // BLOCK_CHARS) + 1
-    own = own.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
-
-    def count(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        words: dict[bytes, int] = {}
-        found, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for learned, texts in part.groupby("learned")["text"]:
-            for blobs in encoded_slices(texts):
-                blobs = [b.translate(_LOWER) for b in blobs]
-                for blob in blobs:
-                    for word in blob.split():
-                        words[word] = words.get(word, 0) + learned
-                words[END_WORD] = words.get(END_WORD, 0) + learned * len(blobs)
-                distinct, n = np.unique(byte_runs(blobs)[0], return_counts=True)
-                found.append(distinct)
-                times.append(n * int(learned))
-        runs, at = np.unique(np.concatenate(found), return_inverse=True)
-        n = np.bincount(at, np.concatenate(times), len(runs)).astype(np.int64)
-        table = pd.DataFrame({"word": list(words), "run": -1, "n": list(words.values())})
-        return pd.concat([table, pd.DataFrame({"word": None, "run": runs, "n": n})]).assign(block=key[0])
-
-    counts = materialize(own.groupBy("block").applyInPandas(count, "block int, word binary, run bigint, n bigint"))
-    runs = counts.where("run >= 0")
+    blocks = materialize(own.mapInArrow(_into_blocks, BLOCKS))
+    runs = blocks.where("run is not null")
     # The runs grow with the corpus, so they are never broadcast.
     logs = runs.select("block", "run").join(_run_logs(runs.select("run", "n")).hint("merge"), "run")
 
     # One row per word and block: a common word has as many rows as there are blocks.
     word = Window.partitionBy("word")
     vocabulary = materialize(
-        counts.where("word is not null").select(
+        blocks.where("word is not null").select(
             "block", "word", "n", F.sum("n").over(word).alias("seen"), (F.min("block").over(word) == F.col("block")).alias("first")
         )
     )
@@ -143,29 +201,35 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     train_tokens, distinct = sums.n or 0, sums.v or 0
     below = np.log10(train_tokens + distinct + 1)
 
-    def score(part: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
-        known, runs = given[given["run"] < 0], given.loc[given["run"] >= 0, ["run", "value"]].sort_values("run")
-        run, run_log = runs["run"].to_numpy(np.int64), runs["value"].to_numpy()
-        place = dict(zip(known["word"], range(len(known))))
-        seen = known["value"].to_numpy(np.int64)
+    def score(part: pa.Table, given: pa.Table) -> pa.Table:
+        known, runs = given.filter(pc.is_valid(given["word"])), given.filter(pc.is_valid(given["run"]))
+        run = runs["run"].to_numpy()
+        order = np.argsort(run)
+        run, run_log = run[order], runs["value"].to_numpy()[order]
+        place = dict(zip(known["word"].to_pylist(), range(len(known))))
+        seen = known["value"].to_numpy().astype(np.int64)
         logs = np.log10(seen + 1) - below
-        rows, scores = [], []
-        for blobs in encoded_slices(part["text"]):
-            blobs = [b.translate(_LOWER) for b in blobs]
-            for blob in blobs:
-                at = np.array([place[w] for w in blob.split()] + [place[END_WORD]])
-                rows.append((len(at), int((seen[at] > 0).sum()), float(logs[at].sum())))
+        scored = []
+        for packed in part["texts"]:
+            rows = pa.ipc.open_stream(packed.as_buffer()).read_all()
+            blobs = [t.encode("utf-8", "replace").translate(_LOWER) for t in rows["text"].to_pylist()]
+            words = [np.array([place[w] for w in blob.split()] + [place[END_WORD]]) for blob in blobs]
             held, ends = byte_runs(blobs)
-            sums = np.concatenate([[0.0], np.cumsum(run_log[np.searchsorted(run, held)])])
-            scores.append(np.diff(sums[ends], prepend=0.0))
-        out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score"])
-        return out.assign(id=part["id"].to_numpy(), learned=part["learned"].to_numpy(), score=np.concatenate(scores) if scores else [])
+            scored.append(pa.table({
+                "id": rows["id"], "learned": rows["learned"],
+                "n_tokens": pa.array([len(at) for at in words], pa.int64()),
+                "n_known": pa.array([int((seen[at] > 0).sum()) for at in words], pa.int64()),
+                "base_score": pa.array([float(logs[at].sum()) for at in words], pa.float64()),
+                "score": np.add.reduceat(run_log[np.searchsorted(run, held)], np.concatenate([[0], ends[:-1]])),
+            }))
+        return pa.concat_tables(scored)
 
     kind = own.schema["id"].dataType.simpleString()
-    given = vocabulary.select("block", "word", F.lit(-1).cast("bigint").alias("run"), F.col("seen").cast("double").alias("value")).unionByName(
+    given = vocabulary.select("block", "word", F.lit(None).cast("bigint").alias("run"), F.col("seen").cast("double").alias("value")).unionByName(
         logs.select("block", F.lit(None).cast("binary").alias("word"), "run", F.col("log").cast("double").alias("value"))
     )
-    scored = own.groupBy("block").cogroup(given.groupBy("block")).applyInPandas(
+    texts = blocks.where("texts is not null").select("block", "texts")
+    scored = texts.groupBy("block").cogroup(given.groupBy("block")).applyInArrow(
         score, f"id {kind}, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double"
     )
     return scored.select(
