@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlake.llm.bytes_np import _LOWER, encoded_slices
+from hearthlake.llm.bytes_np import _IS_SPACE, _LOWER, encoded_slices
 from hearthlake.session import materialize, ship_package
 
 # Bytes of context.
@@ -35,7 +35,7 @@ _END, _BEFORE = b"\xff", b"\xfe"
 BLOCK_CHARS = 32_000_000
 # Texts (rows packed into one value), words or runs of a block.
 BLOCKS = "block bigint, texts binary, word binary, run bigint, n bigint"
-# Runs found in slices of a block are added to its own when there are so many.
+# Runs and words found in slices of a block are added to its own when there are so many.
 MERGED_RUNS = 500_000
 # Stands for the end of a text in the word counts; no word can be a line break.
 END_WORD = b"\n"
@@ -52,6 +52,31 @@ def byte_runs(blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return runs[data != _BEFORE[0]], np.cumsum([len(b) + 1 for b in blobs])
 
 
+def tokens(blobs: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts, each text's followed by :data:`END_WORD`, and
+    where each text's tokens end."""
+    data = np.frombuffer(END_WORD.join(blobs) + END_WORD, np.uint8)
+    blank = _IS_SPACE[data]
+    closing = np.zeros(len(data), bool)
+    closing[np.cumsum([len(b) + 1 for b in blobs]) - 1] = True
+    kept = ~blank | closing
+    last = kept & (closing | np.append(blank[1:], True))
+    offsets = np.concatenate([[0], np.cumsum(kept)[last]]).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data[kept])])
+    return words, np.cumsum(last)[closing]
+
+
+def values_of(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, all of which are among the sorted ``keys``."""
+    # Keys looked up once each and in order are found several times as fast.
+    order = np.argsort(wanted)
+    ordered = wanted[order]
+    first = np.diff(ordered, prepend=-1) != 0
+    found = np.empty(len(wanted), values.dtype)
+    found[order] = values[np.searchsorted(keys, ordered[first])][np.cumsum(first) - 1]
+    return found
+
+
 def code_lengths(runs: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """log10 probability of the last byte of each distinct run after the others.
 
@@ -108,21 +133,29 @@ class _Counts:
 
     def __init__(self):
         self.chars = 0
-        self.words: dict[bytes, int] = {}
+        self.words, self.seen = pa.array([], pa.binary()), np.zeros(0, np.int64)
+        self.new_words: list[tuple[pa.Array, np.ndarray]] = []
         self.runs, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.new: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, blobs: list[bytes], learned: bool) -> None:
-        for blob in blobs:
-            for word in blob.split():
-                self.words[word] = self.words.get(word, 0) + learned
-        self.words[END_WORD] = self.words.get(END_WORD, 0) + learned * len(blobs)
+        words, seen = tokens(blobs)[0].value_counts().flatten()
+        self.new_words.append((words, seen.to_numpy() * int(learned)))
+        if sum(len(words) for words, _ in self.new_words) > max(len(self.words), MERGED_RUNS):
+            self.merge_words()
         runs, times = np.unique(byte_runs(blobs)[0], return_counts=True)
         self.new.append((runs, times * int(learned)))
         if sum(len(runs) for runs, _ in self.new) > max(len(self.runs), MERGED_RUNS):
-            self.merge()
+            self.merge_runs()
+
+    def merge_words(self) -> None:
+        words = pa.concat_arrays([self.words, *[words for words, _ in self.new_words]]).dictionary_encode()
+        seen = np.concatenate([self.seen, *[seen for _, seen in self.new_words]])
+        sums = np.bincount(words.indices.to_numpy(), seen, len(words.dictionary)).astype(np.int64)
+        self.words, self.seen, self.new_words = words.dictionary, sums, []
+        pa.default_memory_pool().release_unused()
 
-    def merge(self) -> None:
+    def merge_runs(self) -> None:
         runs = np.concatenate([self.runs, *[runs for runs, _ in self.new]])
         times = np.concatenate([self.times, *[times for _, times in self.new]])
         order = np.argsort(runs, kind="stable")
@@ -146,9 +179,11 @@ def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = _Counts()
 
     def counted() -> Iterator[pa.RecordBatch]:
-        counts.merge()
-        yield _block_rows(block, word=pa.array(list(counts.words), pa.binary()), n=pa.array(list(counts.words.values()), pa.int64()))
+        counts.merge_words()
+        counts.merge_runs()
+        yield _block_rows(block, word=counts.words, n=pa.array(counts.seen))
         yield _block_rows(block, run=pa.array(counts.runs), n=pa.array(counts.times))
+        pa.default_memory_pool().release_unused()
 
     for batch in batches:
         start = 0
@@ -164,7 +199,7 @@ def _into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if counts.chars >= BLOCK_CHARS:
                 yield from counted()
                 block, counts = block + 1, _Counts()
-    if counts.words:
+    if counts.chars:
         yield from counted()
 
 
@@ -202,27 +237,43 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     below = np.log10(train_tokens + distinct + 1)
 
     def score(part: pa.Table, given: pa.Table) -> pa.Table:
-        known, runs = given.filter(pc.is_valid(given["word"])), given.filter(pc.is_valid(given["run"]))
+        known = given.select(["word", "value"]).filter(pc.is_valid(given["word"]))
+        runs = given.select(["run", "value"]).filter(pc.is_valid(given["run"]))
         run = runs["run"].to_numpy()
         order = np.argsort(run)
         run, run_log = run[order], runs["value"].to_numpy()[order]
-        place = dict(zip(known["word"].to_pylist(), range(len(known))))
+        vocabulary = known["word"].combine_chunks()
         seen = known["value"].to_numpy().astype(np.int64)
+        del known, runs, order
         logs = np.log10(seen + 1) - below
-        scored = []
+        scored, held_words = [], []
         for packed in part["texts"]:
             rows = pa.ipc.open_stream(packed.as_buffer()).read_all()
             blobs = [t.encode("utf-8", "replace").translate(_LOWER) for t in rows["text"].to_pylist()]
-            words = [np.array([place[w] for w in blob.split()] + [place[END_WORD]]) for blob in blobs]
-            held, ends = byte_runs(blobs)
-            scored.append(pa.table({
-                "id": rows["id"], "learned": rows["learned"],
-                "n_tokens": pa.array([len(at) for at in words], pa.int64()),
-                "n_known": pa.array([int((seen[at] > 0).sum()) for at in words], pa.int64()),
-                "base_score": pa.array([float(logs[at].sum()) for at in words], pa.float64()),
-                "score": np.add.reduceat(run_log[np.searchsorted(run, held)], np.concatenate([[0], ends[:-1]])),
-            }))
-        return pa.concat_tables(scored)
+            words, word_ends = tokens(blobs)
+            held_words.append((words.dictionary_encode(), word_ends))
+            held, run_ends = byte_runs(blobs)
+            sums = np.add.reduceat(values_of(held, run, run_log), np.concatenate([[0], run_ends[:-1]]))
+            scored.append(rows.select(["id", "learned"]).append_column("score", pa.array(sums)))
+        del run, run_log
+        pa.default_memory_pool().release_unused()
+        # One lookup for the whole block, since each reads the block's whole vocabulary.
+        found = pc.index_in(pa.concat_arrays([words.dictionary for words, _ in held_words]), value_set=vocabulary).to_numpy()
+        counted, start = [], 0
+        for words, word_ends in held_words:
+            at = found[start:start + len(words.dictionary)][words.indices.to_numpy()]
+            start += len(words.dictionary)
+            counted += [(len(own), int((seen[own] > 0).sum()), float(logs[own].sum())) for own in np.split(at, word_ends[:-1])]
+        n_tokens, n_known, base = zip(*counted)
+        # Python workers outlive their tasks, and so would the memory that Arrow keeps.
+        del found, held_words, vocabulary
+        pa.default_memory_pool().release_unused()
+        table = pa.concat_tables(scored)
+        return pa.table({
+            "id": table["id"], "learned": table["learned"],
+            "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
+            "base_score": pa.array(base, pa.float64()), "score": table["score"],
+        })
 
     kind = own.schema["id"].dataType.simpleString()
     given = vocabulary.select("block", "word", F.lit(None).cast("bigint").alias("run"), F.col("seen").cast("double").alias("value")).unionByName(
