@@ -48,13 +48,14 @@ def _bucket() -> Column:
     return F.pmod(F.xxhash64(KEY), F.lit(BUCKETS)).alias(BUCKET)
 
 
-def _held(state: GroupState) -> dict:
-    """What a bucket remembers, by listing."""
-    return dict(json.loads(state.get[0])) if state.exists else {}
+def _held(state: GroupState) -> dict[str, str]:
+    """What a bucket remembers, by listing. Both are JSON, which holds no tab or line
+    break, so that a batch parses only the listings that it names."""
+    return dict(line.split("\t") for line in state.get[0].split("\n")) if state.exists else {}
 
 
-def _hold(state: GroupState, held: dict) -> None:
-    state.update((json.dumps(list(held.items())),))
+def _hold(state: GroupState, held: dict[str, str]) -> None:
+    state.update(("\n".join(map("\t".join, held.items())),))
 
 
 def silver_processor(silver_root: str, state_root: str):
@@ -96,7 +97,7 @@ def _mart_changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState)
     for part in parts:
         for listing, version, place, rank, postcode in zip(*[part[c] for c in (KEY, "version", "place", "rank", "postcode")]):
             if listing not in seen:
-                prices, current = held.get(listing, ([], {}))
+                prices, current = json.loads(held.get(json.dumps(listing), "[[], {}]"))
                 changes.subtract(_additions(prices, current))
                 seen[listing] = {tuple(p) for p in prices}, current
             known, current = seen[listing]
@@ -108,8 +109,9 @@ def _mart_changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState)
             if place not in current or order > current[place][0]:
                 current[place] = [order, postcode]
     for listing, (known, current) in seen.items():
-        held[listing] = sorted(known, key=str), current
-        changes.update(_additions(*held[listing]))
+        prices = sorted(known, key=str)
+        held[json.dumps(listing)] = json.dumps([prices, current])
+        changes.update(_additions(prices, current))
     _hold(state, held)
     postcodes = {postcode for (postcode, _), value in changes.items() if value}
     rows = [(p, changes[p, "total"], changes[p, "priced"], changes[p, "rows"]) for p in postcodes]
@@ -133,7 +135,7 @@ def mart_changes(stream: DataFrame) -> DataFrame:
         postcode_from_address("page_display_address").alias("postcode"),
     )
     return rows.groupBy(BUCKET).applyInPandasWithState(
-        _mart_changes, SUMS, "listings string", "append", GroupStateTimeout.NoTimeout
+        _mart_changes, SUMS, "listing_lines string", "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -168,14 +170,16 @@ def _price_changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState)
     for part in parts:
         part = part[part["priced"] & (part["day"] * DAY_SECONDS > latest_late)]
         sightings.update(zip(part[BATCH], part["day"], part["load_date"], part["price"], part[KEY]))
-    last = _held(state)
+    held = _held(state) if sightings else {}
     events = []
     for batch, _, load_date, price, listing in sorted(sightings):
-        if last.get(listing, price) != price:
-            events.append((listing, batch, load_date, last[listing], price))
-        last[listing] = int(price)
+        name = json.dumps(listing)
+        last = int(held.get(name, price))
+        if last != price:
+            events.append((listing, batch, load_date, last, price))
+        held[name] = str(int(price))
     if sightings:
-        _hold(state, last)
+        _hold(state, held)
     yield pd.DataFrame(events, columns=["property_id", BATCH, "load_date", "old_price", "new_price"])
 
 
@@ -194,7 +198,7 @@ def price_changes(stream: DataFrame, late_days: int = 7) -> DataFrame:
         F.timestamp_seconds(day * DAY_SECONDS).alias("seen_at"),
     ).withWatermark("seen_at", f"{late_days * DAY_SECONDS + 1} seconds")
     return rows.groupBy(BUCKET).applyInPandasWithState(
-        _price_changes, EVENTS, "prices string", "append", GroupStateTimeout.NoTimeout
+        _price_changes, EVENTS, "price_lines string", "append", GroupStateTimeout.NoTimeout
     )
 
 
