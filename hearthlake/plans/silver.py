@@ -89,19 +89,19 @@ def first_batch_rows(
     """Rows that belong to their listing's first batch.
 
     ``seen_ids`` are ids that other batches have loaded already; their rows
-    are removed first. Rows with a null listing id are kept only from the
+    are left out. Rows with a null listing id are kept only from the
     earliest batch of all: the least one in ``rows``, unless batches were
     loaded before. Then ``stored_since`` names the earliest of them, and
     without it no such row is kept.
 
-    The first batch per id is a partial aggregation, and the rows are matched
-    to it by a semi join on (id, batch), so a listing that is seen very often
+    The first batch per id is a partial aggregation, from which the seen ids are
+    removed, and the rows are matched to it by a semi join on (id, batch), so a listing that is seen very often
     spreads over one join key per batch instead of one hot key.
     """
     keyed = rows.where(F.col(KEY).isNotNull())
-    if seen_ids is not None:
-        keyed = keyed.join(seen_ids.select(F.col(KEY)), KEY, "left_anti")
     firsts = keyed.groupBy(KEY).agg(F.min(BATCH).alias(BATCH))
+    if seen_ids is not None:
+        firsts = firsts.join(seen_ids.select(F.col(KEY)), KEY, "left_anti")
     kept = keyed.join(firsts, [KEY, BATCH], "left_semi")
     earliest = rows.select(F.min(BATCH)).scalar()
     nulls = rows.where(F.col(KEY).isNull() & (F.col(BATCH) == earliest))

@@ -69,3 +69,21 @@ def test_slot_fields_long_round_trip(spark, small_dir):
         expected.groupBy("name", "value").count()
     ).count() == 0
     raw.unpersist()
+
+
+def test_whole_rows_are_not_shuffled_by_listing_alone(spark):
+    """Else all rows of a listing that is seen very often meet in one task."""
+    import re
+
+    rows = spark.createDataFrame([("a", "t2", "x"), ("b", "t2", "x"), ("b", "t3", "x")], "prop_key string, ingested_at string, wide string")
+    seen = spark.createDataFrame([("a",)], "prop_key string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = SV.first_batch_rows(rows, seen, "t1")
+        plan = kept._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        assert [tuple(r) for r in kept.select("prop_key", "ingested_at").collect()] == [("b", "t2")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    by_listing = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(prop_key#\d+, \d+\)", plan)
+    assert by_listing and not any("wide#" in columns for columns in by_listing)
