@@ -67,7 +67,7 @@ def build_silver_incremental(
     The report has one row per batch and table, so it is bounded by the
     number of batches and is returned as a small local table.
     """
-    pending = raw.select(F.col(SV.BATCH).alias(BATCH_ID)).distinct()
+    sightings = raw.select(SV.KEY, SV.BATCH)
     props = read_if_exists(
         spark, silver_table_path(silver_root, "properties"), schema=f"id string, {BATCH_ID} string"
     )
@@ -75,12 +75,16 @@ def build_silver_incremental(
     if stored_since is None:
         kept = SV.first_batch_rows(raw)
     else:
+        # Both the pending batches and the first batch of each listing come from
+        # these two columns; a stream's rows would be read whole for each.
+        sightings = sightings.persist(StorageLevel.MEMORY_AND_DISK)
+        pending = sightings.select(F.col(SV.BATCH).alias(BATCH_ID)).distinct()
         seen = (
             props.join(pending, BATCH_ID, "left_anti")
             .select(F.col("id").alias(SV.KEY))
             .distinct()
         )
-        kept = SV.first_batch_rows(raw, seen, stored_since)
+        kept = SV.first_batch_rows(raw, seen, stored_since, sightings)
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     batches = [r[0] for r in kept.select(SV.BATCH).distinct().collect()]
 
@@ -104,6 +108,7 @@ def build_silver_incremental(
         rows += write("properties")
     finally:
         kept.unpersist()
+        sightings.unpersist()
     return spark.createDataFrame(rows, "ingested_at string, table_name string, rows_appended bigint")
 
 

@@ -84,7 +84,10 @@ REQUIRED_COLUMNS = [
 
 
 def first_batch_rows(
-    rows: DataFrame, seen_ids: DataFrame | None = None, stored_since: str | None = None
+    rows: DataFrame,
+    seen_ids: DataFrame | None = None,
+    stored_since: str | None = None,
+    sightings: DataFrame | None = None,
 ) -> DataFrame:
     """Rows that belong to their listing's first batch.
 
@@ -92,22 +95,25 @@ def first_batch_rows(
     are left out. Rows with a null listing id are kept only from the
     earliest batch of all: the least one in ``rows``, unless batches were
     loaded before. Then ``stored_since`` names the earliest of them, and
-    without it no such row is kept.
+    without it no such row is kept. ``sightings`` are the ids and batches of
+    ``rows``, if the caller holds them apart.
 
     The first batch per id is a partial aggregation, from which the seen ids are
     removed, and the rows are matched to it by a semi join on (id, batch), so a listing that is seen very often
-    spreads over one join key per batch instead of one hot key.
+    spreads over one join key per batch instead of one hot key. Null ids are
+    matched like others, so that whole rows are read only once.
     """
-    keyed = rows.where(F.col(KEY).isNotNull())
-    firsts = keyed.groupBy(KEY).agg(F.min(BATCH).alias(BATCH))
-    if seen_ids is not None:
-        firsts = firsts.join(seen_ids.select(F.col(KEY)), KEY, "left_anti")
-    kept = keyed.join(firsts, [KEY, BATCH], "left_semi")
-    earliest = rows.select(F.min(BATCH)).scalar()
-    nulls = rows.where(F.col(KEY).isNull() & (F.col(BATCH) == earliest))
+    sightings = rows if sightings is None else sightings
+    firsts = sightings.groupBy(F.col(KEY).alias("__key")).agg(F.min(BATCH).alias("__first"))
+    # Taken from the same aggregation, whose shuffle serves both.
+    in_earliest = F.col(BATCH) == firsts.select(F.min("__first")).scalar()
     if seen_ids is not None:
-        nulls = nulls.where(F.col(BATCH) <= F.lit(stored_since))
-    return kept.unionByName(nulls)
+        firsts = firsts.join(seen_ids.select(F.col(KEY).alias("__key")), "__key", "left_anti")
+        in_earliest &= F.col(BATCH) <= F.lit(stored_since)
+    candidates = rows.where(F.col(KEY).isNotNull() | in_earliest)
+    first_of_id = F.col(KEY).eqNullSafe(F.col("__key")) & (F.col(BATCH) == F.col("__first"))
+    kept = candidates.join(firsts, first_of_id, "left_semi")
+    return kept.select(KEY, BATCH, *[c for c in rows.columns if c not in (KEY, BATCH)])
 
 
 def properties(kept: DataFrame) -> DataFrame:

@@ -87,3 +87,35 @@ def test_whole_rows_are_not_shuffled_by_listing_alone(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     by_listing = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(prop_key#\d+, \d+\)", plan)
     assert by_listing and not any("wide#" in columns for columns in by_listing)
+
+
+def test_whole_rows_are_read_once(spark, tmp_path):
+    """A stream's micro-batch is read whole whichever columns are asked for."""
+    import re
+
+    path = str(tmp_path / "rows")
+    spark.createDataFrame([("a", "t1", "x"), (None, "t1", "x")], "prop_key string, ingested_at string, wide string").write.parquet(path)
+    kept = SV.first_batch_rows(spark.read.parquet(path))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", kept._jdf.queryExecution().executedPlan().toString())
+    assert len([columns for columns in scans if "wide#" in columns]) == 1
+    assert kept.count() == 2
+
+
+@pytest.mark.parametrize("apart", [False, True])
+@pytest.mark.parametrize("seen,since,expected", [
+    (None, None, [("", "t1"), ("a", "t1"), ("a", "t1"), ("b", "t2"), (None, "t1")]),
+    (["a", None], "t1", [("", "t1"), ("b", "t2"), (None, "t1")]),
+    (["a"], "t0", [("", "t1"), ("b", "t2")]),
+    (["a"], None, [("", "t1"), ("b", "t2")]),
+])
+def test_null_empty_and_repeated_ids(spark, apart, seen, since, expected):
+    """Null is no listing and differs from the empty id; repeats in a batch stay."""
+    rows = spark.createDataFrame(
+        [("a", "t1"), ("a", "t1"), ("a", "t2"), ("", "t1"), ("", "t2"), ("b", "t2"), (None, "t1"), (None, "t2")],
+        "prop_key string, ingested_at string",
+    )
+    ids = None if seen is None else spark.createDataFrame([(i,) for i in seen], "prop_key string")
+    for given in (rows, rows.limit(0)):
+        kept = SV.first_batch_rows(given, ids, since, given.select("*") if apart else None)
+        found = sorted((tuple(r) for r in kept.collect()), key=lambda r: (r[0] is None, r))
+        assert found == (expected if given is rows else [])
