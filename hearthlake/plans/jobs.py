@@ -19,7 +19,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.functions import text as T
@@ -27,7 +27,7 @@ from hearthlake.operators.latest import top_per_key
 from hearthlake.plans import silver as SV
 from hearthlake.plans import warehouse as W
 from hearthlake.session import new_run_folder
-from hearthlake.sources.lake import read_if_exists, read_partitioned, write_partitions
+from hearthlake.sources.lake import partition_values, read_partitioned, write_partitions
 from hearthlake.sources.tables import listing_snapshots
 
 log = logging.getLogger(__name__)
@@ -68,10 +68,8 @@ def build_silver_incremental(
     number of batches and is returned as a small local table.
     """
     sightings = raw.select(SV.KEY, SV.BATCH)
-    props = read_if_exists(
-        spark, silver_table_path(silver_root, "properties"), schema=f"id string, {BATCH_ID} string"
-    )
-    stored_since = None if props is None else props.agg(F.min(BATCH_ID)).first()[0]
+    stored = silver_table_path(silver_root, "properties")
+    stored_since = min(partition_values(spark, stored, BATCH_ID), default=None)
     if stored_since is None:
         kept = SV.first_batch_rows(raw)
     else:
@@ -79,6 +77,7 @@ def build_silver_incremental(
         # these two columns; a stream's rows would be read whole for each.
         sightings = sightings.persist(StorageLevel.MEMORY_AND_DISK)
         pending = sightings.select(F.col(SV.BATCH).alias(BATCH_ID)).distinct()
+        props = spark.read.schema(f"id string, {BATCH_ID} string").parquet(stored)
         seen = (
             props.join(pending, BATCH_ID, "left_anti")
             .select(F.col("id").alias(SV.KEY))
@@ -86,17 +85,18 @@ def build_silver_incremental(
         )
         kept = SV.first_batch_rows(raw, seen, stored_since, sightings)
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-    batches = [r[0] for r in kept.select(SV.BATCH).distinct().collect()]
+    batches = max(1, kept.select(SV.BATCH).distinct().count())
+    # Exact, since it may track every batch.
+    rows_per_batch = F.expr(f"approx_top_k({BATCH_ID}, {batches}, {batches})").alias("batches")
 
     def write(name: str) -> list:
         table = SV.BUILDERS[name](kept).withColumn(BATCH_ID, F.col(SV.BATCH_COLUMN[name]))
+        written = Observation()
         write_partitions(
-            table, silver_table_path(silver_root, name), [BATCH_ID], SORT_KEYS[name], cluster=cluster
+            table, silver_table_path(silver_root, name), [BATCH_ID], SORT_KEYS[name], cluster=cluster,
+            observe=(written, rows_per_batch),
         )
-        # Counting written rows by partition reads no column and computes nothing again.
-        written = read_if_exists(spark, silver_table_path(silver_root, name), schema=f"{BATCH_ID} string")
-        counts = written.where(F.col(BATCH_ID).isin(batches)).groupBy(BATCH_ID).count().collect()
-        return [(r[0], name, r[1]) for r in counts]
+        return [(r["item"], name, r["count"]) for r in written.get["batches"] if r["item"]]
 
     try:
         children = [n for n in SV.TABLE_ORDER if n != "properties"]

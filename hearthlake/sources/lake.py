@@ -8,8 +8,9 @@ instead of appending duplicates.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.session import path_exists
@@ -22,6 +23,7 @@ def write_partitions(
     sort_by: Sequence[str] = (),
     fmt: str = "parquet",
     cluster: bool = False,
+    observe: tuple[Observation, Column] | None = None,
 ) -> None:
     """Replace the partitions of ``path`` that ``df`` holds rows for.
 
@@ -31,9 +33,14 @@ def write_partitions(
     range, so a write spanning many partitions makes a few files per
     partition instead of one per task and partition, and a large partition
     is still split over several tasks.
+
+    ``observe`` is an aggregate over the rows, taken while they are written.
     """
     if cluster:
         df = df.repartitionByRange(*partition_by, *sort_by)
+    if observe:
+        # After the range partitioning, which reads its input twice.
+        df = df.observe(*observe)
     out = df.sortWithinPartitions(*partition_by, *sort_by) if sort_by else df
     (
         out.write.mode("overwrite")
@@ -44,6 +51,18 @@ def write_partitions(
     )
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of ``column`` that the table at ``path`` has partitions for, by
+    their folders' names; ``column`` is its first partition column."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [status.getPath().getName() for status in found]
+    values = [unquote(name.removeprefix(f"{column}=")) for name in names if name.startswith(f"{column}=")]
+    return [value for value in values if value != "__HIVE_DEFAULT_PARTITION__"]
+
+
 def read_if_exists(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
     """The table at ``path``, or None if the folder does not exist.
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hearthlake.plans import jobs
 from hearthlake.plans import silver as SV
 from hearthlake.plans import warehouse as W
+from hearthlake.sources.lake import partition_values, write_partitions
 from hearthlake.sources.tables import listing_snapshots
 
 
@@ -38,6 +40,35 @@ def test_report_counts_match_silver_tables(spark, tiny_dir):
     assert not [c for c in stored.columns if c.startswith("prop_address_")]
 
 
+def test_report_is_counted_while_tables_are_written(spark, monkeypatch):
+    """Rows of a batch without load time have no line in it."""
+    columns = dict(SV.REQUIRED_COLUMNS)
+    batches = {f"t{i:03d}": i % 3 + 1 for i in range(100)} | {"": 1, None: 1}
+    rows = [(f"{batch}-{i}", batch) for batch, count in batches.items() for i in range(count)]
+    raw = spark.createDataFrame(rows, f"{SV.KEY} string, {SV.BATCH} string").select(
+        SV.KEY, SV.BATCH, *[F.lit(None).cast(kind).alias(c) for c, kind in columns.items() if c not in (SV.KEY, SV.BATCH)]
+    )
+
+    def write_nowhere(df, path, *args, observe, **kwargs):
+        df.observe(*observe).write.format("noop").mode("overwrite").save()
+
+    monkeypatch.setattr(jobs, "write_partitions", write_nowhere)
+    report = jobs.build_silver_incremental(spark, raw, _fresh()).where("table_name = 'properties'")
+    assert {r.ingested_at: r.rows_appended for r in report.collect()} == {b: n for b, n in batches.items() if b}
+
+
+def test_rows_are_counted_once_when_clustered(spark):
+    """Range partitioning reads its input once more than the write does."""
+    root = f"{_fresh()}/table"
+    times = ["2024-01-01T00:00:00+00:00", "a/b=c%d", None]
+    rows = spark.createDataFrame([(t, i) for t in times for i in range(5)], "batch string, id int").repartition(4)
+    counted = Observation()
+    write_partitions(rows, root, ["batch"], ["id"], cluster=True, observe=(counted, F.count("*").alias("rows")))
+    assert counted.get == {"rows": 15}
+    assert sorted(partition_values(spark, root, "batch")) == times[:2]
+    assert partition_values(spark, f"{root}/absent", "batch") == []
+
+
 def test_two_runs_equal_one_run(spark, tiny_dir):
     raw = listing_snapshots(spark, tiny_dir)
     batches = sorted(r[0] for r in raw.select("ingested_at").distinct().collect())
