@@ -26,7 +26,7 @@ from hearthlake.functions import text as T
 from hearthlake.operators.latest import top_per_key
 from hearthlake.plans import silver as SV
 from hearthlake.plans import warehouse as W
-from hearthlake.session import new_run_folder
+from hearthlake.session import materialize, new_run_folder
 from hearthlake.sources.lake import partition_values, read_partitioned, write_partitions
 from hearthlake.sources.tables import listing_snapshots
 
@@ -181,14 +181,16 @@ def build_warehouse(
     for name, df in models.items():
         df.createOrReplaceTempView(name)
 
+    # The mart and the data tests share one reduction of the raw rows.
+    versions = W.history_from_candidates(materialize(W.version_candidates(staged)))
     mart = W.postcode_avg_price(
-        W.history_with_postcode(history, W.postcode_base(W.postcode_candidates(staged)))
+        W.history_with_postcode(versions, W.postcode_base(W.postcode_candidates(staged)))
     )
     published = publish_table(spark, mart, warehouse_root, mart_table)
 
     checks = {
-        "check_history_key_unique": W.check_history_key_unique(history),
-        "check_history_id_present": W.check_history_id_present(history),
+        "check_history_key_unique": W.check_history_key_unique(versions),
+        "check_history_id_present": W.check_history_id_present(versions),
         "check_base_columns": W.check_columns(spark, base),
     }
     results = {}

@@ -159,3 +159,27 @@ def test_conform_property_details_shape(spark, tiny_dir):
     assert [f.name for f in df.schema.fields] == [n for n, _ in jobs.PROPERTY_DETAILS_COLUMNS]
     ids = [r.id for r in df.collect()]
     assert ids == sorted(ids) and len(ids) == len(set(ids))
+
+
+def test_warehouse_reads_raw_rows_once_for_prices_and_once_for_addresses(spark, tiny_dir):
+    """The data tests take the versions that the mart was built from."""
+    columns = dict(SV.REQUIRED_COLUMNS) | {name: "string" for name in W.TEXT_COLUMNS} | W.NUMBER_COLUMNS
+    rows = [("a", "t1", "1", "sale"), ("a", "t1", "1", "sale"), ("a", "t2", "2", "sale"), ("a", "t2", None, None), (None, "t1", "3", "sale"), ("", "t1", "5", "")]
+    given = spark.createDataFrame(rows, f"{SV.KEY} string, {SV.BATCH} string, prop_price string, prop_status string")
+    raw = given.select(*[F.col(c) if c in given.columns else F.lit(None).cast(kind).alias(c) for c, kind in columns.items()])
+    root = _fresh()
+    jobs.build_silver_incremental(spark, listing_snapshots(spark, tiny_dir), f"{root}/silver")
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(status):
+        read.add(1)
+        return status
+
+    raw = raw.withColumn("prop_status", counted("prop_status"))
+    mart, checks = jobs.build_warehouse(spark, raw, f"{root}/silver", f"{root}/marts", "mart_of_few_reads")
+    assert read.value <= 2 * len(rows)
+    assert [tuple(r) for r in mart.collect()] == [(None, 11 / 4)]
+    assert [r.price for r in checks["check_history_id_present"].collect()] == [3]
+    assert checks["check_history_key_unique"].count() == 0
